@@ -36,3 +36,36 @@ def ledger_dedup(spark: SparkSession, root: str, out: str | None = None) -> Data
     out = out or run_path(spark, "ledger")
     rewrite_ledger_unique(Tables(spark, root).ledger, out)
     return read_ledger(spark, out).select(*ol.LEDGER_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect) used by the test-suite.
+
+UNIQUE_LEDGER_CTE = """
+u AS (SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY decision_id) AS rn FROM ledger) WHERE rn = 1)
+"""
+
+LEDGER_SUMMARY_SQL = "WITH " + UNIQUE_LEDGER_CTE + """
+SELECT count(*) AS evaluations, avg(sentiment) AS avg_sentiment,
+  count(*) FILTER (WHERE signal = 'VETO') AS vetoes FROM u
+"""
+
+EXECUTED_ORDERS_SQL = "WITH " + UNIQUE_LEDGER_CTE + """
+SELECT decision_id, batch_id, account_id, decided_at, date, ticker, signal, probability, sentiment,
+  qty, limit_price, veto_reason FROM u WHERE signal = 'BUY'
+"""
+
+VETOED_ORDERS_SQL = "WITH " + UNIQUE_LEDGER_CTE + """
+SELECT decision_id, decided_at, ticker, probability, veto_reason FROM u WHERE signal = 'VETO'
+"""
+
+LEDGER_DEDUP_SQL = "WITH " + UNIQUE_LEDGER_CTE + """
+SELECT decision_id, batch_id, account_id, decided_at, date, ticker, signal, probability, sentiment,
+  qty, limit_price, veto_reason FROM u
+"""
+
+LEDGER_DAILY_OUTCOMES_SQL = "WITH " + UNIQUE_LEDGER_CTE + """
+SELECT date, signal, count(*) AS decisions,
+  coalesce(sum(qty * limit_price) FILTER (WHERE qty IS NOT NULL AND limit_price IS NOT NULL), 0.0) AS notional
+FROM u GROUP BY 1, 2
+"""

@@ -35,3 +35,59 @@ def risk_sized_orders(spark: SparkSession, root: str, mult: float = 2.0, risk: f
     """What-if orders for every account and snapshot ticker."""
     t = Tables(spark, root)
     return oo.risk_sized_orders(atr_snapshot(t.bars), t.accounts, oo.latest_positions(t.positions), mult, risk)
+
+
+# Reference SQL (DuckDB dialect) used by the test-suite.
+
+LATEST_POSITIONS_CTE = """
+pd AS (SELECT *, CAST(as_of AT TIME ZONE 'UTC' AS DATE) AS day FROM positions),
+cur AS (SELECT p.* FROM pd p JOIN (SELECT account_id, max(day) AS day FROM pd GROUP BY 1) m USING (account_id, day)),
+lp AS (
+  SELECT account_id, ticker, arg_max(qty, as_of) AS qty, arg_max(avg_entry_price, as_of) AS avg_entry_price,
+    max(as_of) AS as_of
+  FROM cur GROUP BY 1, 2),
+holdings AS (SELECT * FROM lp WHERE qty IS NOT NULL AND qty <> 0)
+"""
+
+LATEST_POSITIONS_SQL = "WITH " + LATEST_POSITIONS_CTE + """
+SELECT account_id, ticker, qty, avg_entry_price, as_of FROM holdings
+"""
+
+ACCOUNT_EXPOSURE_SQL = "WITH " + LATEST_POSITIONS_CTE + """,
+lb AS (SELECT ticker, date, arg_max(close, received_at) AS close FROM bars GROUP BY 1, 2),
+px AS (SELECT ticker, arg_max(close, date) AS price FROM lb
+       WHERE close IS NOT NULL AND NOT isnan(close) AND close > 0 GROUP BY 1),
+per AS (SELECT h.account_id, count(*) AS holdings, sum(h.qty * px.price) AS mv,
+          count(*) FILTER (WHERE px.price IS NULL) AS unpriced
+        FROM holdings h LEFT JOIN px USING (ticker) GROUP BY 1)
+SELECT a.account_id, coalesce(per.holdings, 0) AS holdings, coalesce(per.mv, 0.0) AS market_value,
+  coalesce(per.unpriced, 0) AS unpriced, a.buying_power
+FROM accounts a LEFT JOIN per USING (account_id)
+"""
+
+
+def _risk_sql():
+    from tessera.plans.bar_features import TRUE_RANGE_CTE
+    return "WITH RECURSIVE " + TRUE_RANGE_CTE + "," + LATEST_POSITIONS_CTE + """,
+snap AS (SELECT ticker, date, close, atr FROM atrs WHERE date = (SELECT max(date) FROM atrs)),
+acc AS (SELECT account_id, buying_power AS c FROM accounts WHERE buying_power IS NOT NULL),
+pairs AS (
+  SELECT a.account_id, s.ticker, s.date, s.close, s.atr, a.c,
+    floor(least(a.c * 0.02 / (2 * s.atr), a.c / s.close)) AS raw
+  FROM snap s CROSS JOIN acc a),
+v AS (
+  SELECT *, CASE WHEN atr IS NULL OR 2 * atr <= 0 THEN 'INVALID_VOLATILITY'
+                 WHEN raw < 1 THEN 'INSUFFICIENT_CAPITAL' END AS veto_reason FROM pairs),
+w AS (
+  SELECT v.*, CASE WHEN veto_reason IS NULL THEN raw ELSE 0 END::BIGINT AS size,
+    coalesce(h.qty, 0.0) AS held
+  FROM v LEFT JOIN holdings h USING (account_id, ticker))
+SELECT account_id, ticker, date, size, held,
+  CASE WHEN veto_reason IS NULL AND size - held > 0 THEN size - held ELSE 0.0 END AS order_qty,
+  CASE WHEN veto_reason IS NULL AND size - held > 0 THEN round(close + 0.1 * atr, 2) END AS limit_price,
+  veto_reason
+FROM w
+"""
+
+
+RISK_SIZED_ORDERS_SQL = _risk_sql()

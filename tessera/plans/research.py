@@ -45,3 +45,37 @@ def approx_return_quantiles(spark: SparkSession, root: str, accuracy: int = 10_0
     clean = latest_bars(bars).where(valid_price("close"))
     rets = attach_sector(ft.with_returns(clean), load_universe(t.constituents))
     return quantiles(rets, accuracy=accuracy)
+
+
+# Reference SQL (DuckDB dialect) used by the test-suite.
+
+UNIVERSE_CTE = """
+universe AS (
+  SELECT replace(symbol, '.', '-') AS ticker, arg_max(gics_sector, row_no) AS sector
+  FROM constituents WHERE symbol IS NOT NULL AND gics_sector IS NOT NULL GROUP BY 1)
+"""
+
+
+def _feature_sql():
+    from tessera.plans.bar_features import TRUE_RANGE_CTE
+    return TRUE_RANGE_CTE
+
+
+SECTOR_STOP_SHARPE_SQL = "WITH RECURSIVE " + _feature_sql() + "," + UNIVERSE_CTE + """,
+x AS (
+  SELECT u.sector, a.n, a.close, a.atr,
+    CASE WHEN a.close / a.pc - 1 > 0 THEN 1 ELSE 0 END AS signal,
+    lead(a.low) OVER w AS nlow, lead(a.close) OVER w AS nclose,
+    a.close - 2 * a.atr AS stop, (a.close - (a.close - 2 * a.atr)) / a.close AS d
+  FROM atrs a JOIN universe u USING (ticker) WINDOW w AS (PARTITION BY a.ticker ORDER BY a.date)),
+y AS (SELECT *, CASE WHEN d > 0 THEN least(0.02 / d, 1.0) ELSE 0.0 END AS size,
+        signal = 1 AND atr > 0 AND nclose IS NOT NULL AS active FROM x WHERE n >= 20),
+z AS (SELECT sector, signal,
+        CASE WHEN active THEN CASE WHEN nlow <= stop THEN -d * size ELSE (nclose / close - 1) * size END
+             ELSE 0.0 END AS r,
+        active AND nlow <= stop AS stopped FROM y)
+SELECT sector, count(*) AS rows, count(*) FILTER (WHERE signal = 1) AS signals,
+  count(*) FILTER (WHERE stopped) AS stops,
+  CASE WHEN coalesce(stddev_pop(r), 0) = 0 THEN 0.0 ELSE avg(r) / stddev_pop(r) END AS sharpe
+FROM z GROUP BY sector
+"""

@@ -122,3 +122,90 @@ def merge_restated_bars(spark: SparkSession, root: str, out: str | None = None,
         merge_bars(spark, delivery, out)
     return read_bar_store(spark, out).select(*ob.BAR_COLUMNS, "received_at")
 
+
+
+# Reference SQL (DuckDB dialect) used by the test-suite.
+
+LATEST_BARS_CTE = """
+latest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY ticker, date ORDER BY received_at DESC) AS rn FROM bars)
+  WHERE rn = 1)
+"""
+
+UNIVERSE_CTE = """
+universe AS (
+  SELECT replace(symbol, '.', '-') AS ticker, arg_max(gics_sector, row_no) AS sector
+  FROM constituents WHERE symbol IS NOT NULL AND gics_sector IS NOT NULL GROUP BY 1)
+"""
+
+LOAD_UNIVERSE_SQL = "WITH " + UNIVERSE_CTE + "SELECT ticker, sector FROM universe"
+
+POINT_IN_TIME_UNIVERSE_SQL = "WITH " + LATEST_BARS_CTE + """,
+m AS (
+  SELECT l.ticker, l.date, arg_max(m.sector, m.valid_from) AS sector
+  FROM latest l JOIN membership m
+    ON m.ticker = l.ticker AND m.valid_from <= l.date AND (m.valid_to IS NULL OR l.date < m.valid_to)
+  GROUP BY 1, 2)
+SELECT l.ticker, l.date, m.sector, l.open, l.high, l.low, l.close, l.volume
+FROM latest l JOIN m USING (ticker, date)
+"""
+
+REQUIRE_MIN_HISTORY_SQL = "WITH " + UNIVERSE_CTE + """,
+c AS (SELECT ticker, count(DISTINCT date) AS bars FROM bars WHERE ticker IN (SELECT ticker FROM universe)
+      GROUP BY 1),
+t AS (SELECT u.ticker, u.sector, c.bars, c.bars >= 252 AS ticker_ok FROM universe u JOIN c USING (ticker)),
+s AS (SELECT sector, sum(bars) AS sb FROM t WHERE ticker_ok GROUP BY 1)
+SELECT t.ticker, t.sector, t.bars, t.ticker_ok, coalesce(s.sb >= 1000, false) AS sector_ok
+FROM t LEFT JOIN s USING (sector)
+"""
+
+INGEST_SUMMARY_SQL = "WITH " + UNIVERSE_CTE + """,
+c AS (SELECT ticker, count(DISTINCT date) AS bars FROM bars GROUP BY 1)
+SELECT u.sector, count(*) AS requested, count(c.bars) AS found,
+  count(*) FILTER (WHERE c.bars >= 252) AS accepted
+FROM universe u LEFT JOIN c USING (ticker) GROUP BY 1
+"""
+
+LATEST_SNAPSHOT_SQL = """
+WITH v AS (SELECT * FROM bars WHERE close IS NOT NULL AND NOT isnan(close)),
+l AS (SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY ticker, date ORDER BY received_at DESC) AS rn FROM v) WHERE rn = 1)
+SELECT ticker, date, open, high, low, close, volume FROM l WHERE date = (SELECT max(date) FROM l)
+"""
+
+SECTOR_HISTORY_SQL = "WITH " + LATEST_BARS_CTE + """,
+u AS (SELECT replace(symbol, '.', '-') AS ticker, arg_max(gics_sector, row_no) AS sector
+      FROM constituents WHERE symbol IS NOT NULL GROUP BY 1)
+SELECT date, ticker, close, volume FROM latest
+WHERE ticker IN (SELECT ticker FROM u WHERE sector = 'Technology')
+ORDER BY date, ticker
+"""
+
+READ_BARS_RANGE_SQL = "WITH " + LATEST_BARS_CTE + """
+SELECT ticker, date, open, high, low, close, volume FROM latest
+WHERE date >= DATE '2020-01-01' AND date < DATE '2021-01-01'
+"""
+
+VALIDATE_BARS_SQL = "WITH " + LATEST_BARS_CTE + """
+SELECT ticker, date, received_at,
+  CASE
+    WHEN open IS NULL OR isnan(open) OR high IS NULL OR isnan(high) OR low IS NULL OR isnan(low)
+      OR close IS NULL OR isnan(close) THEN 'missing_price'
+    WHEN open <= 0 OR high <= 0 OR low <= 0 OR close <= 0 THEN 'non_positive_price'
+    WHEN high < low OR close < low OR close > high OR open < low OR open > high THEN 'inverted_range'
+    WHEN volume IS NULL OR volume < 0 THEN 'bad_volume'
+  END AS reason
+FROM latest
+"""
+
+INGEST_RAW_STORE_SQL = "WITH " + LATEST_BARS_CTE + "," + UNIVERSE_CTE + """,
+ok AS (SELECT ticker FROM latest WHERE ticker IN (SELECT ticker FROM universe)
+       GROUP BY 1 HAVING count(*) >= 252)
+SELECT l.ticker, u.sector, l.date, l.open, l.high, l.low, l.close, l.volume
+FROM latest l JOIN universe u USING (ticker) WHERE l.ticker IN (SELECT ticker FROM ok)
+"""
+
+MERGE_RESTATED_BARS_SQL = "WITH " + LATEST_BARS_CTE + """
+SELECT ticker, date, open, high, low, close, volume, received_at FROM latest
+"""

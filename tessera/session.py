@@ -8,12 +8,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "tessera") -> SparkSession:
+def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "tessera",
+                  checkpoint_dir: str | None = None) -> SparkSession:
     """A local session for development and tests.
 
     On a cluster, build the session from the cluster's own configuration and
     keep the same SQL settings: UTC session time, adaptive execution with
     partition coalescing and skew-join splitting, and Arrow for pandas UDFs.
+    ``spark.checkpoint.dir`` then names the shared folder for checkpoints and
+    written intermediate tables.
     """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
@@ -27,6 +30,8 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "tes
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "8g")
     )
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
@@ -35,16 +40,17 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "tes
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for written intermediate tables and checkpoints.
 
-    Reads ``spark.checkpoint.dir`` from the session. Only when it is unset (a
-    local run or a test) does it create a fresh scratch folder and register it.
+    Uses the session's checkpoint folder (``spark.checkpoint.dir`` or one set
+    on the context). Only when none is configured (a local run or a test)
+    does it create a fresh scratch folder and register it.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
     if not current:
-        current = tempfile.mkdtemp(prefix="tessera-")
-        spark.conf.set("spark.checkpoint.dir", current)
-    jsc = spark.sparkContext._jsc
-    if jsc is not None and not jsc.getCheckpointDir().isPresent():
-        spark.sparkContext.setCheckpointDir(current)
+        current = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
+        if not current:
+            current = tempfile.mkdtemp(prefix="tessera-")
+        sc.setCheckpointDir(current)
     return current.rstrip("/")
 
 
