@@ -43,9 +43,9 @@ LATEST_POSITIONS_CTE = """
 pd AS (SELECT *, CAST(as_of AT TIME ZONE 'UTC' AS DATE) AS day FROM positions),
 cur AS (SELECT p.* FROM pd p JOIN (SELECT account_id, max(day) AS day FROM pd GROUP BY 1) m USING (account_id, day)),
 lp AS (
-  SELECT account_id, ticker, arg_max(qty, as_of) AS qty, arg_max(avg_entry_price, as_of) AS avg_entry_price,
-    max(as_of) AS as_of
-  FROM cur GROUP BY 1, 2),
+  SELECT account_id, ticker, qty, avg_entry_price, as_of FROM (
+    SELECT *, row_number() OVER (PARTITION BY account_id, ticker ORDER BY as_of DESC) AS rn FROM cur)
+  WHERE rn = 1),
 holdings AS (SELECT * FROM lp WHERE qty IS NOT NULL AND qty <> 0)
 """
 
@@ -54,7 +54,8 @@ SELECT account_id, ticker, qty, avg_entry_price, as_of FROM holdings
 """
 
 ACCOUNT_EXPOSURE_SQL = "WITH " + LATEST_POSITIONS_CTE + """,
-lb AS (SELECT ticker, date, arg_max(close, received_at) AS close FROM bars GROUP BY 1, 2),
+lb AS (SELECT ticker, date, close FROM (
+  SELECT *, row_number() OVER (PARTITION BY ticker, date ORDER BY received_at DESC) AS rn FROM bars) WHERE rn = 1),
 px AS (SELECT ticker, arg_max(close, date) AS price FROM lb
        WHERE close IS NOT NULL AND NOT isnan(close) AND close > 0 GROUP BY 1),
 per AS (SELECT h.account_id, count(*) AS holdings, sum(h.qty * px.price) AS mv,

@@ -201,7 +201,8 @@ TRIAL_SHARPES_SQL = "WITH " + DAILY_CTE + "SELECT * FROM sharpes"
 BEST_TRIAL_SQL = "WITH " + DAILY_CTE + "SELECT sector, trial_id, sharpe FROM best"
 
 BENCHMARK_CTE = """
-lb AS (SELECT ticker, date, arg_max(close, received_at) AS close FROM bars GROUP BY 1, 2),
+lb AS (SELECT ticker, date, close FROM (
+  SELECT *, row_number() OVER (PARTITION BY ticker, date ORDER BY received_at DESC) AS rn FROM bars) WHERE rn = 1),
 cb AS (SELECT * FROM lb WHERE close IS NOT NULL AND NOT isnan(close) AND close > 0),
 rets AS (SELECT ticker, date, close / lag(close) OVER (PARTITION BY ticker ORDER BY date) - 1 AS r FROM cb),
 members AS (SELECT DISTINCT sector, ticker FROM trial_returns),
