@@ -119,3 +119,50 @@ def approx_news_distinct(news: DataFrame, rsd: float = 0.01) -> DataFrame:
             .agg(F.count("*").alias("rows"),
                  F.approx_count_distinct("headline_id", rsd).alias("stories"),
                  F.approx_count_distinct(normalized_text(), rsd).alias("texts")))
+
+
+def score_texts(requests: DataFrame, scorer, batch_rows: int = 512) -> DataFrame:
+    """Score each distinct text with a caller-supplied batch scorer.
+
+    ``scorer`` maps a pandas Series of texts to a Series of floats (an HTTP
+    client to a scoring service, a local model, or the offline lexicon). It
+    runs inside ``mapInPandas`` on Arrow batches of at most ``batch_rows``
+    texts, which also bounds the requests in flight per task. A failing batch
+    or a non-numeric score is neutral: 0.0.
+    """
+    import numpy as np
+    import pandas as pd
+
+    def run(batches):
+        for pdf in batches:
+            for start in range(0, len(pdf), batch_rows):
+                part = pdf.iloc[start:start + batch_rows]
+                try:
+                    scores = pd.to_numeric(pd.Series(scorer(part["text"]), index=part.index), errors="coerce")
+                except Exception:
+                    scores = pd.Series(np.nan, index=part.index)
+                yield pd.DataFrame({"text": part["text"],
+                                    "score": scores.fillna(0.0).astype("float64")})
+
+    return requests.select("text").mapInPandas(run, "text string, score double")
+
+
+def score_headlines(news: DataFrame, scorer) -> DataFrame:
+    """A score per usable story: anonymise, trim, score each distinct text
+    once, and join the score back to every story with that text."""
+    stories = (usable_headlines(unique_stories(news))
+               .select("headline_id", "ticker", "date", F.trim(anonymize("headline", "ticker")).alias("text"))
+               .where(F.col("text") != ""))
+    distinct = stories.select("text").distinct()
+    scored = score_texts(distinct, scorer)
+    return stories.join(scored, "text", "left").withColumn("score", F.coalesce("score", F.lit(0.0)))
+
+
+def sentiment_by_bar(bars_dedup: DataFrame, scored_stories: DataFrame) -> DataFrame:
+    """Mean story score per bar (ticker and UTC publication date); 0.0 and
+    ``scored = 0`` when the bar has no story."""
+    per_day = scored_stories.groupBy("ticker", "date").agg(F.count("*").alias("scored"),
+                                                           F.avg("score").alias("_mean"))
+    return (bars_dedup.select("ticker", "date").join(per_day, ["ticker", "date"], "left")
+            .select("ticker", "date", F.coalesce("scored", F.lit(0)).cast("long").alias("scored"),
+                    F.coalesce("_mean", F.lit(0.0)).alias("sentiment_score")))
