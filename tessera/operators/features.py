@@ -234,3 +234,11 @@ def with_all_features(df: DataFrame, settings=None) -> DataFrame:
     df = with_barrier_label(df, s.barrier_multiplier, s.barrier_horizon)
     df = with_option_label(df, s.option_horizon, s.option_premium_factor, s.option_gain)
     return df
+
+
+def with_up_share(df: DataFrame, n: int = 20, column: str = "up_share") -> DataFrame:
+    """Share of up days among the last ``n`` returns, null until n returns
+    exist. A transparent stand-in score in [0, 1] when no model is in use."""
+    df = with_bar_number(with_returns(df))
+    value = F.when(F.col("bar_no") >= n + 1, F.avg((F.col("ret_raw") > 0).cast("double")).over(_trailing(n)))
+    return df.withColumn(column, value)
