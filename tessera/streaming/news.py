@@ -33,6 +33,9 @@ def start_news_landing(spark: SparkSession, source: str, out: str, checkpoint: s
     unique = (stream.withWatermark("received_at", dedup_delay)
               .dropDuplicatesWithinWatermark(["headline_id"])
               .withColumn("date", utc_date("published_at")))
+    # Gather each publication date into one task so a micro-batch adds one
+    # file per date folder, not one per shuffle partition.
+    unique = unique.repartition("date")
     return (unique.writeStream.format("parquet").partitionBy("date").option("path", out)
             .option("checkpointLocation", checkpoint).outputMode("append").trigger(availableNow=True).start())
 
