@@ -81,7 +81,7 @@ def signal_returns(spark: SparkSession, root: str, lead: int = 1) -> DataFrame:
     return df.select("ticker", "date", F.col("signal").cast("int"), "strategy_ret")
 
 
-# Reference SQL (DuckDB dialect) for the feature queries, over views named
+# Expected-result SQL (DuckDB dialect) for the feature queries, over views named
 # after the input tables. Used by the test-suite to check the Spark jobs.
 
 CLEAN_BARS_CTE = """

@@ -38,7 +38,7 @@ def ledger_dedup(spark: SparkSession, root: str, out: str | None = None) -> Data
     return read_ledger(spark, out).select(*ol.LEDGER_COLUMNS)
 
 
-# Reference SQL (DuckDB dialect) used by the test-suite.
+# Expected-result SQL (DuckDB dialect) used by the test-suite.
 
 UNIQUE_LEDGER_CTE = """
 u AS (SELECT * EXCLUDE (rn) FROM (

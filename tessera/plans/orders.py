@@ -37,7 +37,7 @@ def risk_sized_orders(spark: SparkSession, root: str, mult: float = 2.0, risk: f
     return oo.risk_sized_orders(atr_snapshot(t.bars), t.accounts, oo.latest_positions(t.positions), mult, risk)
 
 
-# Reference SQL (DuckDB dialect) used by the test-suite.
+# Expected-result SQL (DuckDB dialect) used by the test-suite.
 
 LATEST_POSITIONS_CTE = """
 pd AS (SELECT *, CAST(as_of AT TIME ZONE 'UTC' AS DATE) AS day FROM positions),

@@ -47,7 +47,7 @@ def approx_return_quantiles(spark: SparkSession, root: str, accuracy: int = 10_0
     return quantiles(rets, accuracy=accuracy)
 
 
-# Reference SQL (DuckDB dialect) used by the test-suite.
+# Expected-result SQL (DuckDB dialect) used by the test-suite.
 
 UNIVERSE_CTE = """
 universe AS (

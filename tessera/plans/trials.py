@@ -131,7 +131,7 @@ def benchmark_relative(spark: SparkSession, root: str) -> DataFrame:
     return rp.benchmark_relative(champion_series(spark, root))
 
 
-# Reference SQL (DuckDB dialect) used by the test-suite.
+# Expected-result SQL (DuckDB dialect) used by the test-suite.
 
 DAILY_CTE = """
 daily AS (SELECT sector, trial_id, date, avg(ret) AS ret FROM trial_returns GROUP BY 1, 2, 3),

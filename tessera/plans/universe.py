@@ -124,7 +124,7 @@ def merge_restated_bars(spark: SparkSession, root: str, out: str | None = None,
 
 
 
-# Reference SQL (DuckDB dialect) used by the test-suite.
+# Expected-result SQL (DuckDB dialect) used by the test-suite.
 
 LATEST_BARS_CTE = """
 latest AS (

@@ -13,9 +13,10 @@ from tessera.functions.lexicon import lexicon_scorer
 from tessera.functions.tickers import anonymize
 from tessera.operators.news import score_texts
 from tessera.sources.schemas import NEWS
+from tessera.sources.store import write_table
 from tessera.streaming.common import file_stream, run_to_completion
 
-DAILY_SENTIMENT_SCHEMA = "ticker string, date date, stories long, score_sum double, sentiment_score double"
+TOTALS_SCHEMA = "ticker string, date date, stories long, score_sum double, last_batch long, month date"
 
 
 def start_news_landing(spark: SparkSession, source: str, out: str, checkpoint: str, glob: str | None = None,
@@ -54,8 +55,15 @@ def start_news_sentiment(spark: SparkSession, source: str, out: str, checkpoint:
     Stories are deduplicated by id within the watermark on publication time
     (``lateness`` bounds how late a story may be and still count); each new
     story is anonymised, trimmed and scored by ``scorer`` inside the
-    micro-batch; per (ticker, UTC date) the story count and score sum are
-    added to the stored totals, keyed and idempotent by batch id.
+    micro-batch, and its (ticker, UTC date) count and score sum are added to
+    the totals table at ``out``.
+
+    The totals are partitioned by month and a micro-batch rewrites only the
+    months it touches (staged, then a dynamic partition overwrite), so the
+    cost of a batch follows the span of dates it covers, not the table's. Each total row
+    records the last batch that added to it; ``foreachBatch`` may replay a
+    batch after a failure, and a replay leaves rows already carrying its id
+    unchanged, so every story counts once.
     """
     stream = file_stream(spark, source, NEWS, glob, max_files_per_trigger)
     stories = (stream.withWatermark("published_at", lateness)
@@ -65,42 +73,52 @@ def start_news_sentiment(spark: SparkSession, source: str, out: str, checkpoint:
                        F.trim(anonymize("headline", "ticker")).alias("text")))
 
     def fold(batch, batch_id):
-        done = committed_batches(spark, out)
-        if batch_id in done:
-            return
-        earlier = [b for b in done if b < batch_id]
-        prev = (spark.read.schema(DAILY_SENTIMENT_SCHEMA).parquet(f"{out}/state/batch={max(earlier)}")
-                if earlier else spark.createDataFrame([], DAILY_SENTIMENT_SCHEMA))
         texts = batch.select("text").distinct()
         scored = batch.join(score_texts(texts, scorer), "text", "left").withColumn(
             "score", F.coalesce("score", F.lit(0.0)))
-        delta = scored.groupBy("ticker", "date").agg(F.count("*").alias("stories"),
-                                                     F.sum("score").alias("score_sum"))
-        merged = (prev.select("ticker", "date", "stories", "score_sum").unionByName(delta)
-                  .groupBy("ticker", "date").agg(F.sum("stories").alias("stories"),
-                                                 F.sum("score_sum").alias("score_sum"))
-                  .withColumn("sentiment_score", F.col("score_sum") / F.col("stories")))
-        merged.write.mode("overwrite").parquet(f"{out}/state/batch={batch_id}")
-        spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(f"{out}/commits")
+        delta = (scored.groupBy("ticker", "date")
+                 .agg(F.count("*").alias("_d_stories"), F.sum("score").alias("_d_sum"))
+                 .withColumn("month", F.trunc("date", "month"))
+                 .persist())
+        try:
+            if delta.isEmpty():
+                return
+            current = _read_totals(spark, out)
+            touched = current.join(delta.select("month").distinct(), "month", "left_semi")
+            both = touched.join(delta, ["ticker", "date", "month"], "full_outer")
+            seen = F.coalesce(F.col("last_batch") == batch_id, F.lit(False))
+            add = F.col("_d_stories").isNotNull() & ~seen
+            merged = both.select(
+                "ticker", "date", "month",
+                F.when(add, F.coalesce("stories", F.lit(0)) + F.col("_d_stories"))
+                .otherwise(F.col("stories")).alias("stories"),
+                F.when(add, F.coalesce("score_sum", F.lit(0.0)) + F.col("_d_sum"))
+                .otherwise(F.col("score_sum")).alias("score_sum"),
+                F.when(F.col("_d_stories").isNotNull(), F.lit(batch_id).cast("long"))
+                .otherwise(F.col("last_batch")).alias("last_batch"))
+            stage = f"{out.rstrip('/')}-stage/batch={batch_id}"
+            write_table(merged, stage, "month")
+            write_table(spark.read.schema(TOTALS_SCHEMA).parquet(stage), out, "month", dynamic=True,
+                        rebalance=False)
+        finally:
+            delta.unpersist()
 
     return (stories.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
 
-def committed_batches(spark: SparkSession, out: str) -> set:
-    """Batch ids whose state version is completely written."""
+def _read_totals(spark: SparkSession, out: str) -> DataFrame:
     try:
-        return {r[0] for r in spark.read.parquet(f"{out}/commits").collect()}
+        return spark.read.schema(TOTALS_SCHEMA).parquet(out)
     except AnalysisException:
-        return set()
+        return spark.createDataFrame([], TOTALS_SCHEMA)
 
 
 def read_news_sentiment(spark: SparkSession, out: str) -> DataFrame:
-    """Latest committed daily sentiment table (empty before the first batch)."""
-    done = committed_batches(spark, out)
-    if not done:
-        return spark.createDataFrame([], DAILY_SENTIMENT_SCHEMA)
-    return spark.read.schema(DAILY_SENTIMENT_SCHEMA).parquet(f"{out}/state/batch={max(done)}")
+    """Current daily sentiment table (empty before the first batch)."""
+    return (_read_totals(spark, out)
+            .select("ticker", "date", "stories", "score_sum",
+                    (F.col("score_sum") / F.col("stories")).alias("sentiment_score")))
 
 
 def news_sentiment(spark: SparkSession, source: str, out: str, checkpoint: str, scorer=lexicon_scorer,

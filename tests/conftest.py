@@ -26,11 +26,14 @@ def spark():
                         checkpoint_dir=tempfile.mkdtemp(prefix="tessera-test-"))
 
 
-@pytest.fixture(scope="session")
-def root():
-    """The scale the comparisons run at; TEST_SCALE=odd selects the small
-    copy with nulls, repeated rows and repeated keys."""
-    return data_root(os.environ.get("TEST_SCALE", "sf0.01"))
+SCALES = os.environ.get("TEST_SCALE", "sf0.01,odd").split(",")
+
+
+@pytest.fixture(scope="session", params=SCALES)
+def root(request):
+    """The data the comparisons run on: sf0.01 and ``odd``, the small copy
+    with nulls, repeated rows and repeated keys (TEST_SCALE narrows it)."""
+    return data_root(request.param)
 
 
 @pytest.fixture(scope="session")

@@ -1,4 +1,4 @@
-"""Per-ticker features against reference SQL and against plain loops."""
+"""Per-ticker features against expected-result SQL and against plain loops."""
 
 from __future__ import annotations
 

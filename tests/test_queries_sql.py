@@ -1,4 +1,4 @@
-"""Every query with an exact definition, against its reference SQL."""
+"""Every query with an exact definition, against its expected-result SQL."""
 
 from __future__ import annotations
 
