@@ -3,7 +3,7 @@ minimum-history gates."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.tickers import normalize_ticker
@@ -73,3 +73,23 @@ def ingest_summary(bars_dedup: DataFrame, universe: DataFrame, min_bars: int = 2
             .agg(F.count("*").alias("requested"),
                  F.count("bars").alias("found"),
                  F.count_if(F.col("bars") >= min_bars).alias("accepted")))
+
+
+def stale_tickers(bars: DataFrame) -> DataFrame:
+    """Per ticker whose last bar is before the latest date in ``bars``: its
+    last date, the latest date, and the number of distinct dates in ``bars``
+    after its last one.
+
+    Dates are numbered on the distinct trading calendar (one row per day,
+    bounded by the calendar rather than by the data), so the count is a
+    difference of two numbers instead of a range join.
+    """
+    last = bars.groupBy("ticker").agg(F.max("date").alias("last_date"))
+    whole = Window.partitionBy()
+    calendar = (bars.select("date").distinct()
+                .withColumn("_rk", F.row_number().over(Window.orderBy("date")))
+                .withColumn("latest_date", F.max("date").over(whole))
+                .withColumn("_top", F.max("_rk").over(whole)))
+    return (last.join(calendar, last["last_date"] == calendar["date"])
+            .where(F.col("last_date") < F.col("latest_date"))
+            .select("ticker", "last_date", "latest_date", (F.col("_top") - F.col("_rk")).alias("missed_dates")))

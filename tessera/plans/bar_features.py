@@ -81,6 +81,19 @@ def signal_returns(spark: SparkSession, root: str, lead: int = 1) -> DataFrame:
     return df.select("ticker", "date", F.col("signal").cast("int"), "strategy_ret")
 
 
+def label_balance(spark: SparkSession, root: str, mult: float = 2.0, horizon: int = 20) -> DataFrame:
+    """Class balance of the barrier label per universe sector and calendar
+    year: labelled bars, positives and their share. The tournament weighs
+    label 0 five times label 1, so a sector whose positive share drifts far
+    from the rest trains a very different model."""
+    from tessera.operators.universe import attach_sector, load_universe
+    labels = barrier_labels(spark, root, mult, horizon).where(F.col("target_label").isNotNull())
+    tagged = attach_sector(labels, load_universe(Tables(spark, root).constituents))
+    return (tagged.groupBy("sector", F.year("date").alias("year"))
+            .agg(F.count("*").alias("labelled"), F.sum("target_label").alias("positives"))
+            .withColumn("positive_share", F.col("positives") / F.col("labelled")))
+
+
 # Expected-result SQL (DuckDB dialect) for the feature queries, over views named
 # after the input tables. Used by the test-suite to check the Spark jobs.
 
@@ -223,3 +236,15 @@ SELECT ticker, date, CASE WHEN ret > 0 THEN 1 ELSE 0 END::INTEGER AS signal,
     AS strategy_ret
 FROM r
 """
+
+LABEL_BALANCE_SQL = """
+WITH universe AS (
+  SELECT replace(symbol, '.', '-') AS ticker, arg_max(gics_sector, row_no) AS sector
+  FROM constituents WHERE symbol IS NOT NULL AND gics_sector IS NOT NULL GROUP BY 1),
+lab AS (""" + BARRIER_LABELS_SQL + """)
+SELECT u.sector, year(l.date) AS year, count(*) AS labelled, sum(l.target_label) AS positives,
+  sum(l.target_label) / count(*) AS positive_share
+FROM lab l JOIN universe u USING (ticker)
+WHERE l.target_label IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -116,6 +116,13 @@ def period_returns(spark: SparkSession, root: str) -> DataFrame:
     return rp.period_returns(_daily(spark, root))
 
 
+def yearly_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Compounded calendar-year return of each sector champion, the yearly
+    table of the performance report."""
+    champ = tr.champion_daily(_daily(spark, root))
+    return rp.period_returns(champ, "year")
+
+
 def equity_drawdown(spark: SparkSession, root: str) -> DataFrame:
     """Equity curve and drawdown of every trial."""
     return rp.equity_drawdown(_daily(spark, root))
@@ -320,3 +327,9 @@ SELECT sector, n, (mc - beta * mb) * 252 AS alpha, beta,
   CASE WHEN n >= 2 AND sa <> 0 THEN ma / sa * sqrt(252) END AS info_ratio
 FROM t
 """
+
+YEARLY_RETURNS_SQL = "WITH " + DAILY_CTE + """
+SELECT c.sector, b.trial_id, date_trunc('year', c.date)::DATE AS year, product(1 + c.ret) - 1 AS ret,
+  count(*) AS days
+FROM champ c JOIN best b USING (sector) GROUP BY 1, 2, 3
+"""

@@ -124,6 +124,13 @@ def merge_restated_bars(spark: SparkSession, root: str, out: str | None = None,
 
 
 
+def stale_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Tickers whose latest usable bar is older than the store's latest date,
+    with how many trading dates they missed: the delisting and feed-gap
+    screen before a live cycle, which only sees the latest date."""
+    return ou.stale_tickers(ob.clean_bars(Tables(spark, root).bars))
+
+
 # Expected-result SQL (DuckDB dialect) used by the test-suite.
 
 LATEST_BARS_CTE = """
@@ -209,3 +216,17 @@ FROM latest l JOIN universe u USING (ticker) WHERE l.ticker IN (SELECT ticker FR
 MERGE_RESTATED_BARS_SQL = "WITH " + LATEST_BARS_CTE + """
 SELECT ticker, date, open, high, low, close, volume, received_at FROM latest
 """
+
+STALE_BARS_SQL = "WITH " + LATEST_BARS_CTE + """,
+clean AS (
+  SELECT ticker, date FROM latest
+  WHERE high IS NOT NULL AND NOT isnan(high) AND high > 0
+    AND low IS NOT NULL AND NOT isnan(low) AND low > 0
+    AND close IS NOT NULL AND NOT isnan(close) AND close > 0),
+cal AS (SELECT date, row_number() OVER (ORDER BY date) AS rk FROM (SELECT DISTINCT date FROM clean)),
+last AS (SELECT ticker, max(date) AS last_date FROM clean GROUP BY 1)
+SELECT l.ticker, l.last_date, (SELECT max(date) FROM cal) AS latest_date,
+  (SELECT max(rk) FROM cal) - c.rk AS missed_dates
+FROM last l JOIN cal c ON c.date = l.last_date
+WHERE l.last_date < (SELECT max(date) FROM cal)
+"""

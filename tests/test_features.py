@@ -23,9 +23,20 @@ CASES = [
     (bf.signal_returns, bf.SIGNAL_RETURNS_SQL),
 ]
 
+GROUPED = [
+    (bf.label_balance, bf.LABEL_BALANCE_SQL, ["sector", "year"]),
+]
+
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_feature_matches_sql(spark, root, con, job, sql):
     df = job(spark, root)
     expected = con.execute(sql).fetchall()
     assert_same_rows(df, expected, keys=["ticker", "date"], rel=1e-6, abs_=1e-9)
+
+
+@pytest.mark.parametrize("job,sql,keys", GROUPED, ids=[c[0].__name__ for c in GROUPED])
+def test_grouped_feature_matches_sql(spark, root, con, job, sql, keys):
+    df = job(spark, root)
+    expected = con.execute(sql).fetchall()
+    assert_same_rows(df, expected, keys=keys, rel=1e-6, abs_=1e-9)

@@ -49,6 +49,8 @@ CASES = [
     (trials.equity_drawdown, trials.EQUITY_DRAWDOWN_SQL, ["sector", "trial_id", "date"]),
     (trials.rolling_performance, trials.ROLLING_PERFORMANCE_SQL, ["sector", "date"]),
     (trials.benchmark_relative, trials.BENCHMARK_RELATIVE_SQL, ["sector"]),
+    (trials.yearly_returns, trials.YEARLY_RETURNS_SQL, ["sector", "year"]),
+    (universe.stale_bars, universe.STALE_BARS_SQL, ["ticker"]),
 ]
 
 
