@@ -56,20 +56,33 @@ def parse_replies(replies: DataFrame) -> DataFrame:
                     F.col("_s").isNotNull().alias("ok")))
 
 
+def reply_scores_by_day(news: DataFrame, replies: DataFrame) -> DataFrame:
+    """Per (ticker, UTC publication date) with at least one scored story:
+    ``scored`` stories and their mean parsed score as ``sentiment_score``.
+    Aggregated before any join, so a heavily covered name adds one row per
+    day."""
+    scored = (usable_headlines(unique_stories(news)).select("headline_id", "ticker", "date")
+              .join(parse_replies(replies), "headline_id", "inner"))
+    return scores_by_day(scored)
+
+
 def daily_sentiment(bars_dedup: DataFrame, news: DataFrame, replies: DataFrame) -> DataFrame:
     """Mean parsed score of each bar's scored headlines (same ticker, UTC
-    publication date); 0.0 and ``scored = 0`` when the bar has none.
+    publication date); 0.0 and ``scored = 0`` when the bar has none."""
+    return on_bars(bars_dedup, reply_scores_by_day(news, replies))
 
-    Scores are reduced to one row per (ticker, date) before meeting the bars,
-    so a heavily covered name adds at most one row per day to the join.
-    """
-    scored = (usable_headlines(unique_stories(news)).select("headline_id", "ticker", "date")
-              .join(parse_replies(replies), "headline_id", "inner"))
-    per_day = scored.groupBy("ticker", "date").agg(F.count("*").alias("scored"),
-                                                   F.avg("score").alias("_mean"))
+
+def scores_by_day(scored_stories: DataFrame) -> DataFrame:
+    """(ticker, date, scored, sentiment_score) from per-story scores."""
+    return scored_stories.groupBy("ticker", "date").agg(F.count("*").alias("scored"),
+                                                        F.avg("score").alias("sentiment_score"))
+
+
+def on_bars(bars_dedup: DataFrame, per_day: DataFrame) -> DataFrame:
+    """Every bar with its day's sentiment; 0.0 and ``scored = 0`` without news."""
     return (bars_dedup.select("ticker", "date").join(per_day, ["ticker", "date"], "left")
             .select("ticker", "date", F.coalesce("scored", F.lit(0)).cast("long").alias("scored"),
-                    F.coalesce("_mean", F.lit(0.0)).alias("sentiment_score")))
+                    F.coalesce("sentiment_score", F.lit(0.0)).alias("sentiment_score")))
 
 
 def attach_news(bars_dedup: DataFrame, news: DataFrame) -> DataFrame:
@@ -161,8 +174,4 @@ def score_headlines(news: DataFrame, scorer) -> DataFrame:
 def sentiment_by_bar(bars_dedup: DataFrame, scored_stories: DataFrame) -> DataFrame:
     """Mean story score per bar (ticker and UTC publication date); 0.0 and
     ``scored = 0`` when the bar has no story."""
-    per_day = scored_stories.groupBy("ticker", "date").agg(F.count("*").alias("scored"),
-                                                           F.avg("score").alias("_mean"))
-    return (bars_dedup.select("ticker", "date").join(per_day, ["ticker", "date"], "left")
-            .select("ticker", "date", F.coalesce("scored", F.lit(0)).cast("long").alias("scored"),
-                    F.coalesce("_mean", F.lit(0.0)).alias("sentiment_score")))
+    return on_bars(bars_dedup, scores_by_day(scored_stories))

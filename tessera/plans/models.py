@@ -49,10 +49,9 @@ def feature_table(spark: SparkSession, root: str, scorer=lexicon_scorer, setting
     ``scorer`` (None: no sentiment), materialised for reuse."""
     t = Tables(spark, root)
     universe = universe if universe is not None else load_universe(t.constituents)
-    sentiment = None
-    if scorer is not None:
-        bars = latest_bars_by_key(t.bars.select("ticker", "date", "received_at"))
-        sentiment = on.sentiment_by_bar(bars, on.score_headlines(t.news, scorer))
+    # Per-day scores join the feature rows by key (0.0 where a bar has none),
+    # so no second pass over the bars is needed to attach them.
+    sentiment = None if scorer is None else on.scores_by_day(on.score_headlines(t.news, scorer))
     return materialize(compile_features(t.bars, universe, sentiment, settings), "features")
 
 
@@ -246,8 +245,7 @@ def compile_feature_store(spark: SparkSession, root: str, out: str | None = None
     """Feature table with sentiment parsed from the scorer's replies, written
     by sector and returned as read back."""
     t = Tables(spark, root)
-    bars = latest_bars_by_key(t.bars.select("ticker", "date", "received_at"))
-    sentiment = on.daily_sentiment(bars, t.news, t.scorer_replies)
+    sentiment = on.reply_scores_by_day(t.news, t.scorer_replies)
     feats = compile_features(t.bars, load_universe(t.constituents), sentiment, settings)
     return write_feature_store(feats, out or run_path(spark, "feature-store"))
 

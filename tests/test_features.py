@@ -40,3 +40,21 @@ def test_grouped_feature_matches_sql(spark, root, con, job, sql, keys):
     df = job(spark, root)
     expected = con.execute(sql).fetchall()
     assert_same_rows(df, expected, keys=keys, rel=1e-6, abs_=1e-9)
+
+
+def test_feature_store_carries_features_and_sentiment(spark, root, con, tmp_path):
+    from tessera.plans import models, news
+    store = models.compile_feature_store(spark, root, out=str(tmp_path / "store"))
+    got = {(r["ticker"], r["date"]): r for r in store.select("ticker", "sector", "date", "ret", "atr",
+                                                               "sentiment_score").collect()}
+    assert got, "the feature store is empty"
+    sent = {(t, d): s for t, d, _, s in con.execute(news.DAILY_SENTIMENT_SQL).fetchall()}
+    rets = {(t, d): r for t, d, _, r in con.execute(bf.DAILY_RETURNS_SQL).fetchall()}
+    atrs = {(t, d): a for t, d, a in con.execute(
+        "SELECT ticker, date, atr FROM (" + bf.AVERAGE_TRUE_RANGE_SQL + ")").fetchall()}
+    for key, r in got.items():
+        assert math.isclose(r["sentiment_score"], sent.get(key, 0.0), rel_tol=1e-9, abs_tol=1e-12)
+        assert math.isclose(r["ret"], rets[key], rel_tol=1e-9, abs_tol=1e-12)
+        assert math.isclose(r["atr"], atrs[key], rel_tol=1e-6)
+    sectors = {r["sector"] for r in store.select("sector").distinct().collect()}
+    assert None not in sectors
