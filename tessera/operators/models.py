@@ -209,3 +209,20 @@ def bootstrap_sharpe(features: DataFrame, benchmark: DataFrame, model: PipelineM
     r = F.when(F.col("probability") > threshold, F.col("benchmark")).otherwise(F.lit(0.0))
     return (scored.groupBy(key).agg(F.avg(r).alias("_m"), F.stddev_pop(r).alias("_s"))
             .select(key, ratio_or_zero("_m", "_s").alias("bootstrap_sharpe")))
+
+
+def score_by_sector(rows: DataFrame, models: dict) -> DataFrame:
+    """Feature rows as (ticker, date, close, atr, sentiment, probability),
+    each scored by its sector's model; sectors without a model keep a null
+    probability. One scoring job per sector model, unioned."""
+    parts = []
+    for sector, (model, cols) in sorted(models.items()):
+        parts.append(score(rows.where(F.col("sector") == sector), model, cols)
+                     .select("ticker", "date", "probability"))
+    base = rows.select("ticker", "date", "close", "atr", F.col("sentiment_score").alias("sentiment"))
+    if not parts:
+        return base.withColumn("probability", F.lit(None).cast("double"))
+    scored = parts[0]
+    for p in parts[1:]:
+        scored = scored.unionByName(p)
+    return base.join(scored, ["ticker", "date"], "left")

@@ -34,18 +34,7 @@ def on_latest_date(df: DataFrame) -> DataFrame:
 def model_snapshot(features: DataFrame, models: dict) -> DataFrame:
     """Latest-date feature rows scored with their sector's model; sectors
     without a model keep a null probability."""
-    snap = on_latest_date(features)
-    parts = []
-    for sector, (model, cols) in sorted(models.items()):
-        parts.append(om.score(snap.where(F.col("sector") == sector), model, cols)
-                     .select("ticker", "date", "probability"))
-    base = snap.select("ticker", "date", "close", "atr", F.col("sentiment_score").alias("sentiment"))
-    if not parts:
-        return base.withColumn("probability", F.lit(None).cast("double"))
-    scored = parts[0]
-    for p in parts[1:]:
-        scored = scored.unionByName(p)
-    return base.join(scored, ["ticker", "date"], "left")
+    return om.score_by_sector(on_latest_date(features), models)
 
 
 def record_cycle(spark: SparkSession, decisions: DataFrame, ledger_path: str, batch_id: int) -> DataFrame:

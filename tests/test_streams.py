@@ -100,3 +100,29 @@ def test_news_sentiment_stream_equals_batch(spark, small_root):
                 .withColumn("sentiment_score", F.col("score_sum") / F.col("stories"))).collect()
     assert_same_rows(got.select("ticker", "date", "stories", "score_sum", "sentiment_score"), expected,
                      keys=["ticker", "date"], rel=1e-9, abs_=1e-9)
+
+
+def test_decision_stream_writes_each_decision_once(spark, small_root):
+    from tessera.operators.decisions import decide
+    from tessera.operators.orders import latest_positions
+    from tessera.plans.live import momentum_snapshot
+    from tessera.sources.ledger import read_ledger
+    from tessera.sources.schemas import ACCOUNTS, BARS as BAR_SCHEMA, POSITIONS
+    from tessera.streaming.decisions import SNAPSHOT_SCHEMA, run_decision_stream
+
+    bars = spark.read.schema(BAR_SCHEMA).parquet(f"{small_root}/bars.parquet")
+    accounts = spark.read.schema(ACCOUNTS).parquet(f"{small_root}/accounts.parquet")
+    holdings = latest_positions(spark.read.schema(POSITIONS).parquet(f"{small_root}/positions.parquet"))
+    snap = momentum_snapshot(bars).select(*SNAPSHOT_SCHEMA.fieldNames())
+    base, staged, parts, feed = _feed(spark, snap, "date")
+    ledger, ckpt = os.path.join(base, "ledger"), os.path.join(base, "ckpt")
+    _arrive(staged, parts[:2], feed)
+    run_decision_stream(spark, feed, accounts, holdings, ledger, ckpt, max_files_per_trigger=1)
+    _arrive(staged, parts[2:], feed)
+    run_decision_stream(spark, feed, accounts, holdings, ledger, ckpt, max_files_per_trigger=1)
+    run_decision_stream(spark, feed, accounts, holdings, ledger, ckpt, max_files_per_trigger=1)
+    cols = ["account_id", "ticker", "date", "signal", "qty", "limit_price", "veto_reason"]
+    got = read_ledger(spark, ledger)
+    assert got.count() == got.select("decision_id").distinct().count()
+    expected = decide(snap, accounts, holdings).select(*cols).collect()
+    assert_same_rows(got.select(*cols), expected, keys=["account_id", "ticker", "date"])
