@@ -12,7 +12,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import ratio_or_null
+from tessera.functions.columns import ratio_or_null, valid_number
 
 
 def equity_drawdown(daily: DataFrame, keys=("sector", "trial_id")) -> DataFrame:
@@ -109,3 +109,27 @@ def approx_return_quantiles(returns: DataFrame, probs=(0.01, 0.05, 0.5, 0.95, 0.
     names = [f"q{int(round(p * 100)):02d}" for p in probs]
     df = returns.where(F.col("ret_raw").isNotNull()).groupBy(key).agg(F.count("*").alias("n"), q.alias("_q"))
     return df.select(key, "n", *[F.col("_q")[i].alias(nm) for i, nm in enumerate(names)])
+
+
+def spearman_by(df: DataFrame, keys, x: str, y: str, min_pairs: int = 3) -> DataFrame:
+    """Spearman rank correlation of ``x`` and ``y`` per group: the Pearson
+    correlation of their ranks, tied values sharing the mean of their
+    positions. Null below ``min_pairs`` pairs or when a side is constant.
+
+    The ranks are windows partitioned by the group keys, so they reuse the
+    one shuffle on those keys; only (group, value) sorts are added.
+    """
+    keys = list(keys)
+    pairs = df.where(valid_number(x) & valid_number(y))
+
+    def mean_rank(c):
+        first = F.rank().over(Window.partitionBy(*keys).orderBy(c))
+        ties = F.count("*").over(Window.partitionBy(*keys, c))
+        return first + (ties - 1) / 2
+
+    ranked = pairs.withColumn("_rx", mean_rank(x)).withColumn("_ry", mean_rank(y))
+    stats = (ranked.groupBy(*keys)
+             .agg(F.count("*").alias("pairs"), F.covar_samp("_rx", "_ry").alias("_cov"),
+                  F.stddev_samp("_rx").alias("_sx"), F.stddev_samp("_ry").alias("_sy")))
+    rho = F.when(F.col("pairs") >= min_pairs, ratio_or_null("_cov", F.col("_sx") * F.col("_sy")))
+    return stats.select(*keys, "pairs", rho.alias("ic"))
