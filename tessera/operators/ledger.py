@@ -46,3 +46,25 @@ def daily_outcomes(ledger: DataFrame) -> DataFrame:
     return (unique_decisions(ledger).groupBy("date", "signal")
             .agg(F.count("*").alias("decisions"),
                  F.coalesce(F.sum(notional), F.lit(0.0)).alias("notional")))
+
+
+def account_turnover(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per account and trading date with at least one buy: buys, shares and
+    dollars bought (at the limit price), and that notional as a share of the
+    account's buying power (null when the buying power is unknown or 0).
+
+    Buys are reduced to one row per (account, date) before the account table
+    joins, so the join adds one small row per key.
+    """
+    buys = executed_orders(ledger)
+    notional = F.when(F.col("qty").isNotNull() & F.col("limit_price").isNotNull(),
+                      F.col("qty") * F.col("limit_price"))
+    per_day = (buys.groupBy("account_id", "date")
+               .agg(F.count("*").alias("buys"),
+                    F.coalesce(F.sum("qty"), F.lit(0.0)).alias("shares"),
+                    F.coalesce(F.sum(notional), F.lit(0.0)).alias("notional")))
+    bp = accounts.select("account_id", "buying_power")
+    share = F.when(F.col("buying_power") != 0, F.col("notional") / F.col("buying_power"))
+    return (per_day.join(bp, "account_id", "left")
+            .select("account_id", "date", "buys", "shares", "notional", "buying_power",
+                    share.alias("buying_power_used")))

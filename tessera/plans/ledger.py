@@ -38,6 +38,13 @@ def ledger_dedup(spark: SparkSession, root: str, out: str | None = None) -> Data
     return read_ledger(spark, out).select(*ol.LEDGER_COLUMNS)
 
 
+def ledger_turnover(spark: SparkSession, root: str) -> DataFrame:
+    """Shares and dollars bought per account and trading date, against the
+    account's buying power."""
+    t = Tables(spark, root)
+    return ol.account_turnover(t.ledger, t.accounts)
+
+
 # Expected-result SQL (DuckDB dialect) used by the test-suite.
 
 UNIQUE_LEDGER_CTE = """
@@ -69,3 +76,13 @@ SELECT date, signal, count(*) AS decisions,
   coalesce(sum(qty * limit_price) FILTER (WHERE qty IS NOT NULL AND limit_price IS NOT NULL), 0.0) AS notional
 FROM u GROUP BY 1, 2
 """
+
+LEDGER_TURNOVER_SQL = "WITH " + UNIQUE_LEDGER_CTE + """,
+b AS (
+  SELECT account_id, date, count(*) AS buys, coalesce(sum(qty), 0.0) AS shares,
+    coalesce(sum(qty * limit_price) FILTER (WHERE qty IS NOT NULL AND limit_price IS NOT NULL), 0.0) AS notional
+  FROM u WHERE signal = 'BUY' GROUP BY 1, 2)
+SELECT b.account_id, b.date, b.buys, b.shares, b.notional, a.buying_power,
+  CASE WHEN a.buying_power <> 0 THEN b.notional / a.buying_power END AS buying_power_used
+FROM b LEFT JOIN accounts a USING (account_id)
+"""

@@ -29,6 +29,7 @@ CASES = [
     (ledger.vetoed_orders, ledger.VETOED_ORDERS_SQL, ["decision_id"]),
     (ledger.ledger_dedup, ledger.LEDGER_DEDUP_SQL, ["decision_id"]),
     (ledger.ledger_daily_outcomes, ledger.LEDGER_DAILY_OUTCOMES_SQL, ["date", "signal"]),
+    (ledger.ledger_turnover, ledger.LEDGER_TURNOVER_SQL, ["account_id", "date"]),
     (orders.latest_positions, orders.LATEST_POSITIONS_SQL, ["account_id", "ticker"]),
     (orders.account_exposure, orders.ACCOUNT_EXPOSURE_SQL, ["account_id"]),
     (orders.risk_sized_orders, orders.RISK_SIZED_ORDERS_SQL, ["account_id", "ticker"]),
