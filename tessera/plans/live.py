@@ -13,7 +13,7 @@ from tessera.operators.orders import latest_positions
 from tessera.session import run_path
 from tessera.settings import DEFAULT, Settings
 from tessera.sources import registry as reg
-from tessera.sources.ledger import append_ledger, read_ledger
+from tessera.sources.ledger import append_ledger, commits_path, committed_batches, read_ledger, record_commit
 from tessera.sources.tables import Tables
 
 
@@ -38,11 +38,15 @@ def model_snapshot(features: DataFrame, models: dict) -> DataFrame:
 
 
 def record_cycle(spark: SparkSession, decisions: DataFrame, ledger_path: str, batch_id: int) -> DataFrame:
-    """Append a cycle's decisions to the ledger unless that batch is already
-    there (a retried cycle writes nothing twice); return the batch's rows."""
-    existing = read_ledger(spark, ledger_path).where(F.col("batch_id") == batch_id).limit(1).count()
-    if existing == 0:
+    """Append a cycle's decisions to the ledger unless the commit table beside
+    it already records that batch (a retried cycle writes nothing twice, and
+    the check reads a table of batch ids, not the ledger); return the batch's
+    rows. A cycle that failed between its append and its commit is appended
+    again with the same decision ids, which ledger readers count once."""
+    commits = commits_path(ledger_path)
+    if batch_id not in committed_batches(spark, commits):
         append_ledger(to_ledger(decisions, batch_id), ledger_path)
+        record_commit(spark, commits, batch_id)
     return read_ledger(spark, ledger_path).where(F.col("batch_id") == batch_id)
 
 

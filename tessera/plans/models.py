@@ -22,7 +22,7 @@ from tessera.operators import trials as otr
 from tessera.operators import validation as va
 from tessera.operators.bars import latest_bars_by_key
 from tessera.operators.evaluation import deflated_sharpe
-from tessera.operators.feature_store import FEATURE_COLUMNS, METADATA_COLUMNS, compile_features, label_column
+from tessera.operators.feature_store import FEATURE_COLUMNS, compile_features, label_column
 from tessera.operators.universe import load_universe
 from tessera.session import run_path
 from tessera.settings import DEFAULT, Settings

@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 
 import pytest
-from pyspark.sql import Row
 
 from tessera.plans import bar_features as bf
 from tests.compare import assert_same_rows
