@@ -38,12 +38,16 @@ def latest_bars_by_key(bars: DataFrame) -> DataFrame:
     """Same rows as :func:`latest_bars`, as an aggregation by (ticker, date).
 
     Preferred when no per-ticker window follows: the aggregation combines
-    repeated rows map-side before the shuffle.
+    repeated rows map-side before the shuffle. Each value column is taken
+    with its own ``max_by(value, received_at)`` (nulls of the latest row are
+    kept), so the buffers are fixed-width and Spark uses a hash aggregate
+    instead of sorting the whole table. Rows of one (ticker, date) that share
+    a ``received_at`` are copies, so the columns always come from one row.
     """
-    values = [c for c in bars.columns if c not in ("ticker", "date")]
-    latest = F.max_by(F.struct(*values), "received_at")
-    return (bars.groupBy("ticker", "date").agg(latest.alias("_v"))
-            .select("ticker", "date", *[F.col("_v")[c].alias(c) for c in values]))
+    values = [c for c in bars.columns if c not in ("ticker", "date", "received_at")]
+    picks = [F.max_by(c, "received_at").alias(c) for c in values]
+    return (bars.groupBy("ticker", "date").agg(*picks, F.max("received_at").alias("received_at"))
+            .select("ticker", "date", *[c for c in bars.columns if c not in ("ticker", "date")]))
 
 
 def is_clean(require=("high", "low", "close")):
