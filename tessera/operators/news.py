@@ -17,9 +17,14 @@ from tessera.functions.tickers import anonymize
 
 
 def unique_stories(news: DataFrame) -> DataFrame:
-    """One row per ``headline_id`` (repeats of an id are identical copies),
-    with ``date``, the UTC calendar date of publication."""
-    return news.dropDuplicates(["headline_id"]).withColumn("date", utc_date("published_at"))
+    """One row per ``headline_id``, with ``date``, the UTC calendar date of
+    publication.
+
+    Repeats of an id are exact copies, so whole-row ``distinct`` keeps one
+    row per id. It runs as a hash aggregate that drops copies map-side;
+    ``dropDuplicates`` on the id would carry the text in its aggregation
+    buffer and fall back to sorting the feed, the largest table."""
+    return news.distinct().withColumn("date", utc_date("published_at"))
 
 
 def usable_headlines(stories: DataFrame) -> DataFrame:
