@@ -15,8 +15,10 @@ LEDGER_COLUMNS = ["decision_id", "batch_id", "account_id", "decided_at", "date",
 
 
 def unique_decisions(ledger: DataFrame) -> DataFrame:
-    """One row per ``decision_id``."""
-    return ledger.dropDuplicates(["decision_id"])
+    """One row per ``decision_id``. Replayed rows are exact copies, so
+    whole-row ``distinct`` keeps one per id as a hash aggregate that drops
+    copies map-side, without sorting the ledger."""
+    return ledger.distinct()
 
 
 def ledger_summary(ledger: DataFrame) -> DataFrame:
