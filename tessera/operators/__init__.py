@@ -1 +1 @@
-"""DataFrame -> DataFrame operators of the research pipeline."""
+"""DataFrame -> DataFrame operators of the research engine."""

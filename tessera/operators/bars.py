@@ -4,7 +4,7 @@ and select clean bars.
 The quote feed restates some bars later and repeats others. Every operator
 downstream works on one version per (ticker, date): the row with the greatest
 ``received_at``. The deduplication runs inside the per-ticker window that the
-feature windows reuse, so a whole bar pipeline costs one shuffle by ticker and
+feature windows reuse, so a whole chain of bar features costs one shuffle by ticker and
 one sort; a ticker's history is bounded by the trading calendar, so no window
 partition grows with the size of the table.
 """

@@ -70,3 +70,46 @@ def compile_features(bars: DataFrame, universe: DataFrame, sentiment: DataFrame
         df = df.withColumn("sentiment_score", F.lit(0.0))
     labels = ("target_label", "option_target_label", "label_end_date")
     return df.select(*[c for c in METADATA_COLUMNS if c not in labels], *FEATURE_COLUMNS, *labels)
+
+
+def feature_drift(feats: DataFrame, features=FEATURE_COLUMNS) -> DataFrame:
+    """Monthly distribution of every model input per sector, against the
+    sector's whole history: a month whose mean sits many standard deviations
+    from the sector's long-run mean is a regime the models were not trained
+    on.
+
+    One row per (sector, month, feature): ``rows`` (non-null, non-NaN values),
+    ``mean``, ``stddev`` (sample), the sector's ``sector_mean`` and
+    ``sector_stddev`` over all months, and ``shift_sd = (mean - sector_mean) /
+    sector_stddev`` (null when the sector's spread is 0 or unknown).
+
+    The table is read once: a single hash aggregation by (sector, month)
+    (partial aggregation before the shuffle, so a heavy sector costs no more
+    than its row count) yields count, mean and stddev per feature; the sector
+    figures then combine those monthly partials exactly (pooled variance) over
+    the small result.
+    """
+    aggs = []
+    for c in features:
+        x = F.when(~F.isnan(F.col(c)), F.col(c))
+        aggs += [F.count(x).alias(f"{c}__n"), F.avg(x).alias(f"{c}__mean"),
+                 F.stddev_samp(x).alias(f"{c}__sd")]
+    monthly = feats.groupBy("sector", F.trunc("date", "month").alias("month")).agg(*aggs)
+    cells = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(f"{c}__n").alias("rows"),
+                               F.col(f"{c}__mean").alias("mean"), F.col(f"{c}__sd").alias("stddev"))
+                      for c in features])
+    long = monthly.select("sector", "month", F.inline(cells))
+    sector = Window.partitionBy("sector", "feature")
+    n_total = F.sum("rows").over(sector)
+    mean_all = F.sum(F.col("rows") * F.col("mean")).over(sector) / n_total
+    long = long.withColumn("sector_mean", mean_all)
+    # Pooled sum of squared deviations: within-month plus between-month terms.
+    within = F.coalesce(F.col("stddev") * F.col("stddev") * (F.col("rows") - 1), F.lit(0.0))
+    between = F.col("rows") * (F.col("mean") - F.col("sector_mean")) * (F.col("mean") - F.col("sector_mean"))
+    m2 = F.sum(F.when(F.col("rows") > 0, within + between)).over(sector)
+    sd_all = F.when(n_total > 1, F.sqrt(m2 / (n_total - 1)))
+    long = long.withColumn("sector_stddev", sd_all)
+    shift = F.when(F.col("sector_stddev") > 0,
+                   (F.col("mean") - F.col("sector_mean")) / F.col("sector_stddev"))
+    return long.withColumn("shift_sd", shift).select(
+        "sector", "month", "feature", "rows", "mean", "stddev", "sector_mean", "sector_stddev", "shift_sd")

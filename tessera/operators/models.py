@@ -53,7 +53,7 @@ def training_frame(df: DataFrame, features, label: str) -> DataFrame:
     return rows.withColumn("label", F.col(label).cast("double")).withColumn("weight", class_weight("label"))
 
 
-def gbt_pipeline(features, max_depth: int = 2, step_size: float = 0.05, rounds: int = 20,
+def weighted_gbt(features, max_depth: int = 2, step_size: float = 0.05, rounds: int = 20,
                  seed: int = 42) -> Pipeline:
     """Assembler plus class-weighted gradient-boosted trees."""
     assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
@@ -64,8 +64,8 @@ def gbt_pipeline(features, max_depth: int = 2, step_size: float = 0.05, rounds:
 
 def train_model(df: DataFrame, features, label: str = "target_label", max_depth: int = 2,
                 step_size: float = 0.05, rounds: int = 20, seed: int = 42) -> PipelineModel:
-    """Fit the weighted boosted-tree pipeline on rows with a label."""
-    return gbt_pipeline(features, max_depth, step_size, rounds, seed).fit(training_frame(df, features, label))
+    """Fit the weighted boosted-tree model on rows with a label."""
+    return weighted_gbt(features, max_depth, step_size, rounds, seed).fit(training_frame(df, features, label))
 
 
 def score(df: DataFrame, model: PipelineModel, features) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.lexicon import lexicon_scorer
+from tessera.operators import feature_store as ofs
 from tessera.operators import models as om
 from tessera.operators import news as on
 from tessera.operators import trials as otr
@@ -250,6 +251,16 @@ def compile_feature_store(spark: SparkSession, root: str, out: str | None = None
     return write_feature_store(feats, out or run_path(spark, "feature-store"))
 
 
+def feature_drift(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Monthly mean and spread of every model input per sector beside the
+    sector's long-run figures, over the same feature rows the store holds
+    (sentiment from the scorer's replies)."""
+    t = Tables(spark, root)
+    sentiment = on.reply_scores_by_day(t.news, t.scorer_replies)
+    feats = compile_features(t.bars, load_universe(t.constituents), sentiment, settings)
+    return ofs.feature_drift(feats)
+
+
 def score_headline_sentiment(spark: SparkSession, root: str, scorer=lexicon_scorer) -> DataFrame:
     """Score each distinct anonymised headline once with ``scorer`` and
     attach the mean score of each bar's headlines (0.0 without news)."""
@@ -278,7 +289,7 @@ def train_sector_model(spark: SparkSession, root: str, settings: Settings = DEFA
     def fit(sector):
         rows = om.training_frame(feats.where(F.col("sector") == sector), FEATURE_COLUMNS, label)
         stats = rows.agg(F.count("*").alias("n"), F.sum("label").alias("pos"), F.sum("weight").alias("w")).first()
-        model = om.gbt_pipeline(FEATURE_COLUMNS, depth, rate, rounds).fit(rows)
+        model = om.weighted_gbt(FEATURE_COLUMNS, depth, rate, rounds).fit(rows)
         gbt = model.stages[-1]
         return (sector, int(stats["n"]), int(stats["pos"] or 0), float(stats["w"] or 0.0),
                 int(gbt.getNumTrees), list(FEATURE_COLUMNS), [float(x) for x in gbt.featureImportances.toArray()])

@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 
 @dataclass(frozen=True)
 class Settings:
-    """Knobs of the research pipeline. Every operator takes its own arguments;
+    """Knobs of the research engine. Every operator takes its own arguments;
     this object only bundles the usual defaults for the end-to-end jobs."""
 
     # Minimum history before a ticker or sector is used.

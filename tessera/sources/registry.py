@@ -1,4 +1,4 @@
-"""Model registry: saved pipelines plus an append-only table of versions.
+"""Model registry: saved fitted models plus an append-only table of versions.
 
 Layout below the registry folder: ``models/<sector>/v<version>`` holds a saved
 ``PipelineModel``; ``versions`` is a Parquet table with one row per
@@ -40,7 +40,7 @@ def _safe(sector: str) -> str:
 
 def register_model(spark: SparkSession, registry: str, sector: str, model: PipelineModel, features,
                    trial_features=None) -> dict:
-    """Save a fitted pipeline as the sector's next version, stage candidate."""
+    """Save a fitted model as the sector's next version, stage candidate."""
     current = read_registry(spark, registry).where(F.col("sector") == sector).agg(F.max("version")).first()[0]
     version = (current or 0) + 1
     path = f"{registry.rstrip('/')}/models/{_safe(sector)}/v{version}"

@@ -57,3 +57,67 @@ def test_feature_store_carries_features_and_sentiment(spark, root, con, tmp_path
         assert math.isclose(r["atr"], atrs[key], rel_tol=1e-6)
     sectors = {r["sector"] for r in store.select("sector").distinct().collect()}
     assert None not in sectors
+
+
+def _drift_by_pandas(pdf, features):
+    """Plain pandas statement of the drift table, for comparison."""
+    import pandas as pd
+    pdf = pdf.assign(month=pd.to_datetime(pdf["date"]).dt.to_period("M").dt.to_timestamp().dt.date)
+    out = {}
+    for c in features:
+        vals = pdf[["sector", "month", c]].astype({c: float})
+        for (sector, month), g in vals.groupby(["sector", "month"]):
+            x = g[c].dropna()
+            whole = vals.loc[vals["sector"] == sector, c].dropna()
+            sd_all = whole.std(ddof=1) if len(whole) > 1 else None
+            mean = x.mean() if len(x) else None
+            sd = x.std(ddof=1) if len(x) > 1 else None
+            shift = (mean - whole.mean()) / sd_all if sd_all and mean is not None else None
+            out[(sector, month, c)] = (len(x), mean, sd, whole.mean() if len(whole) else None, sd_all, shift)
+    return out
+
+
+def _close(a, b):
+    if a is None or b is None or (isinstance(b, float) and math.isnan(b)):
+        return a is None and (b is None or math.isnan(b))
+    return math.isclose(a, b, rel_tol=1e-6, abs_tol=1e-9)
+
+
+def test_feature_drift_matches_pandas(spark, root):
+    from tessera.operators.feature_store import FEATURE_COLUMNS, compile_features, feature_drift
+    from tessera.operators import news as on
+    from tessera.operators.universe import load_universe
+    from tessera.sources.tables import Tables
+    t = Tables(spark, root)
+    feats = compile_features(t.bars, load_universe(t.constituents),
+                             on.reply_scores_by_day(t.news, t.scorer_replies)).cache()
+    want = _drift_by_pandas(feats.select("sector", "date", *FEATURE_COLUMNS).toPandas(), FEATURE_COLUMNS)
+    got = feature_drift(feats).collect()
+    assert len(got) == len(want)
+    for r in got:
+        exp = want[(r["sector"], r["month"], r["feature"])]
+        assert r["rows"] == exp[0]
+        for v, e in zip([r["mean"], r["stddev"], r["sector_mean"], r["sector_stddev"], r["shift_sd"]], exp[1:]):
+            assert _close(v, e), (r, exp)
+    feats.unpersist()
+
+
+def test_feature_drift_odd_rows(spark):
+    import datetime as dt
+    from tessera.operators.feature_store import feature_drift
+    d = dt.date
+    rows = [("A", d(2020, 1, 2), 1.0, 5.0), ("A", d(2020, 1, 3), 3.0, 5.0),
+            ("A", d(2020, 1, 6), float("nan"), 5.0), ("A", d(2020, 2, 3), None, 5.0),
+            ("A", d(2020, 3, 2), 8.0, 5.0)]
+    df = spark.createDataFrame(rows, "sector string, date date, x double, flat double")
+    got = {(r["month"].month, r["feature"]): r for r in feature_drift(df, ["x", "flat"]).collect()}
+    jan = got[(1, "x")]
+    assert jan["rows"] == 2 and jan["mean"] == 2.0 and math.isclose(jan["stddev"], math.sqrt(2))
+    assert math.isclose(jan["sector_mean"], 4.0)
+    assert math.isclose(jan["sector_stddev"], math.sqrt(13.0))
+    assert math.isclose(jan["shift_sd"], -2.0 / math.sqrt(13.0))
+    feb = got[(2, "x")]
+    assert feb["rows"] == 0 and feb["mean"] is None and feb["shift_sd"] is None
+    mar = got[(3, "x")]
+    assert mar["rows"] == 1 and mar["stddev"] is None and math.isclose(mar["shift_sd"], 4.0 / math.sqrt(13.0))
+    assert got[(1, "flat")]["sector_stddev"] == 0.0 and got[(1, "flat")]["shift_sd"] is None
