@@ -132,8 +132,7 @@ def select_features(losses, min_drop: float = 0.02) -> list[str]:
 
 
 def run_tournament(spark: SparkSession, features: DataFrame, registry: str, trials_out: str,
-                   settings: Settings = DEFAULT, rounds: int = 20, selection_rounds: int = 20,
-                   final_rounds: int = 30, parallelism: int = 8) -> DataFrame:
+                   settings: Settings = DEFAULT, parallelism: int = 8) -> DataFrame:
     """Per sector: grid x purged combinatorial splits -> out-of-sample trial
     returns; best trial by population Sharpe of daily returns; feature
     selection on a chronological holdout; final fit on all labelled rows
@@ -154,7 +153,7 @@ def run_tournament(spark: SparkSession, features: DataFrame, registry: str, tria
             (s, k, t) for s in sectors for k in range(n_splits) for t in range(len(GRID))):
         depth, rate = GRID[trial_id]
         tasks.append(lambda s=sector, k=split_id, t=trial_id, d=depth, r=rate, i=i: fold_returns(
-            features, splits, paths, s, k, t, d, r, rounds, label, thr, f"{folds}/fold={i}"))
+            features, splits, paths, s, k, t, d, r, settings.fold_rounds, label, thr, f"{folds}/fold={i}"))
     _run(tasks, parallelism)
     write_by_sector(spark.read.parquet(folds).drop("fold"), trials_out)
     trials = spark.read.parquet(trials_out)
@@ -169,9 +168,9 @@ def run_tournament(spark: SparkSession, features: DataFrame, registry: str, tria
         h = holdout.where(F.col("sector") == sector)
         train = rows.join(h.where(F.col("role") == "train").select("date"), "date", "left_semi")
         test = rows.join(h.where(F.col("role") == "test").select("date"), "date", "left_semi")
-        _, _, losses, _ = cluster_losses(train, test, sector, depth, rate, selection_rounds, label, thr)
+        _, _, losses, _ = cluster_losses(train, test, sector, depth, rate, settings.selection_rounds, label, thr)
         chosen = select_features(losses)
-        model = om.train_model(rows, chosen, label, depth, rate, final_rounds)
+        model = om.train_model(rows, chosen, label, depth, rate, settings.final_rounds)
         return sector, trial_id, float(b["sharpe"]) if b else 0.0, chosen, model
 
     summary = []
@@ -223,7 +222,7 @@ def evaluate(spark: SparkSession, trials: DataFrame, features: DataFrame, return
 
 
 def train_candidates(spark: SparkSession, features: DataFrame, registry: str, settings: Settings = DEFAULT,
-                     rounds: int = 30, trial_id: int = 3, parallelism: int = 4) -> list[dict]:
+                     trial_id: int = 3, parallelism: int = 4) -> list[dict]:
     """Fit one class-weighted model per sector on all labelled rows and
     register each as a candidate; fits run concurrently."""
     label = label_column(settings)
@@ -232,7 +231,7 @@ def train_candidates(spark: SparkSession, features: DataFrame, registry: str, se
 
     def fit(sector):
         return sector, om.train_model(features.where(F.col("sector") == sector), FEATURE_COLUMNS, label,
-                                      depth, rate, rounds)
+                                      depth, rate, settings.final_rounds)
 
     fitted = _run([lambda s=s: fit(s) for s in sectors], parallelism)
     return [reg.register_model(spark, registry, sector, model, FEATURE_COLUMNS) for sector, model in fitted]
@@ -278,8 +277,7 @@ def sector_tournament(spark: SparkSession, root: str, registry: str | None = Non
                           run_path(spark, "trial-returns"), settings)
 
 
-def train_sector_model(spark: SparkSession, root: str, settings: Settings = DEFAULT,
-                       rounds: int = 30) -> DataFrame:
+def train_sector_model(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """One class-weighted boosted-tree model per sector: training rows,
     positives, total weight, number of trees and feature importances."""
     feats = feature_table(spark, root, None, settings)
@@ -289,7 +287,7 @@ def train_sector_model(spark: SparkSession, root: str, settings: Settings = DEFA
     def fit(sector):
         rows = om.training_frame(feats.where(F.col("sector") == sector), FEATURE_COLUMNS, label)
         stats = rows.agg(F.count("*").alias("n"), F.sum("label").alias("pos"), F.sum("weight").alias("w")).first()
-        model = om.weighted_gbt(FEATURE_COLUMNS, depth, rate, rounds).fit(rows)
+        model = om.weighted_gbt(FEATURE_COLUMNS, depth, rate, settings.final_rounds).fit(rows)
         gbt = model.stages[-1]
         return (sector, int(stats["n"]), int(stats["pos"] or 0), float(stats["w"] or 0.0),
                 int(gbt.getNumTrees), list(FEATURE_COLUMNS), [float(x) for x in gbt.featureImportances.toArray()])
@@ -313,7 +311,7 @@ def score_features(spark: SparkSession, root: str, settings: Settings = DEFAULT)
     return out
 
 
-def error_rate(spark: SparkSession, root: str, settings: Settings = DEFAULT, rounds: int = 20) -> DataFrame:
+def error_rate(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Unweighted out-of-sample error rate per sector and purged split."""
     feats = feature_table(spark, root, None, settings)
     label = label_column(settings)
@@ -327,7 +325,7 @@ def error_rate(spark: SparkSession, root: str, settings: Settings = DEFAULT, rou
         sp = splits.where((F.col("sector") == sector) & (F.col("split_id") == split_id))
         train = rows.join(sp.where(F.col("role") == "train").select("date"), "date", "left_semi")
         test = rows.join(sp.where(F.col("role") == "test").select("date"), "date", "left_semi")
-        model = om.train_model(train, FEATURE_COLUMNS, label, depth, rate, rounds)
+        model = om.train_model(train, FEATURE_COLUMNS, label, depth, rate, settings.fold_rounds)
         r = om.error_rate(om.score(test, model, FEATURE_COLUMNS), ["sector"], label,
                           settings.confidence_threshold).first()
         return (sector, split_id, int(r["rows"]) if r else 0, float(r["error_rate"]) if r else None)
@@ -363,14 +361,15 @@ def feature_clusters(spark: SparkSession, root: str, settings: Settings = DEFAUL
     return _per_sector(spark, root, settings, clusters, "sector string, feature string, cluster int")
 
 
-def _holdout_losses(feats, sector, settings, rounds=20):
+def _holdout_losses(feats, sector, settings):
     label = label_column(settings)
     depth, rate = GRID[3]
     rows = feats.where(F.col("sector") == sector)
     h = va.holdout_split(rows.select("sector", "date"), settings.holdout_fraction)
     train = rows.join(h.where(F.col("role") == "train").select("date"), "date", "left_semi")
     test = rows.join(h.where(F.col("role") == "test").select("date"), "date", "left_semi")
-    return cluster_losses(train, test, sector, depth, rate, rounds, label, settings.confidence_threshold)
+    return cluster_losses(train, test, sector, depth, rate, settings.selection_rounds, label,
+                          settings.confidence_threshold)
 
 
 def cluster_importance(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:

@@ -36,6 +36,12 @@ class Settings:
     purge_days: int = 2
     embargo_days: int = 5
     holdout_fraction: float = 0.8
+    # Boosting rounds per cross-validation fold, for the feature-selection fit
+    # and for final and live candidate fits. Kept small so a tournament of
+    # 62 fits per sector finishes on one machine; raise them on a cluster.
+    fold_rounds: int = 20
+    selection_rounds: int = 20
+    final_rounds: int = 30
     # Evaluation.
     periods_per_year: int = 252
     min_dsr: float = 0.95
