@@ -25,6 +25,38 @@ def equity_drawdown(daily: DataFrame, keys=("sector", "trial_id")) -> DataFrame:
     return df.withColumn("drawdown", F.col("equity") / peak - 1).select(*keys, "date", "equity", "drawdown")
 
 
+def drawdown_episodes(daily: DataFrame, keys=("sector", "trial_id"), tolerance: float = 1e-12) -> DataFrame:
+    """Every drawdown of each series, the worst-drawdowns table of a tearsheet.
+
+    An episode runs from the first date below the running peak to the last
+    date before equity is back at a peak; ``recovery_date`` is that next peak
+    date (null while still under water). Per episode: ``start_date``,
+    ``trough_date`` (deepest date, earliest on ties), ``depth`` (the most
+    negative drawdown), ``days_under`` (dates below the peak) and
+    ``recovered``. Episodes are numbered from 1 in date order. A drawdown
+    within ``tolerance`` of zero counts as at the peak, so rounding in the
+    running product does not split or invent episodes.
+
+    Each series is one window partition ordered by date, sharing the sort of
+    the equity curve; the episodes are then one hash aggregation.
+    """
+    dd = equity_drawdown(daily, keys)
+    w = Window.partitionBy(*keys).orderBy("date")
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    under = F.col("drawdown") < -tolerance
+    tagged = (dd.withColumn("_peaks", F.sum(F.when(under, 0).otherwise(1)).over(running))
+              .withColumn("_next", F.lead("date").over(w)))
+    episodes = (tagged.where(under).groupBy(*keys, "_peaks")
+                .agg(F.min("date").alias("start_date"),
+                     F.min_by("date", F.struct("drawdown", "date")).alias("trough_date"),
+                     F.max_by("_next", "date").alias("recovery_date"),
+                     F.min("drawdown").alias("depth"),
+                     F.count("*").alias("days_under")))
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy("start_date"))
+    return episodes.select(*keys, number.alias("episode"), "start_date", "trough_date", "recovery_date",
+                           "depth", "days_under", F.col("recovery_date").isNotNull().alias("recovered"))
+
+
 def period_returns(daily: DataFrame, period: str = "month", keys=("sector", "trial_id")) -> DataFrame:
     """Compounded return and number of dates per calendar month or year."""
     return (daily.withColumn(period, F.trunc("date", period))

@@ -128,6 +128,12 @@ def equity_drawdown(spark: SparkSession, root: str) -> DataFrame:
     return rp.equity_drawdown(_daily(spark, root))
 
 
+def drawdown_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Every drawdown of each sector champion: start, trough, recovery,
+    depth and time under water, the worst-drawdowns table of the report."""
+    return rp.drawdown_episodes(tr.champion_daily(_daily(spark, root)))
+
+
 def rolling_performance(spark: SparkSession, root: str, n: int = 63) -> DataFrame:
     """Trailing volatility, Sharpe and beta of each champion."""
     return rp.rolling_performance(champion_series(spark, root), n)
@@ -333,3 +339,23 @@ SELECT c.sector, b.trial_id, date_trunc('year', c.date)::DATE AS year, product(1
   count(*) AS days
 FROM champ c JOIN best b USING (sector) GROUP BY 1, 2, 3
 """
+
+DRAWDOWN_EPISODES_SQL = "WITH " + DAILY_CTE + """,
+cd AS (SELECT d.sector, d.trial_id, d.date, d.ret FROM daily d JOIN best b USING (sector, trial_id)),
+eq AS (SELECT *, product(1 + ret) OVER (PARTITION BY sector, trial_id ORDER BY date
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS equity FROM cd),
+dd AS (SELECT *, equity / greatest(1.0, max(equity) OVER (PARTITION BY sector, trial_id ORDER BY date
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) - 1 AS drawdown FROM eq),
+tagged AS (
+  SELECT *, sum(CASE WHEN drawdown < -1e-12 THEN 0 ELSE 1 END) OVER (PARTITION BY sector, trial_id ORDER BY date
+              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peaks,
+    lead(date) OVER (PARTITION BY sector, trial_id ORDER BY date) AS next_date
+  FROM dd),
+ep AS (
+  SELECT sector, trial_id, peaks, min(date) AS start_date, arg_min(date, (drawdown, date)) AS trough_date,
+    arg_max_null(next_date, date) AS recovery_date, min(drawdown) AS depth, count(*) AS days_under
+  FROM tagged WHERE drawdown < -1e-12 GROUP BY 1, 2, 3)
+SELECT sector, trial_id, row_number() OVER (PARTITION BY sector, trial_id ORDER BY start_date) AS episode,
+  start_date, trough_date, recovery_date, depth, days_under, recovery_date IS NOT NULL AS recovered
+FROM ep
+"""

@@ -51,6 +51,7 @@ CASES = [
     (trials.rolling_performance, trials.ROLLING_PERFORMANCE_SQL, ["sector", "date"]),
     (trials.benchmark_relative, trials.BENCHMARK_RELATIVE_SQL, ["sector"]),
     (trials.yearly_returns, trials.YEARLY_RETURNS_SQL, ["sector", "year"]),
+    (trials.drawdown_episodes, trials.DRAWDOWN_EPISODES_SQL, ["sector", "trial_id", "episode"]),
     (universe.stale_bars, universe.STALE_BARS_SQL, ["ticker"]),
     (news.sentiment_information_coefficient, news.SENTIMENT_INFORMATION_COEFFICIENT_SQL, ["sector", "month"]),
 ]

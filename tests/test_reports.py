@@ -56,3 +56,27 @@ def test_spearman_with_ties_nulls_and_small_groups(spark):
             assert ic is None
         else:
             assert math.isclose(ic, want, rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_drawdown_episodes_hand_built(spark):
+    import datetime as dt
+    from tessera.operators.reports import drawdown_episodes
+    day = [dt.date(2021, 1, 4) + dt.timedelta(days=i) for i in range(10)]
+    # Equity: 0.9, 0.99, 0.891, 1.0692, 1.0692, 0.5346, 0.5346, 1.0692, 0.8019, 0.8019.
+    rets = [-0.1, 0.1, -0.1, 0.2, 0.0, -0.5, 0.0, 1.0, -0.25, 0.0]
+    rows = [("S", 1, d, r) for d, r in zip(day, rets)]
+    df = spark.createDataFrame(rows, "sector string, trial_id int, date date, ret double")
+    got = [r.asDict() for r in drawdown_episodes(df).orderBy("episode").collect()]
+    assert [g["episode"] for g in got] == [1, 2, 3]
+    first, second, third = got
+    # Under water from day 0 (first day already below the starting 1.0) until
+    # equity 1.0692 on day 3.
+    assert (first["start_date"], first["recovery_date"], first["days_under"]) == (day[0], day[3], 3)
+    assert first["trough_date"] == day[2] and abs(first["depth"] - (0.891 - 1)) < 1e-12
+    # Day 4 (zero return) stays at the peak; day 5 halves, day 6 ties the
+    # trough, so the earlier date is the trough; day 7 doubles back to the peak.
+    assert (second["start_date"], second["trough_date"], second["recovery_date"]) == (day[5], day[5], day[7])
+    assert second["days_under"] == 2 and abs(second["depth"] + 0.5) < 1e-12
+    # Still under water at the end.
+    assert third["start_date"] == day[8] and third["recovery_date"] is None and not third["recovered"]
+    assert third["days_under"] == 2
