@@ -3,15 +3,15 @@ and select clean bars.
 
 The quote feed restates some bars later and repeats others. Every operator
 downstream works on one version per (ticker, date): the row with the greatest
-``received_at``. The deduplication runs inside the per-ticker window that the
-feature windows reuse, so a whole chain of bar features costs one shuffle by ticker and
-one sort; a ticker's history is bounded by the trading calendar, so no window
-partition grows with the size of the table.
+``received_at``. The deduplication is a hash aggregation that combines repeats
+before the shuffle; the feature windows then share one shuffle by ticker and
+one sort of the deduplicated rows. A ticker's history is bounded by the
+trading calendar, so no window partition grows with the size of the table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import valid_number, valid_price
@@ -23,22 +23,9 @@ BAR_COLUMNS = ["ticker", "date", "open", "high", "low", "close", "volume"]
 def latest_bars(bars: DataFrame) -> DataFrame:
     """One row per (ticker, date): the most recently delivered version.
 
-    Implemented as a window over the ticker ordered by date and then newest
-    delivery first, keeping the first row of each date. Its output is
-    clustered by ticker and sorted by date, which later per-ticker windows
-    reuse without another exchange or sort.
-    """
-    prev_date = F.lag("date").over(Window.partitionBy("ticker").orderBy("date", F.desc("received_at")))
-    return (bars.withColumn("_prev_date", prev_date)
-            .where(F.col("_prev_date").isNull() | (F.col("_prev_date") != F.col("date")))
-            .drop("_prev_date"))
-
-
-def latest_bars_by_key(bars: DataFrame) -> DataFrame:
-    """Same rows as :func:`latest_bars`, as an aggregation by (ticker, date).
-
-    Preferred when no per-ticker window follows: the aggregation combines
-    repeated rows map-side before the shuffle. Each value column is taken
+    An aggregation by (ticker, date), so repeated deliveries are combined
+    map-side before any shuffle: however many copies one bar has, at most one
+    row per input partition crosses the network. Each value column is taken
     with its own ``max_by(value, received_at)`` (nulls of the latest row are
     kept), so the buffers are fixed-width and Spark uses a hash aggregate
     instead of sorting the whole table. Rows of one (ticker, date) that share
@@ -87,7 +74,7 @@ def bar_reason() -> F.Column:
 def validate_bars(bars: DataFrame) -> DataFrame:
     """Latest version per (ticker, date) with the reason it fails validation
     (null when clean). Older versions and exact repeats are not checked."""
-    return latest_bars_by_key(bars).withColumn("reason", bar_reason())
+    return latest_bars(bars).withColumn("reason", bar_reason())
 
 
 def date_range(bars: DataFrame, start, end) -> DataFrame:

@@ -21,7 +21,7 @@ from tessera.operators import models as om
 from tessera.operators import news as on
 from tessera.operators import trials as otr
 from tessera.operators import validation as va
-from tessera.operators.bars import latest_bars_by_key
+from tessera.operators.bars import latest_bars
 from tessera.operators.evaluation import deflated_sharpe
 from tessera.operators.feature_store import FEATURE_COLUMNS, compile_features, label_column
 from tessera.operators.universe import load_universe
@@ -264,7 +264,7 @@ def score_headline_sentiment(spark: SparkSession, root: str, scorer=lexicon_scor
     """Score each distinct anonymised headline once with ``scorer`` and
     attach the mean score of each bar's headlines (0.0 without news)."""
     t = Tables(spark, root)
-    bars = latest_bars_by_key(t.bars.select("ticker", "date", "received_at"))
+    bars = latest_bars(t.bars.select("ticker", "date", "received_at"))
     return on.sentiment_by_bar(bars, on.score_headlines(t.news, scorer))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import features as ft
 from tessera.operators import orders as oo
-from tessera.operators.bars import clean_bars, latest_bars_by_key
+from tessera.operators.bars import clean_bars, latest_bars
 from tessera.sources.tables import Tables
 
 
@@ -19,7 +19,7 @@ def latest_positions(spark: SparkSession, root: str) -> DataFrame:
 def account_exposure(spark: SparkSession, root: str) -> DataFrame:
     """Market value of current holdings against buying power."""
     t = Tables(spark, root)
-    prices = oo.last_prices(latest_bars_by_key(t.bars.select("ticker", "date", "close", "received_at")))
+    prices = oo.last_prices(latest_bars(t.bars.select("ticker", "date", "close", "received_at")))
     return oo.account_exposure(t.accounts, oo.latest_positions(t.positions), prices)
 
 

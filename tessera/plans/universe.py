@@ -20,7 +20,7 @@ def load_universe(spark: SparkSession, root: str) -> DataFrame:
 def point_in_time_universe(spark: SparkSession, root: str) -> DataFrame:
     """Bars restricted to the days their ticker was an index member."""
     t = Tables(spark, root)
-    out = ou.point_in_time(ob.latest_bars_by_key(t.bars), t.membership)
+    out = ou.point_in_time(ob.latest_bars(t.bars), t.membership)
     return out.select("ticker", "date", "sector", "open", "high", "low", "close", "volume")
 
 
@@ -29,7 +29,7 @@ def require_min_history(spark: SparkSession, root: str, min_bars: int = 252,
     """Ticker and sector history gates."""
     t = Tables(spark, root)
     universe = ou.load_universe(t.constituents)
-    bars = ob.latest_bars_by_key(t.bars.join(universe.select("ticker"), "ticker", "left_semi"))
+    bars = ob.latest_bars(t.bars.join(universe.select("ticker"), "ticker", "left_semi"))
     return ou.history_gates(bars, universe, min_bars, min_sector_rows)
 
 
@@ -37,7 +37,7 @@ def ingest_summary(spark: SparkSession, root: str, min_bars: int = 252) -> DataF
     """Universe tickers requested, found and accepted per sector."""
     t = Tables(spark, root)
     universe = ou.load_universe(t.constituents)
-    bars = ob.latest_bars_by_key(t.bars.select("ticker", "date", "received_at")
+    bars = ob.latest_bars(t.bars.select("ticker", "date", "received_at")
                                  .join(universe.select("ticker"), "ticker", "left_semi"))
     return ou.ingest_summary(bars, universe, min_bars)
 
@@ -45,7 +45,7 @@ def ingest_summary(spark: SparkSession, root: str, min_bars: int = 252) -> DataF
 def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """All bars on the single latest date of the store."""
     bars = Tables(spark, root).bars.where(F.col("close").isNotNull() & ~F.isnan("close"))
-    snap = ob.latest_snapshot(ob.latest_bars_by_key(bars))
+    snap = ob.latest_snapshot(ob.latest_bars(bars))
     return snap.select(*ob.BAR_COLUMNS)
 
 
@@ -59,7 +59,7 @@ def sector_history(spark: SparkSession, root: str, sector: str = "Technology") -
               .agg(F.max_by("gics_sector", "row_no").alias("sector")))
     members = latest.where(F.col("sector") == sector).select("ticker")
     bars = t.bars.select("ticker", "date", "close", "volume", "received_at").join(members, "ticker", "left_semi")
-    return ob.latest_bars_by_key(bars).select("date", "ticker", "close", "volume").orderBy("date", "ticker")
+    return ob.latest_bars(bars).select("date", "ticker", "close", "volume").orderBy("date", "ticker")
 
 
 def read_bars_range(spark: SparkSession, root: str, start: str = "2020-01-01",
@@ -67,7 +67,7 @@ def read_bars_range(spark: SparkSession, root: str, start: str = "2020-01-01",
     """Latest version of each bar with ``start <= date < end``; the date
     bounds are pushed into the Parquet scan."""
     bars = ob.date_range(Tables(spark, root).bars, start, end)
-    return ob.latest_bars_by_key(bars).select(*ob.BAR_COLUMNS)
+    return ob.latest_bars(bars).select(*ob.BAR_COLUMNS)
 
 
 def validate_bars(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

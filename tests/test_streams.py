@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.lexicon import lexicon_scorer
 from tessera.functions.tickers import anonymize
-from tessera.operators.bars import latest_bars_by_key
+from tessera.operators.bars import latest_bars
 from tessera.operators.ledger import ledger_summary
 from tessera.operators.news import score_texts
 from tessera.sources.schemas import BARS, LEDGER, NEWS
@@ -53,7 +53,7 @@ def test_bar_stream_survives_restart(spark, small_root):
     ingest_bars(spark, feed, store, ckpt)
     ingest_bars(spark, feed, store, ckpt)
     got = read_bar_store(spark, store).select(*BARS.fieldNames())
-    expected = latest_bars_by_key(bars).select(*BARS.fieldNames()).collect()
+    expected = latest_bars(bars).select(*BARS.fieldNames()).collect()
     assert_same_rows(got, expected, keys=["ticker", "date"])
 
 
