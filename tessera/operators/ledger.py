@@ -7,9 +7,12 @@ exactly as stored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.columns import valid_price
+from tessera.operators.bars import latest_bars
+
 LEDGER_COLUMNS = ["decision_id", "batch_id", "account_id", "decided_at", "date", "ticker",
                   "signal", "probability", "sentiment", "qty", "limit_price", "veto_reason"]
 
@@ -70,3 +73,30 @@ def account_turnover(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
     return (per_day.join(bp, "account_id", "left")
             .select("account_id", "date", "buys", "shares", "notional", "buying_power",
                     share.alias("buying_power_used")))
+
+
+def decision_hit_rate(ledger: DataFrame, bars: DataFrame) -> DataFrame:
+    """Did the buys pay? Per calendar month of the decision date: ``buys``
+    (unique BUY decisions), ``scored`` (those whose bar has a next bar),
+    ``hits`` (next close above the decision bar's close), ``hit_rate`` and
+    ``mean_next_ret`` (mean next-bar close-to-close return per scored buy).
+
+    Bars are the latest version per (ticker, date) with a valid close. Buys
+    are first counted per (ticker, date) by a hash aggregation, so a heavily
+    traded ticker collapses map-side and the join with the bar returns meets
+    one row per key on each side.
+    """
+    buys = (unique_decisions(ledger.select("decision_id", "ticker", "date", "signal"))
+            .where(F.col("signal") == "BUY").groupBy("ticker", "date").agg(F.count("*").alias("n")))
+    clean = latest_bars(bars.select("ticker", "date", "close", "received_at")).where(valid_price("close"))
+    nxt = F.lead("close").over(Window.partitionBy("ticker").orderBy("date")) / F.col("close") - 1
+    rets = clean.select("ticker", "date", nxt.alias("next_ret"))
+    joined = buys.join(rets, ["ticker", "date"], "left")
+    scored = F.when(F.col("next_ret").isNotNull(), F.col("n")).otherwise(0)
+    out = (joined.groupBy(F.trunc("date", "month").alias("month"))
+           .agg(F.sum("n").alias("buys"), F.sum(scored).alias("scored"),
+                F.sum(F.when(F.col("next_ret") > 0, F.col("n")).otherwise(0)).alias("hits"),
+                F.sum(F.col("n") * F.col("next_ret")).alias("_ret_sum")))
+    return out.select("month", "buys", "scored", "hits",
+                      F.when(F.col("scored") > 0, F.col("hits") / F.col("scored")).alias("hit_rate"),
+                      F.when(F.col("scored") > 0, F.col("_ret_sum") / F.col("scored")).alias("mean_next_ret"))

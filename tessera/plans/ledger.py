@@ -45,6 +45,13 @@ def ledger_turnover(spark: SparkSession, root: str) -> DataFrame:
     return ol.account_turnover(t.ledger, t.accounts)
 
 
+def decision_hit_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Share of BUY decisions per month whose next bar closed higher, with
+    the mean next-bar return: whether the live signals pay."""
+    t = Tables(spark, root)
+    return ol.decision_hit_rate(t.ledger, t.bars)
+
+
 # Expected-result SQL (DuckDB dialect) used by the test-suite.
 
 UNIQUE_LEDGER_CTE = """
@@ -86,3 +93,17 @@ SELECT b.account_id, b.date, b.buys, b.shares, b.notional, a.buying_power,
   CASE WHEN a.buying_power <> 0 THEN b.notional / a.buying_power END AS buying_power_used
 FROM b LEFT JOIN accounts a USING (account_id)
 """
+
+DECISION_HIT_RATE_SQL = "WITH " + UNIQUE_LEDGER_CTE + """,
+latest AS (SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY ticker, date ORDER BY received_at DESC) AS rn FROM bars)
+  WHERE rn = 1),
+c AS (SELECT ticker, date, close FROM latest WHERE close IS NOT NULL AND NOT isnan(close) AND close > 0),
+r AS (SELECT ticker, date, lead(close) OVER (PARTITION BY ticker ORDER BY date) / close - 1 AS next_ret FROM c),
+b AS (SELECT u.date, r.next_ret FROM u LEFT JOIN r USING (ticker, date) WHERE u.signal = 'BUY')
+SELECT date_trunc('month', date)::DATE AS month, count(*) AS buys, count(next_ret) AS scored,
+  count(*) FILTER (WHERE next_ret > 0) AS hits,
+  CASE WHEN count(next_ret) > 0 THEN (count(*) FILTER (WHERE next_ret > 0)) / count(next_ret) END AS hit_rate,
+  avg(next_ret) AS mean_next_ret
+FROM b GROUP BY 1
+"""

@@ -91,3 +91,39 @@ def test_latest_positions_take_last_snapshot(spark):
                                      "as_of timestamp")
     got = sorted((r["account_id"], r["ticker"], r["qty"]) for r in latest_positions(df).collect())
     assert got == [(1, "AAA", 7.0), (2, "AAA", -3.0)]
+
+
+def test_decision_hit_rate_hand_built(spark):
+    from tessera.operators.ledger import decision_hit_rate
+    d = dt.date
+    at = dt.datetime(2024, 3, 1, 12)
+    ledger_schema = ("decision_id long, batch_id long, account_id long, decided_at timestamp, date date, "
+                     "ticker string, signal string, probability double, sentiment double, qty double, "
+                     "limit_price double, veto_reason string")
+
+    def row(i, ticker, day, signal):
+        return (i, 1, 7, at, day, ticker, signal, 0.9, None, 1.0, 10.0, None)
+
+    ledger = spark.createDataFrame([
+        row(1, "A", d(2024, 3, 1), "BUY"), row(1, "A", d(2024, 3, 1), "BUY"),  # a replayed row
+        row(2, "A", d(2024, 3, 4), "BUY"),   # next close lower
+        row(3, "A", d(2024, 3, 5), "BUY"),   # last bar: no next close
+        row(4, "B", d(2024, 3, 1), "buy"),   # not an exact BUY
+        row(5, "Z", d(2024, 4, 1), "BUY"),   # no bars at all
+        row(6, "A", d(2024, 3, 1), "HOLD"),
+    ], ledger_schema)
+    bars = spark.createDataFrame([
+        ("A", d(2024, 3, 1), 10.0, dt.datetime(2024, 3, 1, 22)),
+        ("A", d(2024, 3, 4), 12.0, dt.datetime(2024, 3, 4, 22)),
+        ("A", d(2024, 3, 4), 11.0, dt.datetime(2024, 3, 5, 9)),   # restated later: 11 counts
+        ("A", d(2024, 3, 5), 10.5, dt.datetime(2024, 3, 5, 22)),
+        ("B", d(2024, 3, 1), 5.0, dt.datetime(2024, 3, 1, 22)),
+    ], "ticker string, date date, close double, received_at timestamp")
+    got = {r["month"]: r.asDict() for r in decision_hit_rate(ledger, bars).collect()}
+    march = got[d(2024, 3, 1)]
+    assert (march["buys"], march["scored"], march["hits"]) == (3, 2, 1)
+    assert march["hit_rate"] == 0.5
+    assert abs(march["mean_next_ret"] - ((11 / 10 - 1) + (10.5 / 11 - 1)) / 2) < 1e-12
+    april = got[d(2024, 4, 1)]
+    assert (april["buys"], april["scored"], april["hits"]) == (1, 0, 0)
+    assert april["hit_rate"] is None and april["mean_next_ret"] is None

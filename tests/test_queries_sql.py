@@ -52,6 +52,7 @@ CASES = [
     (trials.benchmark_relative, trials.BENCHMARK_RELATIVE_SQL, ["sector"]),
     (trials.yearly_returns, trials.YEARLY_RETURNS_SQL, ["sector", "year"]),
     (trials.drawdown_episodes, trials.DRAWDOWN_EPISODES_SQL, ["sector", "trial_id", "episode"]),
+    (ledger.decision_hit_rate, ledger.DECISION_HIT_RATE_SQL, ["month"]),
     (universe.stale_bars, universe.STALE_BARS_SQL, ["ticker"]),
     (news.sentiment_information_coefficient, news.SENTIMENT_INFORMATION_COEFFICIENT_SQL, ["sector", "month"]),
 ]
