@@ -115,7 +115,9 @@ def test_shuffle_moves_columns_together_within_sector(spark):
 
 def test_bootstrap_is_seeded_and_zero_without_model(spark):
     df = _planted(spark, 600)
-    bench = df.select("sector", "date", F.col("next_ret").alias("benchmark")).dropDuplicates(["sector", "date"])
+    # One fixed benchmark value per (sector, date): the lowest ticker's return,
+    # so both runs see the same input rows.
+    bench = df.groupBy("sector", "date").agg(F.min_by("next_ret", "ticker").alias("benchmark"))
     model = om.train_model(df, ["signal", "noise"], "target_label", 2, 0.3, 5)
     a = sorted(om.bootstrap_sharpe(df, bench, model, ["signal", "noise"], seed=9).collect())
     b = sorted(om.bootstrap_sharpe(df, bench, model, ["signal", "noise"], seed=9).collect())
