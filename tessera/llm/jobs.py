@@ -7,7 +7,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, mixing
+from tessera.llm import bpe, mixing, topk, warc
+from tessera.session import run_path
 
 
 def _read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -29,3 +30,25 @@ def encoded_documents(spark: SparkSession, root: str, tokenizer: str | None = No
     return bpe.decode(ids, spec).select(
         "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def archived_pages(spark: SparkSession, root: str, captured: str = "1970-01-01T00:00:00Z") -> DataFrame:
+    """Writes all pages as web archives, repeated pages as revisits of the one
+    with the smallest id, and lists what the archives hold when read back.
+    ``captured`` dates the records, as pages carry no fetch time."""
+    pages = _read(spark, root, "pages").select(
+        F.col("page_id").alias("id"), F.col("url").alias("uri"), F.col("html").alias("payload"), F.lit(captured).alias("date"))
+    path = run_path(spark, "archives")
+    warc.write_archives(warc.mark_revisits(pages), path)
+    records = warc.read_archives(spark, path, payloads=False).filter("kind = 'record'")
+    number = lambda c: F.regexp_extract(c, r"^<urn:record:(-?\d+)>$", 1).try_cast("long")
+    return records.select(number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                          number("refers_to").alias("refers_to"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 10 vectors with the highest inner product for every hundredth vector."""
+    path = run_path(spark, "vectors")
+    topk.whole_vectors(_read(spark, root, "embeddings")).write.parquet(path)
+    vectors = spark.read.parquet(path)
+    return topk.top_k(vectors, vectors.filter("vec_id % 100 = 0"))
