@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, mixing, topk, warc
+from tessera.llm import bpe, mixing, quality, surrogates, topk, warc
 from tessera.session import run_path
 
 
@@ -52,3 +52,19 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     topk.whole_vectors(_read(spark, root, "embeddings")).write.parquet(path)
     vectors = spark.read.parquet(path)
     return topk.top_k(vectors, vectors.filter("vec_id % 100 = 0"))
+
+
+def scored_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document, from a classifier fitted on the labelled
+    documents outside the held-out fifth, so that the held-out rows measure it."""
+    documents = _read(spark, root, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    model = quality.fit_quality(documents, _read(spark, root, "labels").filter(~held_out))
+    scored = quality.score_quality(documents, model).drop("text")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def pseudonymous_documents(spark: SparkSession, root: str, key: str = "documents") -> DataFrame:
+    """Every document with its personal data replaced by surrogates under
+    ``key``, and how many entities were replaced."""
+    return surrogates.replace_entities(spark, _read(spark, root, "documents").select("doc_id", "text"), key, count_col="n_replaced")
