@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tessera.session import run_path
+
 #: Payloads below so many bytes are stored again rather than referred to.
 LEAST_REVISIT_BYTES = 100
 #: Records per archive file, so that a reading task can hold one file.
@@ -36,11 +38,15 @@ def mark_revisits(records: DataFrame) -> DataFrame:
     Of rows with equal payloads of at least ``LEAST_REVISIT_BYTES`` bytes the
     one with the smallest id is the response and the others revisit it. A null
     payload counts as empty; rows that share the smallest id are all responses.
-    Only ids and digests of repeated payloads are gathered, one row for each."""
+    Only ids and digests of repeated payloads are gathered, one row for each;
+    they are written first, so that the join moves no payloads where they are few."""
     payload = F.coalesce("payload", F.lit(""))
     marked = records.withColumn("payload", payload).withColumn("digest", F.sha2("payload", 256))
     firsts = (marked.filter(F.octet_length("payload") >= LEAST_REVISIT_BYTES).groupBy(F.col("digest").alias("_digest"))
               .agg(F.min("id").alias("_first"), F.count(F.lit(1)).alias("_rows")).filter("_rows > 1").drop("_rows"))
+    path = run_path(records.sparkSession, "repeated")
+    firsts.write.parquet(path)
+    firsts = records.sparkSession.read.parquet(path)
     joined = marked.join(firsts, F.col("digest") == F.col("_digest"), "left")
     again = F.col("_first").isNotNull() & ~F.col("id").eqNullSafe(F.col("_first"))
     return (joined.withColumn("record_type", F.when(again, "revisit").otherwise("response"))
