@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, mixing, quality, surrogates, topk, warc
+from tessera.llm import bpe, mixing, quality, similar_sets, surrogates, topk, warc
 from tessera.session import run_path
 
 
@@ -68,3 +68,9 @@ def pseudonymous_documents(spark: SparkSession, root: str, key: str = "documents
     """Every document with its personal data replaced by surrogates under
     ``key``, and how many entities were replaced."""
     return surrogates.replace_entities(spark, _read(spark, root, "documents").select("doc_id", "text"), key, count_col="n_replaced")
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The class of near duplicates of every document: texts linked by sharing
+    75% of their five-word shingles, named by the smallest doc_id."""
+    return similar_sets.near_duplicates(spark, _read(spark, root, "documents"))
