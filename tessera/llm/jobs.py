@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, mixing, quality, similar_sets, surrogates, topk, warc
+from tessera.llm import bpe, mixing, order_minhash, quality, repeated_passages, similar_sets, surrogates, topk, warc
 from tessera.session import run_path
 
 
@@ -74,3 +74,27 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """The class of near duplicates of every document: texts linked by sharing
     75% of their five-word shingles, named by the smallest doc_id."""
     return similar_sets.near_duplicates(spark, _read(spark, root, "documents"))
+
+
+def fingerprinted_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy whose last quarter
+    comes from the next document, and how alike the fingerprints are: a check
+    that likeness follows edits."""
+    texts = _read(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    own = order_minhash.with_fingerprint(texts, F.col("text"), "print")
+    rows = order_minhash.with_next(spark, own, "doc_id", ["text", "print"]).withColumn("n_chars", F.length("text").cast("long"))
+    replaced = F.floor(F.col("n_chars") / 4).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), (F.col("n_chars") - replaced).cast("int")), F.substring("next_text", F.lit(1), replaced))
+    rows = order_minhash.with_fingerprint(rows.withColumn("edited", edited), F.col("edited"), "edited_print")
+    return rows.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+                       order_minhash.written(F.col("print")).alias("fingerprint"),
+                       order_minhash.written(F.col("edited_print")).alias("edited_fingerprint"),
+                       order_minhash.likeness(F.col("print"), F.col("edited_print")).alias("near_edited"),
+                       order_minhash.likeness(F.col("print"), F.col("next_print")).alias("near_next"))
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the 400-byte strings that occur
+    more than once, as counts and a digest."""
+    left = repeated_passages.without_repeated(spark, _read(spark, root, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
