@@ -42,14 +42,16 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for written intermediate tables and checkpoints.
 
     Uses the session's checkpoint folder (``spark.checkpoint.dir`` or one set
-    on the context). Only when none is configured (a local run or a test)
-    does it create a fresh scratch folder and register it.
+    on the context). Without one, a local run gets a fresh scratch folder; on a
+    cluster, whose executors could not see it, that is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if not current:
         current = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
         if not current:
+            if not sc.master.startswith("local"):
+                raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
             current = tempfile.mkdtemp(prefix="tessera-")
         sc.setCheckpointDir(current)
     return current.rstrip("/")
