@@ -1,7 +1,7 @@
 """Near-duplicate documents by an exact Jaccard join of their word shingles.
 
 The join skips work by relations between sets. Equal sets are joined as one. Sets
-that look alike are compared with one leader first; a set that links to its
+that look alike are compared with a few leaders first; a set that links to a
 leader shares the leader's answer, so pairs inside a class are never compared.
 An index then finds every link between classes: each set lists its rarest
 shingles with their positions, a shingle's list is cut into blocks of equal set
@@ -28,6 +28,8 @@ PERCENT = 75
 COUNTERS = 1 << 20
 #: Combined minima that propose a leader, and the minima in each.
 LEADER_KEYS, MINIMA = 6, 3
+#: Members of a group that a set asks after its leader's no.
+HEADS = 8
 #: Sets per part of the index, and candidate pairs held at once.
 SETS_PER_PART, PAIRS_AT_ONCE = 8_000, 2_000_000
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -203,6 +205,10 @@ def index_pairs(sets: DataFrame, parts: int) -> DataFrame:
     return packed.groupBy("part").applyInArrow(search, "a long, b long").distinct()
 
 
+def _groups(spark: SparkSession, links: DataFrame) -> DataFrame:
+    return components(spark, links).toDF("set_key", "group")
+
+
 def near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``documents`` (doc_id,
     text): the smallest doc_id that links lead to, its own included. Texts that
@@ -214,12 +220,26 @@ def near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
     sets = _written(spark, sets, "holders")
     held = rows.join(sets, (rows.set_key == sets.set_key) & (rows.doc_id == sets.holder), "left_semi")
 
+    # A leader is the set that shares the most keys with the most others: edited copies
+    # resemble their original more than one another, so one near it links to most.
     keys = held.select("set_key", F.explode("alike").alias("alike"))
-    leaders = keys.groupBy("alike").agg(F.min("set_key").alias("leader"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    asked = (keys.join(leaders, "alike").filter("leader != set_key").groupBy("set_key", "leader").count()
-             .groupBy("set_key").agg(F.max_by("leader", F.struct("count", "leader")).alias("a")))
-    led = _written(spark, verified(spark, documents, sets, asked.select("a", F.col("set_key").alias("b"))), "led")
-    groups = components(spark, led).select(F.col("id").alias("set_key"), F.col("component").alias("group"))
+    crowds = keys.groupBy("alike").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    met = keys.join(crowds, "alike").groupBy("set_key").agg(F.sum("n").alias("n"), F.collect_list("alike").alias("alike"))
+    met = _written(spark, met.select("set_key", "n", F.explode("alike").alias("alike")), "met")
+    leaders = met.groupBy("alike").agg(F.max_by("set_key", F.struct("n", "set_key")).alias("leader"))
+    asked = met.join(leaders, "alike").filter("leader != set_key").select(F.col("leader").alias("a"), F.col("set_key").alias("b")).distinct()
+    led = _written(spark, verified(spark, documents, sets, asked), "led")
+    # Two edited copies can be further apart than either is from their original, so a
+    # set left out asks more members of the foremost group that it meets: the most
+    # central of each of HEADS parts.
+    placed = met.join(_groups(spark, led), "set_key", "left").withColumn("group", F.coalesce("group", "set_key"))
+    placed = _written(spark, placed, "placed")
+    heads = placed.groupBy(F.col("group").alias("first"), F.pmod("set_key", F.lit(HEADS))).agg(F.max_by("set_key", F.struct("n", "set_key")).alias("a"))
+    tops = placed.groupBy("group").agg(F.max("n").alias("top"))
+    foremost = placed.join(tops, "group").groupBy("alike").agg(F.max_by("group", F.struct("top", "group")).alias("first"))
+    again = placed.join(foremost, "alike").filter("first != group").select("first", F.col("set_key").alias("b")).distinct().join(heads, "first").select("a", "b")
+    led = led.unionByName(_written(spark, verified(spark, documents, sets, again.join(asked, ["a", "b"], "left_anti")), "led_again"))
+    groups = _groups(spark, led)
 
     grouped = held.select("set_key", "size", "rare").join(groups, "set_key", "left").withColumn("group", F.coalesce("group", "set_key"))
     pairs = _written(spark, index_pairs(grouped, max(1, math.ceil(sets.count() / SETS_PER_PART))), "pairs")
