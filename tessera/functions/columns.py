@@ -48,6 +48,12 @@ def sigmoid(margin) -> Column:
     return 1.0 / (1.0 + F.exp(-col(margin)))
 
 
+def strip(c) -> Column:
+    """Text without white space of any kind (tabs, line ends, no-break and
+    other Unicode spaces) at its ends."""
+    return F.regexp_replace(col(c), r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z", "")
+
+
 def utc_date(ts) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(col(ts)) / 86_400_000_000).cast("int"))

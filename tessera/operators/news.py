@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import utc_date, utc_month
+from tessera.functions.columns import strip, utc_date, utc_month
 from tessera.functions.sentiment import reply_score, scoring_prompt, scoring_request
 from tessera.functions.tickers import anonymize
 
@@ -29,7 +29,7 @@ def unique_stories(news: DataFrame) -> DataFrame:
 
 def usable_headlines(stories: DataFrame) -> DataFrame:
     """Stories with a headline that is not null and not blank after trimming."""
-    return stories.where(F.col("headline").isNotNull() & (F.trim("headline") != ""))
+    return stories.where(F.col("headline").isNotNull() & (strip("headline") != ""))
 
 
 def anonymize_headlines(news: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def sentiment_requests(news: DataFrame, model: str, system_prompt: str) -> DataF
     """One scoring request per distinct anonymised, trimmed text, so each text
     is sent once however many stories share it; ``headlines`` counts them."""
     texts = (anonymize_headlines(news)
-             .select("headline_id", F.trim("anonymized").alias("text"))
+             .select("headline_id", strip("anonymized").alias("text"))
              .where(F.col("text").isNotNull() & (F.col("text") != "")))
     return (texts.groupBy("text").agg(F.count("*").alias("headlines"))
             .withColumn("prompt", scoring_prompt("text", system_prompt))
@@ -111,7 +111,7 @@ def attach_news(bars_dedup: DataFrame, news: DataFrame) -> DataFrame:
 
 def normalized_text(c="headline"):
     """Trimmed, lower-cased headline; null when blank."""
-    t = F.lower(F.trim(F.col(c)))
+    t = F.lower(strip(c))
     return F.when(t != "", t)
 
 
@@ -139,28 +139,35 @@ def approx_news_distinct(news: DataFrame, rsd: float = 0.01) -> DataFrame:
                  F.approx_count_distinct(normalized_text(), rsd).alias("texts")))
 
 
-def score_texts(requests: DataFrame, scorer, batch_rows: int = 512) -> DataFrame:
+def score_texts(requests: DataFrame, scorer, batch_rows: int = 512, in_flight: int = 20) -> DataFrame:
     """Score each distinct text with a caller-supplied batch scorer.
 
     ``scorer`` maps a pandas Series of texts to a Series of floats (an HTTP
     client to a scoring service, a local model, or the offline lexicon). It
-    runs inside ``mapInPandas`` on Arrow batches of at most ``batch_rows``
-    texts, which also bounds the requests in flight per task. A failing batch
-    or a non-numeric score is neutral: 0.0.
+    runs inside ``mapInPandas`` on at most ``batch_rows`` texts a call, with up
+    to ``in_flight`` calls at once per task, so it has to be thread-safe. A call
+    that fails is repeated on each half of its texts: only the text at fault,
+    or one with a non-numeric score, is neutral (0.0).
     """
-    import numpy as np
+    from concurrent.futures import ThreadPoolExecutor
+
     import pandas as pd
 
+    def scored(texts):
+        try:
+            return pd.to_numeric(pd.Series(scorer(texts), index=texts.index), errors="coerce").fillna(0.0).astype("float64")
+        except Exception:
+            if len(texts) == 1:
+                return pd.Series(0.0, index=texts.index)
+            half = len(texts) // 2
+            return pd.concat([scored(texts.iloc[:half]), scored(texts.iloc[half:])])
+
     def run(batches):
-        for pdf in batches:
-            for start in range(0, len(pdf), batch_rows):
-                part = pdf.iloc[start:start + batch_rows]
-                try:
-                    scores = pd.to_numeric(pd.Series(scorer(part["text"]), index=part.index), errors="coerce")
-                except Exception:
-                    scores = pd.Series(np.nan, index=part.index)
-                yield pd.DataFrame({"text": part["text"],
-                                    "score": scores.fillna(0.0).astype("float64")})
+        with ThreadPoolExecutor(in_flight) as pool:
+            for pdf in batches:
+                parts = [pdf["text"].iloc[i:i + batch_rows] for i in range(0, len(pdf), batch_rows)]
+                for texts, scores in zip(parts, pool.map(scored, parts)):
+                    yield pd.DataFrame({"text": texts, "score": scores})
 
     return requests.select("text").mapInPandas(run, "text string, score double")
 
@@ -169,7 +176,7 @@ def score_headlines(news: DataFrame, scorer) -> DataFrame:
     """A score per usable story: anonymise, trim, score each distinct text
     once, and join the score back to every story with that text."""
     stories = (usable_headlines(unique_stories(news))
-               .select("headline_id", "ticker", "date", F.trim(anonymize("headline", "ticker")).alias("text"))
+               .select("headline_id", "ticker", "date", strip(anonymize("headline", "ticker")).alias("text"))
                .where(F.col("text") != ""))
     distinct = stories.select("text").distinct()
     scored = score_texts(distinct, scorer)

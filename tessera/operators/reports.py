@@ -115,10 +115,13 @@ def rolling_performance(series: DataFrame, n: int = 63, periods: int = 252) -> D
 
 def benchmark_relative(series: DataFrame, periods: int = 252) -> DataFrame:
     """Alpha, beta, Pearson correlation and information ratio of ``champion``
-    against ``benchmark`` per sector, over dates where both exist."""
-    pairs = series.where(F.col("champion").isNotNull() & F.col("benchmark").isNotNull())
+    against ``benchmark`` per sector, over the ``n`` dates where both exist; a
+    sector without such a date keeps its row, with nulls."""
+    both = F.col("champion").isNotNull() & F.col("benchmark").isNotNull()
+    pairs = series.select("sector", F.when(both, F.col("champion")).alias("champion"),
+                          F.when(both, F.col("benchmark")).alias("benchmark"))
     stats = (pairs.groupBy("sector")
-             .agg(F.count("*").alias("n"), F.avg("champion").alias("_mc"), F.avg("benchmark").alias("_mb"),
+             .agg(F.count("champion").alias("n"), F.avg("champion").alias("_mc"), F.avg("benchmark").alias("_mb"),
                   F.covar_samp("champion", "benchmark").alias("_cov"),
                   F.var_samp("benchmark").alias("_vb"), F.stddev_samp("champion").alias("_sc"),
                   F.stddev_samp("benchmark").alias("_sb"),

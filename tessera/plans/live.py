@@ -13,7 +13,7 @@ from tessera.operators.orders import latest_positions
 from tessera.session import run_path
 from tessera.settings import DEFAULT, Settings
 from tessera.sources import registry as reg
-from tessera.sources.ledger import append_ledger, commits_path, committed_batches, read_ledger, record_commit
+from tessera.sources.ledger import append_ledger, commits_path, is_committed, read_ledger, record_commit
 from tessera.sources.tables import Tables
 
 
@@ -44,7 +44,7 @@ def record_cycle(spark: SparkSession, decisions: DataFrame, ledger_path: str, ba
     rows. A cycle that failed between its append and its commit is appended
     again with the same decision ids, which ledger readers count once."""
     commits = commits_path(ledger_path)
-    if batch_id not in committed_batches(spark, commits):
+    if not is_committed(spark, commits, batch_id):
         append_ledger(to_ledger(decisions, batch_id), ledger_path)
         record_commit(spark, commits, batch_id)
     return read_ledger(spark, ledger_path).where(F.col("batch_id") == batch_id)
@@ -60,21 +60,24 @@ def classify_decisions(spark: SparkSession, root: str, settings: Settings = DEFA
 
 
 def live_decision_cycle(spark: SparkSession, root: str, registry: str | None = None,
-                        ledger_path: str | None = None, batch_id: int = 1,
+                        ledger_path: str | None = None, batch_id: int | None = None,
                         settings: Settings = DEFAULT) -> DataFrame:
     """Score the latest snapshot with each sector's champion, size and net
     orders against accounts and holdings, and append every decision to the
-    ledger. Without a registry, one is built from the feature table: each
+    ledger. The batch is the snapshot's date unless given, as a number like
+    20240131: every day is recorded, and a day's rerun adds nothing. Without a registry, one is built from the feature table: each
     sector's model is fitted and registered as a candidate, and a sector
     with no champion is scored by its candidate."""
     from tessera.plans.models import feature_table, train_candidates
     t = Tables(spark, root)
-    feats = feature_table(spark, root, None, settings)
+    feats = feature_table(spark, root, settings=settings)
     if registry is None:
         registry = run_path(spark, "registry")
         train_candidates(spark, feats, registry, settings)
     models = reg.load_models(spark, registry, reg.CANDIDATE)
     models.update(reg.load_models(spark, registry, reg.CHAMPION))
+    if batch_id is None:
+        batch_id = int(feats.agg(F.coalesce(F.date_format(F.max("date"), "yyyyMMdd"), F.lit("0"))).first()[0])
     snap = model_snapshot(feats, models)
     decisions = decide(snap, t.accounts, latest_positions(t.positions), settings.confidence_threshold,
                        settings.atr_stop_multiplier, settings.max_risk_per_trade)

@@ -78,27 +78,39 @@ def sector_splits(features: DataFrame, settings: Settings = DEFAULT) -> DataFram
     dates = features.select("sector", "date")
     groups = va.time_groups(dates, settings.n_groups)
     label_end = features.groupBy("sector", "date").agg(F.max("label_end_date").alias("label_end_date"))
-    return va.cpcv_splits(groups, settings.n_groups, settings.test_groups, settings.purge_days,
-                          settings.embargo_days, label_end=label_end)
+    return va.cpcv_splits(groups, settings.n_groups, settings.test_groups,
+                          settings.tournament_purge_days, settings.embargo_days, label_end=label_end)
 
 
-def fold_returns(features: DataFrame, splits: DataFrame, paths: DataFrame, sector: str, split_id: int,
-                 trial_id: int, depth: int, rate: float, rounds: int, label: str, threshold: float,
-                 out: str) -> None:
+def sector_rows(features: DataFrame, splits: DataFrame, rows_per_task: int = 100_000) -> dict[str, DataFrame]:
+    """Each sector's complete feature rows with ``roles``, a map from split to
+    (role, block) of the row's date, kept in memory or on disk: a sector's many
+    fits read these rows instead of the feature table. A fit runs a chain of
+    short jobs, so small sectors get few partitions."""
+    roles = splits.groupBy("sector", "date").agg(F.map_from_entries(F.collect_list(
+        F.struct("split_id", F.struct("role", "group_id")))).alias("roles"))
+    rows = materialize(om.complete_rows(features, FEATURE_COLUMNS).join(roles, ["sector", "date"]), "fold-rows")
+    return {r["sector"]: rows.where(F.col("sector") == r["sector"]).repartition(r["count"] // rows_per_task + 1).persist()
+            for r in rows.groupBy("sector").count().collect()}
+
+
+def in_split(rows: DataFrame, split_id: int, role: str) -> DataFrame:
+    """The rows with a role in a split, with their block as ``group_id``."""
+    at = F.try_element_at("roles", F.lit(split_id))
+    return rows.where(at["role"] == role).withColumn("group_id", at["group_id"]).drop("roles")
+
+
+def fold_returns(rows: DataFrame, paths: dict[int, int], split_id: int, trial_id: int, depth: int, rate: float,
+                 rounds: int, label: str, threshold: float, out: str) -> None:
     """Fit one trial on one split's training rows, score its test rows and
     write their signal returns (signal x next-bar return) to the fold's own
     folder ``out``; concurrent folds never share an output path."""
-    rows = features.where(F.col("sector") == sector)
-    s = splits.where((F.col("sector") == sector) & (F.col("split_id") == split_id))
-    train = rows.join(s.where(F.col("role") == "train").select("date"), "date", "left_semi")
-    test = rows.join(s.where(F.col("role") == "test").select("date", "group_id"), "date")
-    model = om.train_model(train, FEATURE_COLUMNS, label, depth, rate, rounds)
-    scored = om.score(test, model, FEATURE_COLUMNS)
+    model = om.train_model(in_split(rows, split_id, "train"), FEATURE_COLUMNS, label, depth, rate, rounds)
+    scored = om.score(in_split(rows, split_id, "test"), model, FEATURE_COLUMNS)
     ret = F.when(F.col("probability") > threshold, F.coalesce("next_ret", F.lit(0.0))).otherwise(F.lit(0.0))
-    p = paths.where(F.col("sector") == sector).select("split_id", "group_id", "path_id")
-    (scored.withColumn("split_id", F.lit(split_id)).join(p, ["split_id", "group_id"])
-     .select("sector", F.lit(trial_id).alias("trial_id"), F.col("split_id").cast("int"),
-             F.col("path_id").cast("int"), "ticker", "date", ret.alias("ret"))
+    path = F.create_map(*[F.lit(x) for pair in paths.items() for x in pair])[F.col("group_id")]
+    (scored.select("sector", F.lit(trial_id).alias("trial_id"), F.lit(split_id).alias("split_id"),
+                   path.alias("path_id"), "ticker", "date", ret.alias("ret"))
      .write.mode("overwrite").parquet(out))
 
 
@@ -145,16 +157,19 @@ def run_tournament(spark: SparkSession, features: DataFrame, registry: str, tria
                                          "features array<string>, version long, model_path string")
     features = features.where(F.col("sector").isin(sectors))
     splits = materialize(sector_splits(features, settings), "splits")
-    paths = va.oos_paths(features.select("sector"), settings.n_groups, settings.test_groups)
-    n_splits = len(va.block_pairs(settings.n_groups, settings.test_groups))
+    held = sector_rows(features, splits)
+    paths = [va.path_numbers(k, settings.n_groups, settings.test_groups)
+             for k in range(len(va.block_pairs(settings.n_groups, settings.test_groups)))]
     folds = run_path(spark, "folds")
     tasks = []
     for i, (sector, split_id, trial_id) in enumerate(
-            (s, k, t) for s in sectors for k in range(n_splits) for t in range(len(GRID))):
+            (s, k, t) for s in held for k in range(len(paths)) for t in range(len(GRID))):
         depth, rate = GRID[trial_id]
         tasks.append(lambda s=sector, k=split_id, t=trial_id, d=depth, r=rate, i=i: fold_returns(
-            features, splits, paths, s, k, t, d, r, settings.fold_rounds, label, thr, f"{folds}/fold={i}"))
+            held[s], paths[k], k, t, d, r, settings.fold_rounds, label, thr, f"{folds}/fold={i}"))
     _run(tasks, parallelism)
+    for rows in held.values():
+        rows.unpersist()
     write_by_sector(spark.read.parquet(folds).drop("fold"), trials_out)
     trials = spark.read.parquet(trials_out)
     best = {r["sector"]: r for r in otr.best_trial(otr.daily_trial_returns(trials)).collect()}
@@ -303,6 +318,8 @@ def score_features(spark: SparkSession, root: str, settings: Settings = DEFAULT)
     registry = run_path(spark, "registry")
     train_candidates(spark, feats, registry, settings)
     models = reg.load_models(spark, registry, reg.CANDIDATE)
+    if not models:
+        return spark.createDataFrame([], "ticker string, sector string, date date, probability double")
     parts = [om.score(feats.where(F.col("sector") == s), m, f).select("ticker", "sector", "date", "probability")
              for s, (m, f) in sorted(models.items())]
     out = parts[0]
@@ -317,21 +334,20 @@ def error_rate(spark: SparkSession, root: str, settings: Settings = DEFAULT) ->
     label = label_column(settings)
     sectors = _sectors(feats, label, settings.min_sector_rows)
     feats = feats.where(F.col("sector").isin(sectors))
-    splits = materialize(sector_splits(feats, settings), "splits")
+    held = sector_rows(feats, materialize(sector_splits(feats, settings), "splits"))
     depth, rate = GRID[3]
 
     def one(sector, split_id):
-        rows = feats.where(F.col("sector") == sector)
-        sp = splits.where((F.col("sector") == sector) & (F.col("split_id") == split_id))
-        train = rows.join(sp.where(F.col("role") == "train").select("date"), "date", "left_semi")
-        test = rows.join(sp.where(F.col("role") == "test").select("date"), "date", "left_semi")
+        train = in_split(held[sector], split_id, "train")
         model = om.train_model(train, FEATURE_COLUMNS, label, depth, rate, settings.fold_rounds)
-        r = om.error_rate(om.score(test, model, FEATURE_COLUMNS), ["sector"], label,
+        r = om.error_rate(om.score(in_split(held[sector], split_id, "test"), model, FEATURE_COLUMNS), ["sector"], label,
                           settings.confidence_threshold).first()
         return (sector, split_id, int(r["rows"]) if r else 0, float(r["error_rate"]) if r else None)
 
     n = len(va.block_pairs(settings.n_groups, settings.test_groups))
-    out = _run([lambda s=s, k=k: one(s, k) for s in sectors for k in range(n)], 8)
+    out = _run([lambda s=s, k=k: one(s, k) for s in held for k in range(n)], 8)
+    for rows in held.values():
+        rows.unpersist()
     return spark.createDataFrame(out, "sector string, split_id int, rows long, error_rate double")
 
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.columns import valid_number, valid_price
 from tessera.operators import features as ft
 from tessera.operators.backtest import sharpe, up_day_signal, with_stop_loss_returns
-from tessera.operators.bars import clean_bars
+from tessera.operators.bars import latest_bars
 from tessera.operators.universe import attach_sector, load_universe
 from tessera.sources.tables import Tables
 
@@ -23,7 +24,8 @@ def sector_stop_sharpe(spark: SparkSession, root: str, mult: float = 2.0, risk:
     population Sharpe ratio of the returns.
     """
     t = Tables(spark, root)
-    bars = attach_sector(clean_bars(t.bars), load_universe(t.constituents))
+    usable = valid_number("high") & valid_number("low") & valid_price("close")
+    bars = attach_sector(latest_bars(t.bars).where(usable), load_universe(t.constituents))
     df = ft.with_atr(ft.with_bar_number(bars)).withColumn("signal", up_day_signal())
     df = with_stop_loss_returns(df, mult, risk).where(F.col("bar_no") >= warmup)
     return (df.groupBy("sector")
@@ -37,8 +39,6 @@ def sector_stop_sharpe(spark: SparkSession, root: str, mult: float = 2.0, risk:
 
 def approx_return_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate 1/5/50/95/99% one-bar return quantiles per sector."""
-    from tessera.functions.columns import valid_price
-    from tessera.operators.bars import latest_bars
     from tessera.operators.reports import approx_return_quantiles as quantiles
     t = Tables(spark, root)
     bars = t.bars.select("ticker", "date", "close", "received_at")

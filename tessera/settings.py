@@ -34,6 +34,8 @@ class Settings:
     n_groups: int = 6
     test_groups: int = 2
     purge_days: int = 2
+    # The tournament's labels look up to ``barrier_horizon`` bars ahead.
+    tournament_purge_days: int = 30
     embargo_days: int = 5
     holdout_fraction: float = 0.8
     # Boosting rounds per cross-validation fold, for the feature-selection fit

@@ -11,12 +11,12 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.sources.schemas import REGISTRY
+from tessera.sources.tables import read_if_written
 
 CANDIDATE = "candidate"
 CHAMPION = "champion"
@@ -28,10 +28,8 @@ def _versions_path(registry: str) -> str:
 
 def read_registry(spark: SparkSession, registry: str) -> DataFrame:
     """All registry rows; an empty typed table when nothing is registered."""
-    try:
-        return spark.read.schema(REGISTRY).parquet(_versions_path(registry))
-    except AnalysisException:
-        return spark.createDataFrame([], REGISTRY)
+    found = read_if_written(spark, _versions_path(registry), REGISTRY)
+    return spark.createDataFrame([], REGISTRY) if found is None else found
 
 
 def _safe(sector: str) -> str:

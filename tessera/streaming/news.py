@@ -3,40 +3,38 @@ sentiment per ticker."""
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tessera.functions.columns import utc_date
+from tessera.functions.columns import strip, utc_date
 from tessera.functions.lexicon import lexicon_scorer
 from tessera.functions.tickers import anonymize
 from tessera.operators.news import score_texts
 from tessera.sources.schemas import NEWS
 from tessera.sources.store import write_table
+from tessera.sources.tables import read_if_written
 from tessera.streaming.common import file_stream, run_to_completion
 
+#: Tasks that share the stories of one publication date.
+DATE_TASKS = 4
 TOTALS_SCHEMA = "ticker string, date date, stories long, score_sum double, last_batch long, month date"
 
 
 def start_news_landing(spark: SparkSession, source: str, out: str, checkpoint: str, glob: str | None = None,
-                       max_files_per_trigger: int | None = None, dedup_delay: str = "7 days") -> StreamingQuery:
+                       max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Land each story once, partitioned by its UTC publication date.
 
-    The feed arrives in ``received_at`` order and a repeated story is an
-    exact copy, so copies arrive close together in event time:
-    ``dropDuplicatesWithinWatermark`` on ``headline_id`` with a watermark on
-    ``received_at`` removes them with bounded state. Syndicated copies have
-    new ids and stay. The Parquet file sink commits each batch exactly once
+    A story counts however late it arrives, so the ids seen are kept without an
+    age limit: state grows by one id a story, which the RocksDB state store
+    holds on disk. Syndicated copies have new ids and stay. The Parquet file sink commits each batch exactly once
     through its metadata log, so a restart writes no duplicate.
     """
     stream = file_stream(spark, source, NEWS, glob, max_files_per_trigger)
-    unique = (stream.withWatermark("received_at", dedup_delay)
-              .dropDuplicatesWithinWatermark(["headline_id"])
-              .withColumn("date", utc_date("published_at")))
-    # Gather each publication date into one task so a micro-batch adds one
-    # file per date folder, not one per shuffle partition.
-    unique = unique.repartition("date")
+    unique = stream.dropDuplicates(["headline_id"]).withColumn("date", utc_date("published_at"))
+    # Gather a publication date into a few tasks: a micro-batch then adds few
+    # files per date folder, and no task holds the whole of a busy day.
+    unique = unique.repartition("date", F.pmod("headline_id", F.lit(DATE_TASKS)))
     return (unique.writeStream.format("parquet").partitionBy("date").option("path", out)
             .option("checkpointLocation", checkpoint).outputMode("append").trigger(availableNow=True).start())
 
@@ -48,13 +46,10 @@ def land_news(spark: SparkSession, source: str, out: str, checkpoint: str, glob:
 
 
 def start_news_sentiment(spark: SparkSession, source: str, out: str, checkpoint: str, scorer=lexicon_scorer,
-                         glob: str | None = None, max_files_per_trigger: int | None = None,
-                         lateness: str = "10 days") -> StreamingQuery:
+                         glob: str | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running daily sentiment per ticker from arriving headlines.
 
-    Stories are deduplicated by id within the watermark on publication time
-    (``lateness`` bounds how late a story may be and still count); each new
-    story is anonymised, trimmed and scored by ``scorer`` inside the
+    Stories are deduplicated by id, however late they arrive; each new story is anonymised, trimmed and scored by ``scorer`` inside the
     micro-batch, and its (ticker, UTC date) count and score sum are added to
     the totals table at ``out``.
 
@@ -66,11 +61,10 @@ def start_news_sentiment(spark: SparkSession, source: str, out: str, checkpoint:
     unchanged, so every story counts once.
     """
     stream = file_stream(spark, source, NEWS, glob, max_files_per_trigger)
-    stories = (stream.withWatermark("published_at", lateness)
-               .dropDuplicatesWithinWatermark(["headline_id"])
-               .where(F.col("headline").isNotNull() & (F.trim("headline") != ""))
+    stories = (stream.dropDuplicates(["headline_id"])
+               .where(F.col("headline").isNotNull() & (strip("headline") != ""))
                .select("headline_id", "ticker", utc_date("published_at").alias("date"),
-                       F.trim(anonymize("headline", "ticker")).alias("text")))
+                       strip(anonymize("headline", "ticker")).alias("text")))
 
     def fold(batch, batch_id):
         texts = batch.select("text").distinct()
@@ -108,10 +102,8 @@ def start_news_sentiment(spark: SparkSession, source: str, out: str, checkpoint:
 
 
 def _read_totals(spark: SparkSession, out: str) -> DataFrame:
-    try:
-        return spark.read.schema(TOTALS_SCHEMA).parquet(out)
-    except AnalysisException:
-        return spark.createDataFrame([], TOTALS_SCHEMA)
+    found = read_if_written(spark, out, TOTALS_SCHEMA)
+    return spark.createDataFrame([], TOTALS_SCHEMA) if found is None else found
 
 
 def read_news_sentiment(spark: SparkSession, out: str) -> DataFrame:

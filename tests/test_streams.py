@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.functions.lexicon import lexicon_scorer
@@ -69,9 +70,11 @@ def test_ledger_monitor_counts_each_decision_once(spark, small_root):
     assert_same_rows(got.select("evaluations", "avg_sentiment", "vetoes"), expected)
 
 
-def test_news_landing_keeps_each_story_once(spark, small_root):
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_news_landing_keeps_each_story_once(spark, small_root, newest_first):
     news = spark.read.schema(NEWS).parquet(f"{small_root}/news.parquet")
     base, staged, parts, feed = _feed(spark, news, "received_at")
+    parts = parts[::-1] if newest_first else parts
     out, ckpt = os.path.join(base, "out"), os.path.join(base, "ckpt")
     _arrive(staged, parts[:3], feed)
     land_news(spark, feed, out, ckpt)
@@ -102,7 +105,8 @@ def test_news_sentiment_stream_equals_batch(spark, small_root):
                      keys=["ticker", "date"], rel=1e-9, abs_=1e-9)
 
 
-def test_decision_stream_writes_each_decision_once(spark, small_root):
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_decision_stream_writes_each_decision_once(spark, small_root, newest_first):
     from tessera.operators.decisions import decide
     from tessera.operators.orders import latest_positions
     from tessera.plans.live import momentum_snapshot
@@ -115,6 +119,7 @@ def test_decision_stream_writes_each_decision_once(spark, small_root):
     holdings = latest_positions(spark.read.schema(POSITIONS).parquet(f"{small_root}/positions.parquet"))
     snap = momentum_snapshot(bars).select(*SNAPSHOT_SCHEMA.fieldNames())
     base, staged, parts, feed = _feed(spark, snap, "date")
+    parts = parts[::-1] if newest_first else parts
     ledger, ckpt = os.path.join(base, "ledger"), os.path.join(base, "ckpt")
     _arrive(staged, parts[:2], feed)
     run_decision_stream(spark, feed, accounts, holdings, ledger, ckpt, max_files_per_trigger=1)
