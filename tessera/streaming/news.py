@@ -26,8 +26,8 @@ def start_news_landing(spark: SparkSession, source: str, out: str, checkpoint: s
     """Land each story once, partitioned by its UTC publication date.
 
     A story counts however late it arrives, so the ids seen are kept without an
-    age limit: state grows by one id a story, which the RocksDB state store
-    holds on disk. Syndicated copies have new ids and stay. The Parquet file sink commits each batch exactly once
+    age limit: state grows by one id a story, so give long
+    feeds the RocksDB state store, which holds it on disk. Syndicated copies have new ids and stay. The Parquet file sink commits each batch exactly once
     through its metadata log, so a restart writes no duplicate.
     """
     stream = file_stream(spark, source, NEWS, glob, max_files_per_trigger)
