@@ -96,5 +96,5 @@ def fingerprinted_documents(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without the 400-byte strings that occur
     more than once, as counts and a digest."""
-    left = repeated_passages.without_repeated(spark, _read(spark, root, "documents"))
+    left = repeated_passages.without_repeated(spark, _read(spark, root, "documents"), keep_first=False)
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

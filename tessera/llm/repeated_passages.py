@@ -3,9 +3,8 @@
 Every string of ``LENGTH`` bytes has an anchor: the position in it whose next
 bytes have the smallest hash. Equal strings have equal anchors, so only strings
 with one anchor meet in a task. There, the suffixes of their surroundings are put
-in order by prefix doubling up to ``LENGTH`` bytes; a suffix whose neighbour in
-that order has the same prefix occurs elsewhere. Equal surroundings are sorted
-once, however many texts hold them.
+in order, and longest previous factors tell which strings have an earlier copy.
+Equal surroundings are sorted once, however many texts hold them.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +23,7 @@ from tessera.llm.components import _written
 
 LENGTH = 400
 #: Bytes whose hash makes an anchor, and surroundings that are sorted together.
-GRAM, PLACES_PER_PART = 32, 4_000
+GRAM, PLACES_PER_PART = 32, 1_000
 PLACE = np.uint64((1 << 28) - 1)
 
 
@@ -58,21 +58,44 @@ def places(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return first, np.diff(np.append(first, starts)), h[at[first]].view(np.int64)
 
 
-def repeated_starts(surroundings: list[bytes]) -> list[np.ndarray]:
-    """For each of some distinct surroundings, the starts of the strings that
-    occur elsewhere in them."""
+def _prefix_ranks(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Places of the suffixes at ``starts`` in suffix order by their first
+    ``LENGTH`` bytes; equal prefixes have equal places. Ranks of short prefixes,
+    as many as fit in 63 bits, make those of a longer one."""
+    length, rank = 8, np.unique(_eights(text).byteswap(), return_inverse=True)[1]
+    while length < LENGTH:
+        bits = max(1, int(rank.max()).bit_length())
+        together = min(63 // bits, -(-LENGTH // length))
+        longer = min(together * length, LENGTH)
+        n = len(rank) - longer + length
+        keys = np.zeros(n, np.int64)
+        for i in range(together):
+            at = min(i * length, longer - length)
+            keys = keys << bits | rank[at:at + n]
+        rank = np.unique(keys[starts] if longer == LENGTH else keys, return_inverse=True)[1]
+        length = longer
+    return rank
+
+
+def previous_factors(surroundings: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each of some surroundings, in the order of the collection: the starts
+    whose longest previous factor reaches ``LENGTH`` bytes, and the starts that
+    only have a later copy. Both come from the previous and next smaller positions
+    in suffix order. Suffixes with equal prefixes stand there by position, so the
+    previous smaller position is the neighbour above, and the next smaller one
+    lies past the equal prefixes, where no match is long enough."""
     sizes = np.array([len(s) for s in surroundings])
     text = np.frombuffer(b"".join(surroundings) + bytes(LENGTH + 8), np.uint8)
-    rank = np.unique(_eights(text), return_inverse=True)[1]
-    for length, step in ((8, 8), (16, 16), (32, 32), (64, 64), (128, 128), (256, LENGTH - 256)):
-        rank = np.unique(rank[:len(rank) - step].astype(np.int64) << 32 | rank[step:], return_inverse=True)[1]
     ends = np.cumsum(sizes)
     starts = np.concatenate([np.arange(e - n, e - LENGTH + 1) for e, n in zip(ends, sizes, strict=True)])
-    order = starts[np.argsort(rank[starts], kind="stable")]
-    like_next = rank[order[1:]] == rank[order[:-1]]
-    again = np.zeros(len(text), bool)
-    again[order[1:][like_next]] = again[order[:-1][like_next]] = True
-    return [np.flatnonzero(again[e - n:e]) for e, n in zip(ends, sizes, strict=True)]
+    rank = _prefix_ranks(text, starts)
+    order = np.argsort(rank, kind="stable")
+    reaches = rank[order[1:]] == rank[order[:-1]]
+    later, source = np.zeros(len(text), bool), np.zeros(len(text), bool)
+    later[starts[order[1:][reaches]]] = True
+    source[starts[order[:-1][reaches]]] = True
+    source &= ~later
+    return [(np.flatnonzero(later[e - n:e]), np.flatnonzero(source[e - n:e])) for e, n in zip(ends, sizes, strict=True)]
 
 
 def _runs(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -80,63 +103,73 @@ def _runs(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts[np.append(0, cut + 1)], starts[np.append(cut, len(starts) - 1)]
 
 
-def repeated_spans(spark: SparkSession, documents: DataFrame) -> DataFrame:
-    """(row_key, spans) of the ``documents`` (row_key, text) that hold strings
-    which occur elsewhere: arrays of the first and last start of each run."""
+def repeated_spans(spark: SparkSession, documents: DataFrame, keep_first: bool) -> DataFrame:
+    """(row_key, spans) of the ``documents`` (doc_id, row_key, text) that hold
+    strings to remove: arrays of the first and last start of each run. These are
+    the strings with an earlier copy and, unless ``keep_first``, the first copies."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for key, text in zip(batch["row_key"].to_pylist(), batch["text"], strict=True):
+            for doc_id, key, text in zip(batch["doc_id"], batch["row_key"].to_pylist(), batch["text"], strict=True):
                 data = _data(text.as_py())
                 first, strings, anchor = places(data)
                 raw = data.tobytes()
                 same = [int.from_bytes(hashlib.blake2b(raw[f:f + n + LENGTH - 1], digest_size=8).digest(), "little", signed=True)
                         for f, n in zip(first.tolist(), strings.tolist(), strict=True)]
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(first), key, np.int64)), pa.array(first), pa.array(strings), pa.array(anchor),
-                                                  pa.array(same, pa.int64())], ["row_key", "first", "strings", "anchor", "same"])
+                yield pa.RecordBatch.from_arrays([pa.repeat(doc_id, len(first)), pa.array(np.full(len(first), key, np.int64)), pa.array(first), pa.array(strings),
+                                                  pa.array(anchor), pa.array(same, pa.int64())], ["doc_id", "row_key", "first", "strings", "anchor", "same"])
 
-    found = _written(spark, documents.select("row_key", "text").mapInArrow(
-        find, "row_key long, first long, strings long, anchor long, same long"), "places")
-    kinds = found.groupBy("anchor", "same").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("row_key", "first", "strings")).alias("at"))
+    found = _written(spark, documents.select("doc_id", "row_key", "text").mapInArrow(
+        find, "doc_id long, row_key long, first long, strings long, anchor long, same long"), "places")
+    kinds = found.groupBy("anchor", "same").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "row_key", "first", "strings")).alias("at"))
     kinds = _written(spark, kinds, "kinds")
     mixed = kinds.groupBy("anchor").count().filter("count > 1").select("anchor")
     asked = _written(spark, kinds.join(mixed, "anchor", "left_semi").select("anchor", "same", "at.*"), "asked")
     parts = max(1, math.ceil(asked.count() / PLACES_PER_PART))
-    wanted = asked.groupBy("row_key").agg(F.collect_list(F.struct("anchor", "same", "first", "strings")).alias("asked"))
+    wanted = asked.groupBy("row_key").agg(F.collect_list(F.struct("doc_id", "anchor", "same", "first", "strings")).alias("asked"))
     holders = documents.select("row_key", "text").join(wanted, "row_key")
 
+    kind = {"part": pa.int64(), "doc_id": pa.int64(), "row_key": pa.int64(), "first": pa.int64(), "anchor": pa.int64(), "same": pa.int64(), "bytes": pa.binary()}
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text, asked in zip(batch["text"], batch["asked"], strict=True):
+            for key, text, asked in zip(batch["row_key"].to_pylist(), batch["text"], batch["asked"], strict=True):
                 raw = _data(text.as_py()).tobytes()
-                rows = {(a["anchor"], a["same"]): raw[a["first"]:a["first"] + a["strings"] + LENGTH - 1] for a in asked.as_py()}
-                yield pa.RecordBatch.from_arrays([pa.array([a % parts for a, _ in rows], pa.int64()), pa.array([a for a, _ in rows], pa.int64()),
-                                                  pa.array([s for _, s in rows], pa.int64()), pa.array(rows.values(), pa.binary())], ["part", "anchor", "same", "bytes"])
-
-    def compare(table):
-        rows = {(a, s): b for a, s, b in zip(*(table[c].to_pylist() for c in ("anchor", "same", "bytes")), strict=True)}
-        out = {"anchor": [], "same": [], "low": [], "high": []}
-        for (anchor, same), starts in zip(rows, repeated_starts(list(rows.values())), strict=True):
-            if len(starts):
-                for low, high in zip(*_runs(starts), strict=True):
-                    for c, v in zip(out, (anchor, same, low, high), strict=True):
-                        out[c].append(int(v))
-        return pa.table({c: pa.array(v, pa.int64()) for c, v in out.items()})
-
-    partly = (holders.select("text", "asked").mapInArrow(cut, "part long, anchor long, same long, bytes binary")
-              .groupBy("part").applyInArrow(compare, "anchor long, same long, low long, high long"))
-    wholly = kinds.filter("n > 1").select("anchor", "same", F.lit(0).cast("long").alias("low"), (F.col("at.strings") - 1).alias("high"))
+                yield pa.RecordBatch.from_pylist([{**a, "part": a["anchor"] % parts, "row_key": key, "bytes": raw[a["first"]:a["first"] + a["strings"] + LENGTH - 1]}
+                                                  for a in asked.as_py()], pa.schema(kind))
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.take(pc.sort_indices(table, [(c, "ascending") for c in ("doc_id", "row_key", "first")], null_placement="at_start"))
+        out = {"anchor": [], "same": [], "low": [], "high": [], "later": []}
+        rows = dict(zip(zip(table["anchor"].to_pylist(), table["same"].to_pylist(), strict=True), table["bytes"].to_pylist(), strict=True))
+        for (anchor, same), found in zip(rows, previous_factors(list(rows.values())), strict=True):
+            for starts, later in zip(found, (True, False), strict=True):
+                for low, high in zip(*_runs(starts), strict=True) if len(starts) else ():
+                    for c, v in zip(out, (anchor, same, int(low), int(high), later), strict=True):
+                        out[c].append(v)
+        return pa.table({c: pa.array(v, pa.bool_() if c == "later" else pa.int64()) for c, v in out.items()})
+
+    partly = (holders.mapInArrow(cut, ", ".join(f"{c} {'binary' if c == 'bytes' else 'long'}" for c in kind))
+              .groupBy("part").applyInArrow(compare, "anchor long, same long, low long, high long, later boolean"))
+    none = F.lit(None).cast("long")
+    kept = (F.col("at.row_key"), F.col("at.first")) if keep_first else (none, none)
+    wholly = kinds.filter("n > 1").select("anchor", "same", F.lit(0).cast("long").alias("low"), (F.col("at.strings") - 1).alias("high"),
+                                          kept[0].alias("kept_key"), kept[1].alias("kept_first"))
+    partly = partly.filter(F.col("later") | F.lit(not keep_first)).select("anchor", "same", "low", "high", none.alias("kept_key"), none.alias("kept_first"))
     again = _written(spark, wholly.unionByName(partly), "again")
-    return (found.join(again, ["anchor", "same"]).groupBy("row_key")
+    stays = F.col("row_key").eqNullSafe(F.col("kept_key")) & F.col("first").eqNullSafe(F.col("kept_first"))
+    return (found.join(again, ["anchor", "same"]).filter(~stays).groupBy("row_key")
             .agg(F.collect_set(F.struct((F.col("first") + F.col("low")).alias("low"), (F.col("first") + F.col("high")).alias("high"))).alias("spans")))
 
 
-def without_repeated(spark: SparkSession, documents: DataFrame) -> DataFrame:
+def without_repeated(spark: SparkSession, documents: DataFrame, keep_first: bool = True) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept) for every row of ``documents``
     (doc_id, text): what stays of its UTF-8 bytes when each byte goes that lies
-    in a string of ``LENGTH`` bytes which also starts elsewhere, in this text or
-    another. Null texts count as empty; repeated rows are copies like any other."""
+    in a string of ``LENGTH`` bytes which also starts earlier, in this text or one
+    with a smaller doc_id (null first). Without ``keep_first``, first copies go too.
+    Null texts count as empty. Rows that repeat both id and text are copies of each
+    other, but no row of them is first: what one keeps, all keep."""
     rows = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
-    spans = _written(spark, repeated_spans(spark, rows), "spans").toDF("_key", "spans")
+    spans = _written(spark, repeated_spans(spark, rows, keep_first), "spans").toDF("_key", "spans")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -5,21 +5,25 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pytest
+
 from tessera.llm import repeated_passages
 
 
-def brute(rows):
+def brute(rows, keep_first):
     data = [(i, (t or "").encode()) for i, t in rows]
-    count = Counter(d[s:s + 400] for _, d in data for s in range(len(d) - 399))
+    count, seen = Counter(d[s:s + 400] for _, d in data for s in range(len(d) - 399)), set()
     for i, d in data:
         gone = set()
         for s in range(len(d) - 399):
-            if count[d[s:s + 400]] > 1:
+            if d[s:s + 400] in seen or not keep_first and count[d[s:s + 400]] > 1:
                 gone.update(range(s, s + 400))
+            seen.add(d[s:s + 400])
         yield i, len(d), len(gone), sum(g - 1 not in gone for g in gone), bytes(b for n, b in enumerate(d) if n not in gone)
 
 
-def test_equals_brute_force(spark, documents, monkeypatch):
+@pytest.mark.parametrize("keep_first", [True, False])
+def test_equals_brute_force(spark, documents, monkeypatch, keep_first):
     monkeypatch.setattr(repeated_passages, "PLACES_PER_PART", 7)
     rng = random.Random(11)
     prose = lambda n: "".join(rng.choice("abcdé ") for _ in range(n))
@@ -27,8 +31,10 @@ def test_equals_brute_force(spark, documents, monkeypatch):
     texts = [prose(rng.randrange(0, 500)) + "".join(rng.choice(passages)[rng.randrange(30):] + prose(rng.randrange(0, 60)) for _ in range(rng.randrange(4)))
              for _ in range(50)]
     texts += [texts[3], texts[4], None, "", "x" * 399, "x" * 400, "y" * 401, "ab" * 700, prose(3000) * 2]
-    rows = list(enumerate(texts)) + [(None, texts[5]), (7, texts[7])]
-    out = repeated_passages.without_repeated(spark, documents(rows)).collect()
+    rows = [(None, texts[5]), *enumerate(texts)]
+    if not keep_first:
+        rows.append((7, texts[7]))
+    out = repeated_passages.without_repeated(spark, documents(rows[::-1]), keep_first).collect()
     key = lambda r: tuple(map(repr, r))
-    assert sorted(((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in out), key=key) == sorted(brute(rows), key=key)
+    assert sorted(((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in out), key=key) == sorted(brute(rows, keep_first), key=key)
     assert repeated_passages.without_repeated(spark, documents([])).count() == 0
