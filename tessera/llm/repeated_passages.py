@@ -33,7 +33,7 @@ def _data(text: str | None) -> np.ndarray:
 
 def _eights(data: np.ndarray) -> np.ndarray:
     """The eight bytes from each position on, as one number."""
-    return np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, 8)).view("<u8")[:, 0]
+    return np.ndarray(len(data) - 7, "<u8", data.tobytes(), strides=(1,)).copy()
 
 
 def places(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -46,34 +46,44 @@ def places(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     for i in range(0, GRAM, 8):
         h = (h ^ eight[i:i + n]) * np.uint64(0x9E3779B97F4A7C15)
         h ^= h >> np.uint64(31)
-    width = LENGTH - GRAM + 1
-    keys = np.full(-(-n // width) * width, np.iinfo(np.uint64).max, np.uint64)
-    keys[:n] = (h & ~PLACE) | np.arange(n, dtype=np.uint64)  # ties go to the first
-    blocks = keys.reshape(-1, width)
-    ahead = np.minimum.accumulate(blocks, axis=1).ravel()
-    behind = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
-    starts = len(data) - LENGTH + 1
-    at = (np.minimum(behind[:starts], ahead[width - 1:width - 1 + starts]) & PLACE).astype(np.int64)
+    least, width, span = (h & ~PLACE) | np.arange(n, dtype=np.uint64), 1, LENGTH - GRAM + 1  # ties go to the first
+    while width < span:
+        step = min(width, span - width)
+        least, width = np.minimum(least[:-step], least[step:]), width + step
+    at = (least & PLACE).astype(np.int64)
     first = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
-    return first, np.diff(np.append(first, starts)), h[at[first]].view(np.int64)
+    return first, np.diff(np.append(first, len(at))), h[at[first]].view(np.int64)
+
+
+def _ranks(keys: np.ndarray, bits: int) -> np.ndarray:
+    """The rank of each of some numbers of so many ``bits``; equal ones share it."""
+    place = len(keys).bit_length()
+    if bits + place <= 64:  # number and place sorted as one are several times faster
+        both = np.sort(keys << np.uint64(place) | np.arange(len(keys), dtype=np.uint64))
+        order, keys = (both & np.uint64((1 << place) - 1)).view(np.int64), both >> np.uint64(place)
+    else:
+        order = np.argsort(keys, kind="stable")
+        keys = keys[order]
+    ranks = np.empty(len(keys), np.uint64)
+    ranks[order] = np.cumsum(np.append(False, keys[1:] != keys[:-1]))
+    return ranks
 
 
 def _prefix_ranks(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Places of the suffixes at ``starts`` in suffix order by their first
     ``LENGTH`` bytes; equal prefixes have equal places. Ranks of short prefixes,
-    as many as fit in 63 bits, make those of a longer one."""
-    length, rank = 8, np.unique(_eights(text).byteswap(), return_inverse=True)[1]
+    two or more side by side, make those of a longer one."""
+    length, bits, rank = 1, 8, text.astype(np.uint64)
     while length < LENGTH:
-        bits = max(1, int(rank.max()).bit_length())
-        together = min(63 // bits, -(-LENGTH // length))
+        together = min(max(2, (64 - len(text).bit_length()) // bits), -(-LENGTH // length))
         longer = min(together * length, LENGTH)
         n = len(rank) - longer + length
-        keys = np.zeros(n, np.int64)
+        keys = np.zeros(n, np.uint64)
         for i in range(together):
             at = min(i * length, longer - length)
-            keys = keys << bits | rank[at:at + n]
-        rank = np.unique(keys[starts] if longer == LENGTH else keys, return_inverse=True)[1]
-        length = longer
+            keys = keys << np.uint64(bits) | rank[at:at + n]
+        rank = _ranks(keys[starts] if longer == LENGTH else keys, together * bits)
+        length, bits = longer, max(1, int(rank.max()).bit_length())
     return rank
 
 
