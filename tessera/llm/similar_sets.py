@@ -41,25 +41,28 @@ def _mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-POWERS = np.cumprod(np.full(1 << 12, ODD, np.uint64))
-SPACE = np.zeros(256, bool)
-SPACE[[0x20, *range(0x09, 0x0E)]] = True
-LOWER = np.arange(256, dtype=np.uint8)
-LOWER[65:91] += 32
+#: Powers of ODD and of its inverse modulo 2^64, for texts of up to so many bytes.
+TABLE = 1 << 16
+INVERSE = np.uint64(pow(int(ODD), -1, 1 << 64))
+POWERS, INVERSES = (np.cumprod(np.full(TABLE, x, np.uint64)) for x in (ODD, INVERSE))
+#: What a byte counts in a word's hash: A-Z as lower case, white space nothing.
+VALUES = np.arange(1, 257, dtype=np.uint64)
+VALUES[65:91] += np.uint64(32)
+VALUES[[0x20, *range(0x09, 0x0E)]] = 0
 
 
 def shingles(text: str | None, words: int = WORDS) -> np.ndarray:
     """Sorted 64-bit hashes of the distinct shingles of a whole text. A-Z count
     as lower case; a text of fewer words is one shingle, one without words none."""
-    data = LOWER[np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)]
-    space = SPACE[data]
-    first = np.flatnonzero(~space & np.append(True, space[:-1])) if len(data) else np.empty(0, int)
+    data = VALUES[np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)]
+    inside = np.concatenate([[False], data != 0, [False]])
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    first, end = edges[::2], edges[1::2]
     if not len(first):
         return np.empty(0, np.uint64)
-    length = np.flatnonzero(~space & np.append(space[1:], True)) + 1 - first
-    at = np.arange(len(data)) - np.repeat(np.append(0, first), np.diff(np.concatenate([[0], first, [len(data)]])))
-    powers = POWERS[at & (len(POWERS) - 1)] + (at >> 12).astype(np.uint64)
-    hashed = _mix(np.add.reduceat(np.where(space, 0, (data.astype(np.uint64) + np.uint64(1)) * powers), first) + length.astype(np.uint64))
+    powers, inverses = (t if len(data) <= TABLE else np.cumprod(np.full(len(data), t[0])) for t in (POWERS, INVERSES))
+    # Every byte weighs a power by its place in the text; the inverse at the word's start makes that its place in the word.
+    hashed = _mix(np.add.reduceat(data * powers[:len(data)], first) * inverses[first] + (end - first).astype(np.uint64))
     n = max(1, len(hashed) - words + 1)
     total = np.full(n, min(len(hashed), words), np.uint64)
     for i in range(min(len(hashed), words)):
@@ -105,13 +108,16 @@ def describe_sets(documents: DataFrame, counts: np.ndarray) -> DataFrame:
     linked sets have one in common."""
     arrow = pa.schema([("doc_id", pa.int64()), ("size", pa.int64()), ("set_key", pa.int64()), ("alike", pa.list_(pa.int64())), ("rare", pa.binary())])
 
+    # The shingles are hashes already, so the one nearest to a random number is as good as any other minimum.
+    spread = _mix(np.arange(1, LEADER_KEYS * MINIMA + 1, dtype=np.uint64))
+
     def made(doc_id: int, s: np.ndarray) -> dict:
         if not len(s):
             return {"doc_id": doc_id, "size": 0}
-        lows = np.array([_mix(s ^ np.uint64((i + 1) * 0x5851F42D4C957F2D & (1 << 64) - 1)).min() for i in range(LEADER_KEYS * MINIMA)]).reshape(-1, MINIMA)
+        lows = np.array([(s ^ x).min() for x in spread]).reshape(-1, MINIMA)
         alike = _mix((lows * POWERS[:MINIMA]).sum(axis=1, dtype=np.uint64) + np.arange(LEADER_KEYS, dtype=np.uint64))
         n = len(s) - math.ceil(len(s) * PERCENT / 100) + 1
-        order = np.lexsort((s, counts[(s & np.uint64(COUNTERS - 1)).astype(np.int64)]))[:n]
+        order = np.argsort(counts[(s & np.uint64(COUNTERS - 1)).astype(np.int64)], kind="stable")[:n]
         return {"doc_id": doc_id, "size": len(s), "set_key": int(_mix(s).sum(dtype=np.uint64).astype(np.int64)),
                 "alike": alike.view(np.int64).tolist(), "rare": s[order].tobytes()}
 
