@@ -322,8 +322,9 @@ FROM w
 """
 
 BENCHMARK_RELATIVE_SQL = "WITH " + DAILY_CTE + "," + BENCHMARK_CTE + """,
-p AS (SELECT * FROM series WHERE champion IS NOT NULL AND benchmark IS NOT NULL),
-s AS (SELECT sector, count(*) AS n, avg(champion) AS mc, avg(benchmark) AS mb,
+p AS (SELECT sector, CASE WHEN benchmark IS NOT NULL THEN champion END AS champion,
+        CASE WHEN champion IS NOT NULL THEN benchmark END AS benchmark FROM series),
+s AS (SELECT sector, count(champion) AS n, avg(champion) AS mc, avg(benchmark) AS mb,
         covar_samp(champion, benchmark) AS cov, var_samp(benchmark) AS vb, stddev_samp(champion) AS sc,
         stddev_samp(benchmark) AS sb, avg(champion - benchmark) AS ma, stddev_samp(champion - benchmark) AS sa
       FROM p GROUP BY 1),
