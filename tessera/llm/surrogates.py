@@ -6,12 +6,15 @@ letters stay letters of their case and script, separators stay where they are, a
 titled name keeps its title's gender. The same entity gets the same surrogate in
 every document under one key. Different entities get different ones: surrogates
 that two entities share, or that some text holds as an entity of its own, are
-found over the whole table and drawn again.
+found over the whole table and drawn again, in a longer format once their own has
+none left. Quoted values without letters or digits (``"********"``) hide a secret
+already and stay.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +40,7 @@ PATTERNS = {
     "woman": rf"(?:{FEMALE_TITLES}) {NAME}",
     "man": rf"(?:{MALE_TITLES}) {NAME}",
     "credential": (rf"(?:[0-9a-f]{{32,128}}|AKIA[0-9A-Z]{{16}}|gh[pousr]_[0-9A-Za-z]{{36}}|sk-[0-9A-Za-z]{{20,64}}){END}"
-                   r"|(?<=[\"'])(?<=(?:token|secret|password|passwd|api_key|apikey) ?[=:] ?[\"'])[^\s\"']{6,200}(?=[\"'])"),
+                   rf"|(?<=[\"'])(?<=(?:token|secret|password|passwd|api_key|apikey) ?[=:] ?[\"'])(?=[^\s\"'\p{{L}}\p{{N}}]*+[\p{{L}}\p{{N}}])[^\s\"']{{6,200}}(?=[\"'])"),
 }
 #: Characters that an entity of these kinds starts with, to rule them out at once.
 FIRST = {"card": r"\d", "ip": r"\d", "phone": r"[\d+(]", "social": r"\d", "iban": "[A-Z]", "woman": "[MFSг]", "man": "[MHSг]"}
@@ -47,7 +50,7 @@ ANY = START + "(?:" + "|".join(f"(?={FIRST[k]})(?:{p})" if k in FIRST else f"(?:
 SYLLABLES = {"latin": "ba be bo da de di do fa fe ga go ka ke ki ko la le li lo ma me mi mo na ne ni no pa pe ra re ri ro sa se si so ta te ti to va ve vi".split(),
              "cyrillic": "ба бе бо ва ве ви го да де ди до за зе ка ки ко ла ле ли ло ма ме ми мо на не ни но па пе ра ре ри ро са се си со та те ти то".split()}
 ENDINGS = {("latin", "woman"): "na", ("latin", "man"): "n", ("cyrillic", "woman"): "на", ("cyrillic", "man"): "н"}
-#: Times that a surrogate is drawn before the kind counts as used up.
+#: Times that a surrogate is drawn in the entity's own format; later ones are longer.
 DRAWS = 24
 
 
@@ -76,7 +79,7 @@ def _masked(value: Column, digest: Column) -> Column:
     hexadecimal = value.rlike("^[0-9a-f]+$")
 
     def one(c: Column, i: Column) -> Column:
-        return (F.when(c.rlike(r"\d"), _pick("0123456789", digest, i)).when(hexadecimal, _pick("abcdef", digest, i))
+        return (F.when(c.rlike(r"\p{N}"), _pick("0123456789", digest, i)).when(hexadecimal, _pick("abcdef", digest, i))
                 .when(c.rlike(r"(?=\p{IsCyrillic})\p{Lu}"), _pick("АБВГДЕЖЗИКЛМНОПРСТУФ", digest, i))
                 .when(c.rlike(r"\p{IsCyrillic}"), _pick("абвгдежзиклмнопрстуф", digest, i))
                 .when(c.rlike(r"\p{Lu}"), _pick("ABCDEFGHIJKLMNOPQRSTUVWXYZ", digest, i))
@@ -86,54 +89,59 @@ def _masked(value: Column, digest: Column) -> Column:
 
 
 def surrogate(entity: Column, key: str, draw: Column) -> Column:
-    """The replacement of an entity at its ``draw``-th drawing under ``key``."""
+    """The replacement of an entity at its ``draw``-th drawing under ``key``. From
+    the drawing ``DRAWS`` on it is longer than the entity's own format allows."""
     kind = kind_of(entity)
     digest_of = lambda *of: F.sha2(F.concat_ws("\x1f", F.lit(key), *of, draw.cast("string")), 512)
     digest = digest_of(entity)
+    longer = F.greatest(draw - (DRAWS - 1), F.lit(0))
+    more = F.translate(F.substring(digest, F.lit(1), 8 * longer), "abcdef", "012345")
     octet = lambda n: (_byte(digest, F.lit(n))).cast("string")
     # The block from 240 on is reserved, so no surrogate is anyone's address.
     address = F.concat_ws(".", (240 + _byte(digest, F.lit(0)) % 15).cast("string"), octet(1), octet(2), octet(3))
-    email = F.concat(_masked(F.substring_index(entity, "@", 1), digest), F.lit("@"), F.substring(digest, 100, 8), F.lit(".example.com"))
+    # So is this one, which is kept for documentation.
+    long_address = F.concat(F.lit("2001:db8"), F.regexp_replace(F.substring(digest, 1, 24), "(.{4})", ":$1"))
+    email = F.concat(_masked(F.substring_index(entity, "@", 1), digest), F.lit("@"), F.substring(digest, 100, 8), more, F.lit(".example.com"))
     prefix = F.regexp_extract(entity, r"^(\+\d{1,3}(?=[ .(-])|AKIA|gh._|sk-|[A-Z]{2}(?=\d))?", 1)
-    same_prefix = F.concat(prefix, _masked(F.substring(entity, F.length(prefix) + 1, F.length(entity)), digest))
+    same_prefix = F.concat(prefix, _masked(F.substring(entity, F.length(prefix) + 1, F.length(entity)), digest), more)
 
     def name(gender: str) -> Column:
         title = F.regexp_extract(entity, rf"^({FEMALE_TITLES}|{MALE_TITLES}) ", 1)
 
         def word(w: Column, script: str) -> Column:
             own, syllables = digest_of(F.lower(w)), F.array(*map(F.lit, SYLLABLES[script]))
-            part = lambda n: F.element_at(syllables, _byte(own, F.lit(n)) % len(SYLLABLES[script]) + 1)
-            return F.concat(F.initcap(part(0)), part(1), part(2), part(3), F.lit(ENDINGS[script, gender]))
+            part = lambda n: F.element_at(syllables, _byte(own, n) % len(SYLLABLES[script]) + 1)
+            parts = F.transform(F.sequence(F.lit(0), 3 + longer), part)
+            return F.concat(F.initcap(F.array_join(parts, "")), F.lit(ENDINGS[script, gender]))
 
         words = F.split(F.substring(entity, F.length(title) + 2, F.length(entity)), " ")
         return F.concat_ws(" ", title, F.array_join(F.transform(
             words, lambda w: F.when(w.rlike(r"\p{IsCyrillic}"), word(w, "cyrillic")).otherwise(word(w, "latin"))), " "))
 
-    return (F.when(kind == "email", email).when(kind == "ip", address).when(kind == "woman", name("woman"))
-            .when(kind == "man", name("man")).when(kind.isin("phone", "credential", "iban"), same_prefix).otherwise(_masked(entity, digest)))
+    return (F.when(kind == "email", email).when(kind == "ip", F.when(longer == 0, address).otherwise(long_address)).when(kind == "woman", name("woman"))
+            .when(kind == "man", name("man")).when(kind.isin("phone", "credential", "iban"), same_prefix).otherwise(F.concat(_masked(entity, digest), more)))
 
 
 def redrawn_entities(spark: SparkSession, found: DataFrame, key: str) -> DataFrame | None:
     """(entity, draw) of the entities whose first surrogate was taken, None if
-    there are none. ``found`` has a column entity. Of entities with one surrogate
-    the first by name keeps it; a surrogate that is itself an entity is nobody's.
-    Every round works on what the round before left over."""
-    path = run_path(spark, "surrogates")
-    found.select("entity").distinct().withColumn("surrogate", surrogate(F.col("entity"), key, F.lit(0))).write.parquet(path)
-    first = spark.read.parquet(path)
-    originals, taken, rounds = first.select(F.col("entity").alias("surrogate")), first, first.limit(0)
-    for draw in range(1, DRAWS):
-        keepers = taken.groupBy("surrogate").agg(F.min("entity").alias("entity"), F.count(F.lit(1)).alias("_all"))
-        clear = keepers.join(originals, "surrogate", "left_anti").select("entity", "surrogate")
-        open_ = taken.join(clear, ["entity", "surrogate"], "left_anti").select("entity")
+    there are none. ``found`` has a column entity. Of entities that draw one
+    surrogate together the first by name keeps it, unless it was drawn before or is
+    itself an entity. Every round works on what the round before left over."""
+    paths = [run_path(spark, "surrogates")]
+    found.select("entity").distinct().withColumn("surrogate", surrogate(F.col("entity"), key, F.lit(0))).withColumn("draw", F.lit(0)).write.parquet(paths[0])
+    originals = spark.read.parquet(paths[0]).select(F.col("entity").alias("surrogate"))
+    taken = originals
+    for draw in count(1):
+        last = spark.read.parquet(paths[-1])
+        clear = last.groupBy("surrogate").agg(F.min("entity").alias("entity")).join(taken, "surrogate", "left_anti").select("entity")
         path = run_path(spark, "redrawn")
-        open_.select("entity", surrogate(F.col("entity"), key, F.lit(draw)).alias("surrogate"), F.lit(draw).alias("draw")).write.parquet(path)
-        again = spark.read.parquet(path)
-        if again.isEmpty():
-            return None if draw == 1 else rounds.groupBy("entity").agg(F.max("draw").alias("draw"))
-        rounds = again if draw == 1 else rounds.unionByName(again)
-        taken = taken.join(again, "entity", "left_anti").select("entity", "surrogate").unionByName(again.select("entity", "surrogate"))
-    raise ValueError(f"entities still share surrogates after {DRAWS} drawings: a format has too few values")
+        (last.select("entity").join(clear, "entity", "left_anti")
+         .select("entity", surrogate(F.col("entity"), key, F.lit(draw)).alias("surrogate"), F.lit(draw).alias("draw")).write.parquet(path))
+        if spark.read.parquet(path).isEmpty():
+            break
+        taken = originals.unionByName(spark.read.parquet(*paths).select("surrogate"))
+        paths.append(path)
+    return spark.read.parquet(*paths[1:]).groupBy("entity").agg(F.max("draw").alias("draw")) if paths[1:] else None
 
 
 def replace_entities(spark: SparkSession, documents: DataFrame, key: str, text_col: str = "text",

@@ -51,6 +51,22 @@ def test_entities_of_a_small_format_stay_distinct(spark, documents):
     assert len(set(new)) == 500 and not set(new) & {*emails, *ssn}
 
 
+def test_used_up_formats_get_longer_surrogates(spark, documents, monkeypatch):
+    monkeypatch.setattr(surrogates, "DRAWS", 3)
+    numbers = [f"+1 {i:03}" for i in range(1000)]  # every value of the format
+    out = replaced(spark, documents, [*numbers, 'password="********"'])
+    new = {out[i].text for i in range(1000)}
+    assert len(new) == 1000 and not new & {*numbers} and all(re.fullmatch(r"\+1 \d{11,}", n) for n in new)
+    assert out[1000].text == 'password="********"' and out[1000].n == 0
+
+
+def test_longer_surrogates_of_every_kind(spark):
+    rows = spark.createDataFrame([(e,) for e in ENTITIES], "e string")
+    draws = [surrogates.surrogate(F.col("e"), "k", F.lit(surrogates.DRAWS + i)).alias(f"d{i}") for i in (-1, 0, 1)]
+    for row in rows.select("e", *draws).collect():
+        assert len({*row}) == 4 and len(row["d-1"]) < len(row.d0) <= len(row.d1), row
+
+
 def test_shared_surrogates_are_drawn_again(spark, documents, monkeypatch):
     # Every first drawing gives the same surrogate, the second an entity's own text.
     def drawn(entity, key, draw):
