@@ -3,7 +3,8 @@
 An entity (e-mail address, phone or card number, IP address, account number,
 credential, titled name) becomes another one of its kind: digits stay digits,
 letters stay letters of their case and script, separators stay where they are, a
-titled name keeps its title's gender. The same entity gets the same surrogate in
+titled name keeps its title's gender, and where its words stand in the same text
+without the title, they get the same invented words. The same entity gets the same surrogate in
 every document under one key. Different entities get different ones: surrogates
 that two entities share, or that some text holds as an entity of its own, are
 found over the whole table and drawn again, in a longer format once their own has
@@ -13,6 +14,7 @@ already and stay.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from itertools import count
 
@@ -24,7 +26,13 @@ from tessera.session import run_path
 #: Titles by the gender they tell, and the names that may follow them.
 FEMALE_TITLES = r"Mrs\.?|Ms\.?|Miss|Frau|Mme\.?|Madame|Señora|Sra\.|г-жа|госпожа"
 MALE_TITLES = r"Mr\.?|Herrn?|Monsieur|Señor|Sr\.|г-н|господин"
-NAME = r"\p{Lu}[\p{L}'’-]+(?: \p{Lu}[\p{L}'’-]+)?"
+#: An initial or a word of a name, without the s of its genitive.
+PART = r"(?<![\p{L}\p{N}])(?!(?:Dr|Prof)(?!\p{L}))\p{Lu}(?:\.|\p{L}*+(?:(?!['’]s(?!\p{L}))['’]\p{L}++|-\p{Ll}++)*+)"
+#: What may stand between two parts, and capitalised words that start something new.
+LINK = r"(?: (?:van|von|zu|der|den|ter|ten|de|del|della|di|da|dos|du|la|le|el|al|bin|ibn|ben|af|av|y|Dr\.|Prof\.))*+ (?:[dl]['’])?"
+NEW = (r"(?:[AI](?!\.)|The|This|That|He|She|It|We|You|They|His|Her|And|But|Or|If|In|On|At|As|For|From|To|With|When|Then|There|Der|Die|Das|Er|Sie|Und|Aber"
+       r"|Il|Elle|Et|Mais|Ella|Pero|Он|Она|Но|И|В|Mrs?|Ms|Miss|Frau|Herrn?|Mme|Madame|Monsieur|Señora?|Sra?)(?!\p{L})")
+NAME = rf"{LINK}{PART}(?:(?:-|(?<=\.)|{LINK})(?!{NEW}){PART})*+"
 
 #: Kinds of entities in the order in which they are looked for. All start where
 #: no letter or digit stands before them, which is checked once for all kinds.
@@ -37,8 +45,8 @@ PATTERNS = {
     "social": rf"(?<!-)\d{{3}}-\d{{2}}-\d{{4}}{END}(?!-)",
     "email": r"(?<![._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
     "iban": rf"[A-Z]{{2}}\d{{2}}(?: ?[A-Z0-9]{{4}}){{3,7}}(?: ?[A-Z0-9]{{1,3}})?{END}",
-    "woman": rf"(?:{FEMALE_TITLES}) {NAME}",
-    "man": rf"(?:{MALE_TITLES}) {NAME}",
+    "woman": rf"(?:{FEMALE_TITLES}){NAME}",
+    "man": rf"(?:{MALE_TITLES}){NAME}",
     "credential": (rf"(?:[0-9a-f]{{32,128}}|AKIA[0-9A-Z]{{16}}|gh[pousr]_[0-9A-Za-z]{{36}}|sk-[0-9A-Za-z]{{20,64}}){END}"
                    rf"|(?<=[\"'])(?<=(?:token|secret|password|passwd|api_key|apikey) ?[=:] ?[\"'])(?=[^\s\"'\p{{L}}\p{{N}}]*+[\p{{L}}\p{{N}}])[^\s\"']{{6,200}}(?=[\"'])"),
 }
@@ -46,6 +54,7 @@ PATTERNS = {
 FIRST = {"card": r"\d", "ip": r"\d", "phone": r"[\d+(]", "social": r"\d", "iban": "[A-Z]", "woman": "[MFSг]", "man": "[MHSг]"}
 ANY = START + "(?:" + "|".join(f"(?={FIRST[k]})(?:{p})" if k in FIRST else f"(?:{p})" for k, p in PATTERNS.items()).replace(
     r"\1", r"\k<gap>").replace("([ -]?)", "(?<gap>[ -]?)") + ")"
+TITLE = rf"^(?:{FEMALE_TITLES}|{MALE_TITLES})(?= )"
 #: Syllables of the invented names, and their endings by gender.
 SYLLABLES = {"latin": "ba be bo da de di do fa fe ga go ka ke ki ko la le li lo ma me mi mo na ne ni no pa pe ra re ri ro sa se si so ta te ti to va ve vi".split(),
              "cyrillic": "ба бе бо ва ве ви го да де ди до за зе ка ки ко ла ле ли ло ма ме ми мо на не ни но па пе ра ре ри ро са се си со та те ти то".split()}
@@ -66,6 +75,15 @@ def kind_of(entity: Column) -> Column:
     return reduce(lambda rest, k: F.when(whole(k), k).otherwise(rest), reversed(kinds), F.lit("credential"))
 
 
+def _rewritten(text: Column, pattern: str | Column, new: Callable[[Column], Column]) -> Column:
+    """``text`` with ``new`` of every match in the match's place."""
+    return _joined(F.split(text, pattern, -1), F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), new))
+
+
+def _joined(between: Column, new: Column) -> Column:
+    return F.array_join(F.zip_with(between, new, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+
+
 def _byte(digest: Column, i: Column) -> Column:
     return F.conv(F.substring(digest, (i % 64 * 2 + 1).cast("int"), F.lit(2)), 16, 10).cast("int")
 
@@ -106,17 +124,16 @@ def surrogate(entity: Column, key: str, draw: Column) -> Column:
     same_prefix = F.concat(prefix, _masked(F.substring(entity, F.length(prefix) + 1, F.length(entity)), digest), more)
 
     def name(gender: str) -> Column:
-        title = F.regexp_extract(entity, rf"^({FEMALE_TITLES}|{MALE_TITLES}) ", 1)
+        title = F.regexp_extract(entity, TITLE, 0)
 
         def word(w: Column, script: str) -> Column:
             own, syllables = digest_of(F.lower(w)), F.array(*map(F.lit, SYLLABLES[script]))
             part = lambda n: F.element_at(syllables, _byte(own, n) % len(SYLLABLES[script]) + 1)
-            parts = F.transform(F.sequence(F.lit(0), 3 + longer), part)
-            return F.concat(F.initcap(F.array_join(parts, "")), F.lit(ENDINGS[script, gender]))
+            whole = F.concat(F.initcap(F.array_join(F.transform(F.sequence(F.lit(0), 3 + longer), part), "")), F.lit(ENDINGS[script, gender]))
+            return F.when(w.endswith(".") & (longer == 0), F.concat(F.substring(whole, 1, 1), F.lit("."))).otherwise(whole)
 
-        words = F.split(F.substring(entity, F.length(title) + 2, F.length(entity)), " ")
-        return F.concat_ws(" ", title, F.array_join(F.transform(
-            words, lambda w: F.when(w.rlike(r"\p{IsCyrillic}"), word(w, "cyrillic")).otherwise(word(w, "latin"))), " "))
+        return F.concat(title, _rewritten(F.substring(entity, F.length(title) + 1, F.length(entity)), PART, lambda w: F.when(
+            w.rlike(r"\p{IsCyrillic}"), word(w, "cyrillic")).otherwise(word(w, "latin"))))
 
     return (F.when(kind == "email", email).when(kind == "ip", F.when(longer == 0, address).otherwise(long_address)).when(kind == "woman", name("woman"))
             .when(kind == "man", name("man")).when(kind.isin("phone", "credential", "iban"), same_prefix).otherwise(F.concat(_masked(entity, digest), more)))
@@ -144,11 +161,38 @@ def redrawn_entities(spark: SparkSession, found: DataFrame, key: str) -> DataFra
     return spark.read.parquet(*paths[1:]).groupBy("entity").agg(F.max("draw").alias("draw")) if paths[1:] else None
 
 
+def name_words(found: Column, new: Column) -> Column:
+    """(old, new) of the words in the titled names among some entities and their
+    surrogates, the old ones in lower case."""
+    parts = lambda name: F.regexp_extract_all(F.regexp_replace(name, TITLE, ""), F.lit(PART), F.lit(0))
+    pairs = F.filter(F.arrays_zip(found.alias("old"), new.alias("new")), lambda e: e["old"].rlike(TITLE))
+    words = F.transform(pairs, lambda e: F.zip_with(parts(e["old"]), parts(e["new"]), lambda a, b: F.struct(F.lower(a).alias("old"), b.alias("new"))))
+    return F.flatten(words)
+
+
+def mention_pattern(words: Column) -> Column:
+    """Matches each of the ``words`` of names, and initials before it; null if
+    there is no word of two letters or more."""
+    whole = F.filter(F.array_distinct(words["old"]), lambda w: w.rlike(r"^\p{L}.*\p{L}$"))
+    either = F.array_join(F.sort_array(whole, asc=False), "|")  # longer ones before their beginnings
+    return F.when(F.size(whole) > 0, F.concat(F.lit(START + r"(?:\p{Lu}\.[ -]?)*+(?=\p{Lu})(?iu:"), either, F.lit(")" + END)))
+
+
+def _renamed(mention: Column, words: Column) -> Column:
+    """A mention with the invented words for its own ones."""
+    first = lambda test: F.get(F.filter(words, test), F.lit(0))["new"]
+    word = F.regexp_extract(mention, r"\p{L}[^ .]*+$", 0)
+    initials = F.substring(mention, F.lit(1), F.length(mention) - F.length(word))
+    initials = _rewritten(initials, r"\p{Lu}", lambda c: F.coalesce(F.substring(first(lambda w: F.startswith(w["old"], F.lower(c))), 1, 1), c))
+    return F.coalesce(F.concat(initials, first(lambda w: w["old"] == F.lower(word))), mention)
+
+
 def replace_entities(spark: SparkSession, documents: DataFrame, key: str, text_col: str = "text",
                      count_col: str | None = None) -> DataFrame:
     """``documents`` with every entity in ``text_col`` replaced, everything else
     in its place. Keeps rows, repeats and other columns; null texts stay null.
-    ``count_col`` names a new column for the number of entities replaced."""
+    ``count_col`` names a new column for the number of entities replaced, names
+    without a title not counted."""
     path = run_path(spark, "entities")
     documents.select(F.xxhash64(text_col).alias("_text"), F.explode(entities(F.col(text_col))).alias("entity")).write.parquet(path)
     found = spark.read.parquet(path)
@@ -163,9 +207,11 @@ def replace_entities(spark: SparkSession, documents: DataFrame, key: str, text_c
         by_text.write.parquet(path)
         rows = rows.join(spark.read.parquet(path), F.xxhash64(text_col) == F.col("_text"), "left").drop("_text")
     draw = lambda e: F.coalesce(F.element_at("_draws", e), F.lit(0))
-    new = F.transform("_found", lambda e: surrogate(e, key, draw(e)))
+    rows = rows.withColumn("_surrogates", F.transform("_found", lambda e: surrogate(e, key, draw(e))))
+    rows = rows.withColumn("_words", name_words(F.col("_found"), F.col("_surrogates"))).withColumn("_mention", mention_pattern(F.col("_words")))
     between = F.split(F.col(text_col), ANY, -1)
-    joined = F.array_join(F.zip_with(between, new, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+    renamed = F.transform(between, lambda part: _rewritten(part, F.col("_mention"), lambda m: _renamed(m, F.col("_words"))))
+    joined = _joined(F.when(F.col("_mention").isNull(), between).otherwise(renamed), F.col("_surrogates"))
     text = F.when(F.size("_found") == 0, F.col(text_col)).otherwise(joined)
     out = rows.withColumn("_new", text)
     columns = [F.col("_new").alias(c) if c == text_col else F.col(f"`{c}`") for c in documents.columns if c != count_col]

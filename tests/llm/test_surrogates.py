@@ -51,6 +51,21 @@ def test_entities_of_a_small_format_stay_distinct(spark, documents):
     assert len(set(new)) == 500 and not set(new) & {*emails, *ssn}
 
 
+def test_whole_names_and_their_mentions_without_a_title(spark, documents):
+    # All people are made up for the test.
+    names = {"Mrs. Anna Maria Smith": "Mrs. Wna Wna Wna", "Mr. John F. Kennedy": "Mr. Wn I. Wn", "Mr. J. Smith": "Mr. I. Wn", "Mr. J.R. O'Hara-Jones": "Mr. I.I. Wn-Wn",
+             "Herr Dr. Karl von der Heide": "Herr Dr. Wn von der Wn", "Monsieur d'Aubray": "Monsieur d'Wn", "Mr. Kim Yong-su": "Mr. Wn Wn"}
+    out = replaced(spark, documents, [f"{n}'s hat. The end" for n in names])
+    for i, form in enumerate(names.values()):
+        form = re.escape(form).replace("W", "[A-Z][a-z]{7}").replace("I", "[A-Z]")
+        assert re.fullmatch(form + "'s hat\\. The end", out[i].text), out[i].text
+    text = "Kennedy came. Mr. John F. Kennedy The Elder met Mrs. Lee. John F. Kennedy, F. Kennedy and KENNEDY's Lee-made smithy; Johnson and john stay"
+    new = replaced(spark, documents, [text])[0].text
+    john, f, kennedy, lee = re.search(r"Mr\. (\w+) (\w)\. (\w+) The Elder met Mrs\. (\w+)\.", new).groups()
+    assert new == (f"{kennedy} came. Mr. {john} {f}. {kennedy} The Elder met Mrs. {lee}. {john} {f}. {kennedy}, {f}. {kennedy} and "
+                   f"{kennedy}'s {lee}-made smithy; Johnson and john stay")
+
+
 def test_used_up_formats_get_longer_surrogates(spark, documents, monkeypatch):
     monkeypatch.setattr(surrogates, "DRAWS", 3)
     numbers = [f"+1 {i:03}" for i in range(1000)]  # every value of the format
