@@ -38,6 +38,9 @@ NAME = rf"{LINK}{PART}(?:(?:-|(?<=\.)|{LINK})(?!{NEW}){PART})*+"
 #: no letter or digit stands before them, which is checked once for all kinds.
 START, END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 PATTERNS = {
+    # First, as a quoted secret can hold what looks like another kind.
+    "quoted": (r"(?<=[\"'])(?<=(?i:token|secret|password|passwd|api[_-]?key)[\"']? ?[=:] ?[\"'])"
+               r"(?=[^\s\"'\p{L}\p{N}]*+[\p{L}\p{N}])[^\s\"']{6,}+(?=[\"'])"),
     "card": rf"(?<![.-])\d{{4}}([ -]?)\d{{4}}\1\d{{4}}\1\d{{1,7}}{END}(?![.-]\d)",
     "ip": rf"(?<!\.)(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){{3}}(?:25[0-5]|2[0-4]\d|1?\d?\d){END}(?!\.\d)",
     "phone": (r"(?<!\+)(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{1,4}(?:[ .-]?\d{2,4}){1,4}"
@@ -47,8 +50,7 @@ PATTERNS = {
     "iban": rf"[A-Z]{{2}}\d{{2}}(?: ?[A-Z0-9]{{4}}){{3,7}}(?: ?[A-Z0-9]{{1,3}})?{END}",
     "woman": rf"(?:{FEMALE_TITLES}){NAME}",
     "man": rf"(?:{MALE_TITLES}){NAME}",
-    "credential": (rf"(?:[0-9a-f]{{32,128}}|AKIA[0-9A-Z]{{16}}|gh[pousr]_[0-9A-Za-z]{{36}}|sk-[0-9A-Za-z]{{20,64}}){END}"
-                   rf"|(?<=[\"'])(?<=(?:token|secret|password|passwd|api_key|apikey) ?[=:] ?[\"'])(?=[^\s\"'\p{{L}}\p{{N}}]*+[\p{{L}}\p{{N}}])[^\s\"']{{6,200}}(?=[\"'])"),
+    "credential": rf"(?:[0-9a-f]{{32,128}}|AKIA[0-9A-Z]{{16}}|gh[pousr]_[0-9A-Za-z]{{36}}|sk-[0-9A-Za-z]{{20,64}}){END}",
 }
 #: Characters that an entity of these kinds starts with, to rule them out at once.
 FIRST = {"card": r"\d", "ip": r"\d", "phone": r"[\d+(]", "social": r"\d", "iban": "[A-Z]", "woman": "[MFSг]", "man": "[MHSг]"}
@@ -71,7 +73,7 @@ def entities(text: Column) -> Column:
 def kind_of(entity: Column) -> Column:
     """The kind of an entity; its context is gone, so the rest are credentials."""
     whole = lambda k: entity.rlike(f"^(?:{PATTERNS[k]})$")
-    kinds = [k for k in PATTERNS if k != "credential"]
+    kinds = [k for k in PATTERNS if k not in ("quoted", "credential")]
     return reduce(lambda rest, k: F.when(whole(k), k).otherwise(rest), reversed(kinds), F.lit("credential"))
 
 
@@ -94,16 +96,17 @@ def _pick(choices: str, digest: Column, i: Column) -> Column:
 
 def _masked(value: Column, digest: Column) -> Column:
     """Every digit and letter replaced by one of its sort, at its place."""
-    hexadecimal = value.rlike("^[0-9a-f]+$")
-
-    def one(c: Column, i: Column) -> Column:
+    def one(c: Column, i: Column, digest: Column, hexadecimal: Column) -> Column:
         return (F.when(c.rlike(r"\p{N}"), _pick("0123456789", digest, i)).when(hexadecimal, _pick("abcdef", digest, i))
                 .when(c.rlike(r"(?=\p{IsCyrillic})\p{Lu}"), _pick("АБВГДЕЖЗИКЛМНОПРСТУФ", digest, i))
                 .when(c.rlike(r"\p{IsCyrillic}"), _pick("абвгдежзиклмнопрстуф", digest, i))
                 .when(c.rlike(r"\p{Lu}"), _pick("ABCDEFGHIJKLMNOPQRSTUVWXYZ", digest, i))
                 .when(c.rlike(r"\p{L}"), _pick("abcdefghijklmnopqrstuvwxyz", digest, i)).otherwise(c))
 
-    return F.array_join(F.transform(F.regexp_extract_all(value, F.lit("(?s)."), F.lit(0)), one), "")
+    # An array of one value makes the digest once, not for every character.
+    once = F.array(F.struct(digest.alias("digest"), value.rlike("^[0-9a-f]+$").alias("hexadecimal")))
+    characters = F.regexp_extract_all(value, F.lit("(?s)."), F.lit(0))
+    return F.array_join(F.flatten(F.transform(once, lambda o: F.transform(characters, lambda c, i: one(c, i, o["digest"], o["hexadecimal"])))), "")
 
 
 def surrogate(entity: Column, key: str, draw: Column) -> Column:

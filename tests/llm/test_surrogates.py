@@ -66,6 +66,18 @@ def test_whole_names_and_their_mentions_without_a_title(spark, documents):
                    f"{kennedy}'s {lee}-made smithy; Johnson and john stay")
 
 
+def test_quoted_secrets_of_any_length_and_spelling(spark, documents):
+    # All secrets are made up for the test.
+    secrets = ["eyJhbGci." + "aB3-_" * 100 + ".c2ln", "Tr0ub4dor&3", "jo@mail.example.org/x9", "x7" * 50_000]
+    names = ["token='{}'", 'API_KEY="{}"', '{{"token": "{}"}}', "Password : '{}'", "'api-key':'{}'"]
+    out = replaced(spark, documents, [n.format(s) for s in secrets for n in names])
+    for i, (secret, name) in enumerate((s, n) for s in secrets for n in names):
+        before, after = name.format("\0").split("\0")
+        new = out[i].text.removeprefix(before).removesuffix(after)
+        assert out[i].n == 1 and before + new + after == out[i].text and len(new) == len(secret), out[i].text[:200]
+        assert sum(a == b for a, b in zip(new, secret, strict=True) if a.isalnum()) < len(secret) / 4 + 3
+
+
 def test_used_up_formats_get_longer_surrogates(spark, documents, monkeypatch):
     monkeypatch.setattr(surrogates, "DRAWS", 3)
     numbers = [f"+1 {i:03}" for i in range(1000)]  # every value of the format
