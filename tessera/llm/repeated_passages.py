@@ -4,7 +4,9 @@ Every string of ``LENGTH`` bytes has an anchor: the position in it whose next
 bytes have the smallest hash. Equal strings have equal anchors, so only strings
 with one anchor meet in a task. There, the suffixes of their surroundings are put
 in order, and longest previous factors tell which strings have an earlier copy.
-Equal surroundings are sorted once, however many texts hold them.
+Equal surroundings are sorted once, however many texts hold them. An anchor with
+more surroundings than a task should sort has its strings told apart by their hashes
+instead, which are counted all over the cluster.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.components import _written
@@ -24,6 +26,8 @@ from tessera.llm.components import _written
 LENGTH = 400
 #: Bytes whose hash makes an anchor, and surroundings that are sorted together.
 GRAM, PLACES_PER_PART = 32, 1_000
+#: Strings whose common bytes are compared first where an anchor has many surroundings.
+NEIGHBOURS = 24
 PLACE = np.uint64((1 << 28) - 1)
 
 
@@ -36,17 +40,22 @@ def _eights(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data) - 7, "<u8", data.tobytes(), strides=(1,)).copy()
 
 
-def places(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(first, strings, anchor): runs of strings with one anchor, by the start
-    of the first, their number, and the hash at the anchor."""
-    if len(data) < LENGTH:
-        return (np.empty(0, np.int64),) * 3
+def _gram_hashes(data: np.ndarray) -> np.ndarray:
     eight, n = _eights(data), len(data) - GRAM + 1
     h = np.zeros(n, np.uint64)
     for i in range(0, GRAM, 8):
         h = (h ^ eight[i:i + n]) * np.uint64(0x9E3779B97F4A7C15)
         h ^= h >> np.uint64(31)
-    least, width, span = (h & ~PLACE) | np.arange(n, dtype=np.uint64), 1, LENGTH - GRAM + 1  # ties go to the first
+    return h
+
+
+def places(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(first, strings, anchor): runs of strings with one anchor, by the start
+    of the first, their number, and the hash at the anchor."""
+    if len(data) < LENGTH:
+        return (np.empty(0, np.int64),) * 3
+    h = _gram_hashes(data)
+    least, width, span = (h & ~PLACE) | np.arange(len(h), dtype=np.uint64), 1, LENGTH - GRAM + 1  # ties go to the first
     while width < span:
         step = min(width, span - width)
         least, width = np.minimum(least[:-step], least[step:]), width + step
@@ -113,6 +122,49 @@ def _runs(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts[np.append(0, cut + 1)], starts[np.append(cut, len(starts) - 1)]
 
 
+def _digests(surroundings: DataFrame, width: int) -> DataFrame:
+    """128-bit hashes of what ``width`` neighbouring strings have in common, for all
+    strings of some surroundings, or those in their ``groups`` of ``NEIGHBOURS``.
+    Strings count by their distance from the anchor, which equal ones share."""
+    columns = ["anchor", "same", "doc_id", "row_key", "first"]
+    chosen = "groups" in surroundings.columns
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, group, low, digests = [], [], [], []
+            for i, (anchor, raw) in enumerate(zip(batch["anchor"].to_numpy().view(np.uint64), batch["bytes"].to_pylist(), strict=True)):
+                at = int(np.argmax(_gram_hashes(np.frombuffer(raw, np.uint8)) == anchor))
+                groups = batch["groups"][i].as_py() if chosen else ()
+                for n in range(max(0, at - len(raw) + LENGTH) // width, at // width + 1):
+                    if not chosen or n * width // NEIGHBOURS in groups:
+                        common = raw[at - n * width:at - (n + 1) * width + 1 + LENGTH]
+                        rows.append(i)
+                        group.append(n)
+                        low.append(at - n * width)
+                        digests.append(hashlib.blake2b(common, digest_size=16, person=n.to_bytes(2, "little")).digest())
+            yield pa.RecordBatch.from_arrays([*(batch[c].take(pa.array(rows, pa.int64())) for c in columns), pa.array(group, pa.int64()),
+                                              pa.array(low, pa.int64()), pa.array(digests, pa.binary())], [*columns, "group", "low", "digest"])
+
+    return surroundings.mapInArrow(digest, ", ".join(f"{c} long" for c in [*columns, "group", "low"]) + ", digest binary")
+
+
+def _factors_by_digest(spark: SparkSession, surroundings: DataFrame) -> DataFrame:
+    """What ``previous_factors`` finds, as (anchor, same, low, high, later), with no
+    task that holds all surroundings of an anchor. Only strings whose neighbours
+    have common bytes in two surroundings are hashed one by one."""
+    surroundings = _written(spark, surroundings, "surroundings")
+    common = _written(spark, _digests(surroundings, NEIGHBOURS).select("anchor", "same", "group", "digest"), "common")
+    shared = common.groupBy("digest").count().filter("count > 1").select("digest")
+    groups = common.join(shared, "digest", "left_semi").groupBy("anchor", "same").agg(F.collect_set("group").alias("groups"))
+    strings = _written(spark, _digests(surroundings.join(groups, ["anchor", "same"]), 1), "strings")
+    place = F.struct("doc_id", "row_key", "first")
+    copies = strings.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("earliest")).filter("n > 1")
+    found = strings.join(copies, "digest").select("anchor", "same", "low", (~place.eqNullSafe(F.col("earliest"))).alias("later"))
+    run = F.col("low") - F.row_number().over(Window.partitionBy("anchor", "same", "later").orderBy("low"))
+    return (found.withColumn("run", run).groupBy("anchor", "same", "later", "run").agg(F.min("low").alias("low"), F.max("low").alias("high"))
+            .select("anchor", "same", "low", "high", "later"))
+
+
 def repeated_spans(spark: SparkSession, documents: DataFrame, keep_first: bool) -> DataFrame:
     """(row_key, spans) of the ``documents`` (doc_id, row_key, text) that hold
     strings to remove: arrays of the first and last start of each run. These are
@@ -132,11 +184,10 @@ def repeated_spans(spark: SparkSession, documents: DataFrame, keep_first: bool)
         find, "doc_id long, row_key long, first long, strings long, anchor long, same long"), "places")
     kinds = found.groupBy("anchor", "same").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "row_key", "first", "strings")).alias("at"))
     kinds = _written(spark, kinds, "kinds")
-    mixed = kinds.groupBy("anchor").count().filter("count > 1").select("anchor")
-    asked = _written(spark, kinds.join(mixed, "anchor", "left_semi").select("anchor", "same", "at.*"), "asked")
-    parts = max(1, math.ceil(asked.count() / PLACES_PER_PART))
-    wanted = asked.groupBy("row_key").agg(F.collect_list(F.struct("doc_id", "anchor", "same", "first", "strings")).alias("asked"))
-    holders = documents.select("row_key", "text").join(wanted, "row_key")
+    mixed = kinds.groupBy("anchor").count().filter("count > 1").select("anchor", (F.col("count") > PLACES_PER_PART).alias("many"))
+    asked = _written(spark, kinds.join(mixed, "anchor").select("anchor", "same", "at.*", "many"), "asked")
+    few, many = asked.filter(~F.col("many")), asked.filter("many")
+    parts = max(1, math.ceil(few.count() / PLACES_PER_PART))
 
     kind = {"part": pa.int64(), "doc_id": pa.int64(), "row_key": pa.int64(), "first": pa.int64(), "anchor": pa.int64(), "same": pa.int64(), "bytes": pa.binary()}
 
@@ -147,6 +198,10 @@ def repeated_spans(spark: SparkSession, documents: DataFrame, keep_first: bool)
                 yield pa.RecordBatch.from_pylist([{**a, "part": a["anchor"] % parts, "row_key": key, "bytes": raw[a["first"]:a["first"] + a["strings"] + LENGTH - 1]}
                                                   for a in asked.as_py()], pa.schema(kind))
 
+    def surroundings(asked: DataFrame) -> DataFrame:
+        wanted = asked.groupBy("row_key").agg(F.collect_list(F.struct("doc_id", "anchor", "same", "first", "strings")).alias("asked"))
+        return documents.select("row_key", "text").join(wanted, "row_key").mapInArrow(cut, ", ".join(f"{c} {'binary' if c == 'bytes' else 'long'}" for c in kind))
+
     def compare(table: pa.Table) -> pa.Table:
         table = table.take(pc.sort_indices(table, [(c, "ascending") for c in ("doc_id", "row_key", "first")], null_placement="at_start"))
         out = {"anchor": [], "same": [], "low": [], "high": [], "later": []}
@@ -158,8 +213,9 @@ def repeated_spans(spark: SparkSession, documents: DataFrame, keep_first: bool)
                         out[c].append(v)
         return pa.table({c: pa.array(v, pa.bool_() if c == "later" else pa.int64()) for c, v in out.items()})
 
-    partly = (holders.mapInArrow(cut, ", ".join(f"{c} {'binary' if c == 'bytes' else 'long'}" for c in kind))
-              .groupBy("part").applyInArrow(compare, "anchor long, same long, low long, high long, later boolean"))
+    partly = surroundings(few).groupBy("part").applyInArrow(compare, "anchor long, same long, low long, high long, later boolean")
+    if not many.isEmpty():
+        partly = partly.unionByName(_factors_by_digest(spark, surroundings(many)))
     none = F.lit(None).cast("long")
     kept = (F.col("at.row_key"), F.col("at.first")) if keep_first else (none, none)
     wholly = kinds.filter("n > 1").select("anchor", "same", F.lit(0).cast("long").alias("low"), (F.col("at.strings") - 1).alias("high"),

@@ -38,3 +38,22 @@ def test_equals_brute_force(spark, documents, monkeypatch, keep_first):
     key = lambda r: tuple(map(repr, r))
     assert sorted(((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in out), key=key) == sorted(brute(rows, keep_first), key=key)
     assert repeated_passages.without_repeated(spark, documents([])).count() == 0
+
+
+@pytest.mark.parametrize("keep_first", [True, False])
+def test_no_task_sorts_all_surroundings_of_a_common_passage(spark, documents, monkeypatch, keep_first):
+    sort = repeated_passages.previous_factors
+
+    def few_only(surroundings):
+        assert len(surroundings) < 40
+        return sort(surroundings)
+
+    monkeypatch.setattr(repeated_passages, "PLACES_PER_PART", 10)
+    monkeypatch.setattr(repeated_passages, "previous_factors", few_only)
+    rng = random.Random(5)
+    prose = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    passage, longer = prose(300), prose(130)
+    rows = [(i, prose(450) + passage + (longer[:95 + i] if i % 4 == 0 else "") + prose(450)) for i in range(60)]
+    out = repeated_passages.without_repeated(spark, documents(rows), keep_first).collect()
+    assert sorted((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in out) == sorted(brute(rows, keep_first))
+    assert sum(r.n_removed > 0 for r in out) > 5
