@@ -2,8 +2,8 @@
 
 Every string of ``LENGTH`` bytes has an anchor: the position in it whose next
 bytes have the smallest hash. Equal strings have equal anchors, so only strings
-with one anchor meet in a task. There, the suffixes of their surroundings are put
-in order, and longest previous factors tell which strings have an earlier copy.
+with one anchor meet in a task. There, the suffixes of their surroundings are ranked
+by their first ``LENGTH`` bytes, and equal ranks tell which strings have a copy.
 Equal surroundings are sorted once, however many texts hold them. An anchor with
 more surroundings than a task should sort has its strings told apart by their hashes
 instead, which are counted all over the cluster.
@@ -99,10 +99,10 @@ def _prefix_ranks(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
 def previous_factors(surroundings: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each of some surroundings, in the order of the collection: the starts
     whose longest previous factor reaches ``LENGTH`` bytes, and the starts that
-    only have a later copy. Both come from the previous and next smaller positions
-    in suffix order. Suffixes with equal prefixes stand there by position, so the
-    previous smaller position is the neighbour above, and the next smaller one
-    lies past the equal prefixes, where no match is long enough."""
+    only have a later copy. The lengths of the factors are not computed: one
+    reaches ``LENGTH`` bytes exactly if an earlier suffix has an equal prefix of
+    that length, so ranks of such prefixes are enough, and cheaper than a whole
+    suffix order. Equal prefixes stand by position; the first has no earlier copy."""
     sizes = np.array([len(s) for s in surroundings])
     text = np.frombuffer(b"".join(surroundings) + bytes(LENGTH + 8), np.uint8)
     ends = np.cumsum(sizes)
