@@ -21,6 +21,8 @@ PASSAGE_BYTES = 512
 #: Bounds of the sample that a classifier is fitted on.
 FIT_DOCUMENTS = 4_000
 FIT_BYTES = 48_000_000
+#: Part of these bytes that one text may take; a larger one is no example.
+LARGEST_SHARE = 1 / 8
 #: Bytes of text that are counted at once.
 BLOCK_BYTES = 1 << 20
 
@@ -164,13 +166,15 @@ class PassageClassifier:
 def fit_quality(documents: DataFrame, labels: DataFrame, most_documents: int = FIT_DOCUMENTS, most_bytes: int = FIT_BYTES,
                 seed: int = 7) -> PassageClassifier:
     """Fits on at most ``most_documents`` labelled documents and ``most_bytes``
-    bytes of their whole texts, taken in the order of a hash of their ids.
+    bytes of their whole texts, taken in the order of a hash of their ids. A text
+    of more than ``LARGEST_SHARE`` of these bytes is left out, so none ends the sample.
     ``documents`` has doc_id and text, ``labels`` doc_id and quality; rows with
     a null in any of these are no examples."""
     order = F.xxhash64("doc_id", F.lit(seed))
     chosen = (labels.filter("doc_id is not null and quality in (0, 1)").select("doc_id", "quality").distinct()
               .orderBy(order, "quality").limit(most_documents))
-    examples = documents.select("doc_id", "text").filter("text is not null").join(F.broadcast(chosen), "doc_id")
+    fits = F.octet_length("text") <= most_bytes * LARGEST_SHARE  # false for null texts too
+    examples = documents.select("doc_id", "text").filter(fits).join(F.broadcast(chosen), "doc_id")
     so_far = Window.orderBy(order, "quality", F.xxhash64("text"))  # over the bounded sample
     bounded = examples.withColumn("_bytes", F.sum(F.octet_length("text")).over(so_far)).filter(F.col("_bytes") <= most_bytes)
 

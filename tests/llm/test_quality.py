@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from tessera.llm import quality
 
@@ -27,6 +28,15 @@ def test_held_out_documents_are_told_apart(spark, documents):
     assert np.mean([(r.score >= 0.3) == good[r.doc_id] for r in held]) >= 0.97
 
 
+def test_a_very_long_text_does_not_end_the_sample(spark, documents, monkeypatch):
+    fitted = []
+    monkeypatch.setattr(quality.PassageClassifier, "fit", lambda self, bags, labels, **_: fitted.append(len(bags)))
+    ids = [r.id for r in spark.range(20).orderBy(F.xxhash64("id", F.lit(7))).collect()]
+    docs = documents([(i, "word " * (5_000 if i == ids[0] else 20)) for i in ids])
+    quality.fit_quality(docs, spark.createDataFrame([(i, i % 2) for i in ids], "doc_id long, quality int"), most_bytes=10_000)
+    assert fitted == [19]
+
+
 def test_without_labels_or_rows(spark, documents):
     docs = documents([(1, "a text")])
     none = spark.createDataFrame([], "doc_id long, quality int")
