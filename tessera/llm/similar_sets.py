@@ -51,18 +51,25 @@ VALUES[65:91] += np.uint64(32)
 VALUES[[0x20, *range(0x09, 0x0E)]] = 0
 
 
-def shingles(text: str | None, words: int = WORDS) -> np.ndarray:
-    """Sorted 64-bit hashes of the distinct shingles of a whole text. A-Z count
-    as lower case; a text of fewer words is one shingle, one without words none."""
-    data = VALUES[np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)]
+def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(hashes, starts, ends) of the words of a text, given as a number for each
+    of its bytes, 0 for white space."""
     inside = np.concatenate([[False], data != 0, [False]])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     first, end = edges[::2], edges[1::2]
     if not len(first):
-        return np.empty(0, np.uint64)
+        return np.empty(0, np.uint64), first, end
     powers, inverses = (t if len(data) <= TABLE else np.cumprod(np.full(len(data), t[0])) for t in (POWERS, INVERSES))
     # Every byte weighs a power by its place in the text; the inverse at the word's start makes that its place in the word.
-    hashed = _mix(np.add.reduceat(data * powers[:len(data)], first) * inverses[first] + (end - first).astype(np.uint64))
+    return _mix(np.add.reduceat(data * powers[:len(data)], first) * inverses[first] + (end - first).astype(np.uint64)), first, end
+
+
+def shingles(text: str | None, words: int = WORDS) -> np.ndarray:
+    """Sorted 64-bit hashes of the distinct shingles of a whole text. A-Z count
+    as lower case; a text of fewer words is one shingle, one without words none."""
+    hashed, _, _ = word_hashes(VALUES[np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)])
+    if not len(hashed):
+        return hashed
     n = max(1, len(hashed) - words + 1)
     total = np.full(n, min(len(hashed), words), np.uint64)
     for i in range(min(len(hashed), words)):
