@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, mixing, order_minhash, quality, repeated_passages, similar_sets, surrogates, topk, warc
+from tessera.llm import adaptive_rules, bpe, mixing, order_minhash, quality, repeated_passages, similar_sets, surrogates, topk, warc
 from tessera.session import run_path
 
 
@@ -98,3 +98,10 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     more than once, as counts and a digest."""
     left = repeated_passages.without_repeated(spark, _read(spark, root, "documents"), keep_first=False)
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def judged_documents(spark: SparkSession, root: str) -> DataFrame:
+    """What the quality rules count in every document, and whether it is kept under
+    the limits of its language and source."""
+    judged = adaptive_rules.judge_documents(spark, _read(spark, root, "documents").select("doc_id", "lang", "source", "text"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
