@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 def by_ticker():
@@ -87,12 +87,16 @@ def with_atr(df: DataFrame, period: int = 14, column: str = "atr") -> DataFrame:
     if period < 2:
         raise ValueError("ATR period must be at least 2")
     df = with_bar_number(with_true_range(df))
+    seed = F.avg("tr").over(_trailing(period))
+    return with_recursive_average(df, "tr", F.col("bar_no") - (period + 1), seed, period, column)
+
+
+def with_recursive_average(df: DataFrame, value: str, k: Column, seed: Column, period: int, column: str) -> DataFrame:
+    """``seed`` on the bar with ``k`` = 0, then ``((period-1) * previous + value) /
+    period`` on the bars with ``k`` = 1, 2, ... in date order; null before."""
     q = (period - 1) / period
     epoch_len = wilder_epoch(period)
-    start = period + 1
-    k = F.col("bar_no") - start
-    seed = F.avg("tr").over(_trailing(period))
-    x = F.when(k == 0, seed).when(k > 0, F.col("tr") / period)
+    x = F.when(k == 0, seed).when(k > 0, F.col(value) / period)
     df = (df.withColumn("_atr_x", x)
           .withColumn("_atr_epoch", F.when(k >= 0, F.floor(k / epoch_len)))
           .withColumn("_atr_off", F.when(k >= 0, k % epoch_len)))
@@ -102,9 +106,9 @@ def with_atr(df: DataFrame, period: int = 14, column: str = "atr") -> DataFrame:
     df = df.withColumn("_atr_local", F.pow(F.lit(q), F.col("_atr_off")) * F.sum(scaled).over(in_epoch))
     prior = by_ticker().rowsBetween(Window.unboundedPreceding, -1)
     carry = F.last(F.when(F.col("_atr_off") == epoch_len - 1, F.col("_atr_local")), ignorenulls=True).over(prior)
-    atr = F.when(k >= 0, F.col("_atr_local")
-                 + F.coalesce(F.pow(F.lit(q), F.col("_atr_off") + 1) * carry, F.lit(0.0)))
-    return df.withColumn(column, atr).drop("_atr_x", "_atr_epoch", "_atr_off", "_atr_local")
+    average = F.when(k >= 0, F.col("_atr_local")
+                     + F.coalesce(F.pow(F.lit(q), F.col("_atr_off") + 1) * carry, F.lit(0.0)))
+    return df.withColumn(column, average).drop("_atr_x", "_atr_epoch", "_atr_off", "_atr_local")
 
 
 def with_average_volume(df: DataFrame, n: int = 20, column: str = "adv_20") -> DataFrame:

@@ -28,7 +28,7 @@ from tessera.operators.universe import load_universe
 from tessera.session import run_path
 from tessera.settings import DEFAULT, Settings
 from tessera.sources import registry as reg
-from tessera.sources.store import write_by_sector
+from tessera.sources.store import write_by_sector, write_table
 from tessera.sources.tables import Tables
 
 # Hyperparameter grid of the tournament: (tree depth, learning rate) per trial id.
@@ -197,10 +197,12 @@ def run_tournament(spark: SparkSession, features: DataFrame, registry: str, tria
 
 
 def write_feature_store(features: DataFrame, path: str) -> DataFrame:
-    """Write the feature table by sector, refusing to replace it with nothing."""
-    if features.isEmpty():
+    """Write the feature table by sector, refusing to replace it with nothing. The
+    features are computed once, into a staging folder."""
+    staged = materialize(features.hint("rebalance", "sector"), "features-stage")
+    if staged.isEmpty():
         raise ValueError("empty feature table: refusing to overwrite the feature store")
-    write_by_sector(features, path)
+    write_table(staged, path, "sector", rebalance=False)
     return features.sparkSession.read.parquet(path)
 
 
