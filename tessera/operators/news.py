@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.functions.columns import strip, utc_date, utc_month
 from tessera.functions.sentiment import reply_score, scoring_prompt, scoring_request
@@ -50,15 +51,19 @@ def sentiment_requests(news: DataFrame, model: str, system_prompt: str) -> DataF
             .select("text", "prompt", "request", "headlines"))
 
 
+def latest_replies(replies: DataFrame) -> DataFrame:
+    """(headline_id, requested_at, score) of each headline's latest reply; the
+    score is null on any failure."""
+    latest = (replies.groupBy("headline_id")
+              .agg(F.max_by(F.struct("status", "body"), "requested_at").alias("_r"), F.max("requested_at").alias("requested_at")))
+    return latest.select("headline_id", "requested_at", reply_score(F.col("_r.body"), F.col("_r.status")).alias("score"))
+
+
 def parse_replies(replies: DataFrame) -> DataFrame:
     """One score per headline from its latest reply; every failure scores a
     neutral 0.0 with ``ok = false``."""
-    latest = (replies.groupBy("headline_id")
-              .agg(F.max_by(F.struct("status", "body"), "requested_at").alias("_r")))
-    score = reply_score(F.col("_r.body"), F.col("_r.status"))
-    return (latest.withColumn("_s", score)
-            .select("headline_id", F.coalesce("_s", F.lit(0.0)).alias("score"),
-                    F.col("_s").isNotNull().alias("ok")))
+    return latest_replies(replies).select("headline_id", F.coalesce("score", F.lit(0.0)).alias("score"),
+                                          F.col("score").isNotNull().alias("ok"))
 
 
 def reply_scores_by_day(news: DataFrame, replies: DataFrame) -> DataFrame:
@@ -139,26 +144,29 @@ def approx_news_distinct(news: DataFrame, rsd: float = 0.01) -> DataFrame:
                  F.approx_count_distinct(normalized_text(), rsd).alias("texts")))
 
 
-def score_texts(requests: DataFrame, scorer, batch_rows: int = 512, in_flight: int = 20) -> DataFrame:
-    """Score each distinct text with a caller-supplied batch scorer.
+def ask_scorer(requests: DataFrame, scorer, batch_rows: int = 512, in_flight: int = 20) -> DataFrame:
+    """``requests`` (text and more) with the ``score`` that a caller-supplied batch
+    scorer gives each text.
 
     ``scorer`` maps a pandas Series of texts to a Series of floats (an HTTP
     client to a scoring service, a local model, or the offline lexicon). It
     runs inside ``mapInPandas`` on at most ``batch_rows`` texts a call, with up
     to ``in_flight`` calls at once per task, so it has to be thread-safe. A call
     that fails is repeated on each half of its texts: only the text at fault,
-    or one with a non-numeric score, is neutral (0.0).
+    or one with a score that is no finite number, gets null.
     """
     from concurrent.futures import ThreadPoolExecutor
 
+    import numpy as np
     import pandas as pd
 
     def scored(texts):
         try:
-            return pd.to_numeric(pd.Series(scorer(texts), index=texts.index), errors="coerce").fillna(0.0).astype("float64")
+            found = pd.to_numeric(pd.Series(scorer(texts), index=texts.index), errors="coerce").astype("float64")
+            return found.where(np.isfinite(found))
         except Exception:
             if len(texts) == 1:
-                return pd.Series(0.0, index=texts.index)
+                return pd.Series(np.nan, index=texts.index)
             half = len(texts) // 2
             return pd.concat([scored(texts.iloc[:half]), scored(texts.iloc[half:])])
 
@@ -166,10 +174,38 @@ def score_texts(requests: DataFrame, scorer, batch_rows: int = 512, in_flight: i
         with ThreadPoolExecutor(in_flight) as pool:
             for pdf in batches:
                 parts = [pdf["text"].iloc[i:i + batch_rows] for i in range(0, len(pdf), batch_rows)]
-                for texts, scores in zip(parts, pool.map(scored, parts)):
-                    yield pd.DataFrame({"text": texts, "score": scores})
+                if parts:
+                    yield pdf.assign(score=pd.concat(list(pool.map(scored, parts))))
+
+    schema = T.StructType([*requests.schema.fields, T.StructField("score", T.DoubleType())])
+    return requests.mapInPandas(run, schema).withColumn("score", F.nanvl("score", F.lit(None).cast("double")))
 
-    return requests.select("text").mapInPandas(run, "text string, score double")
+
+def score_texts(requests: DataFrame, scorer, batch_rows: int = 512, in_flight: int = 20) -> DataFrame:
+    """(text, score) from ``ask_scorer``; a text without a score is neutral (0.0)."""
+    return ask_scorer(requests.select("text"), scorer, batch_rows, in_flight).withColumn("score", F.coalesce("score", F.lit(0.0)))
+
+
+def headline_origins(news: DataFrame, replies: DataFrame) -> DataFrame:
+    """(headline_id, origin, reply_score, text_key, text) for every story: where its
+    sentiment comes from.
+
+    ``blank``: no headline. ``reply``: its latest reply holds a score. ``copy``: another
+    story with the same anonymised text has such a reply; the latest one counts, then the
+    smallest id. ``scorer``: all others, the only ones with ``text``. Texts are matched by
+    their digest, so long ones don't travel."""
+    text = F.when(strip("headline") != "", strip(anonymize("headline", "ticker")))
+    stories = unique_stories(news).select("headline_id", text.alias("text")).withColumn("text_key", F.md5("text"))
+    own = latest_replies(replies).where("score is not null")
+    stories = stories.join(own, "headline_id", "left")
+    newest = F.struct("requested_at", -F.col("headline_id"))
+    shared = (stories.where("score is not null and text is not null").groupBy("text_key")
+              .agg(F.max_by("score", newest).alias("copied")))
+    origin = (F.when(F.col("text").isNull(), "blank").when(F.col("score").isNotNull(), "reply")
+              .when(F.col("copied").isNotNull(), "copy").otherwise("scorer"))
+    found = stories.join(shared, "text_key", "left").withColumn("origin", origin)
+    return found.select("headline_id", "origin", F.when(F.col("origin") != "blank", F.coalesce("score", "copied")).alias("reply_score"),
+                        "text_key", F.when(F.col("origin") == "scorer", F.col("text")).alias("text"))
 
 
 def score_headlines(news: DataFrame, scorer) -> DataFrame:
