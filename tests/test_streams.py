@@ -131,3 +131,41 @@ def test_decision_stream_writes_each_decision_once(spark, small_root, newest_fir
     assert got.count() == got.select("decision_id").distinct().count()
     expected = decide(snap, accounts, holdings).select(*cols).collect()
     assert_same_rows(got.select(*cols), expected, keys=["account_id", "ticker", "date"])
+
+
+def test_stop_alerts_equal_sql(spark, root, con):
+    from tessera.plans.streams import STOP_ALERTS_SQL, stop_alert_stream
+    assert_same_rows(stop_alert_stream(spark, root), con.execute(STOP_ALERTS_SQL).fetchall(), keys=["decision_id"])
+
+
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_stop_alerts_follow_restated_and_late_bars(spark, tmp_path, newest_first):
+    import datetime as dt
+
+    from tessera.streaming.stops import stop_alerts
+    day = lambda i: dt.date(2024, 1, 1) + dt.timedelta(i)
+    bar = lambda i, low, close=100.0, late=0: ("T", day(i), 100.0, 101.0, low, close, 10, dt.datetime(2024, 1, 1) + dt.timedelta(i + late))
+    # Made-up bars with a true range of 2: the stop of day 15 is 96.
+    calm = [bar(i, 99.0) for i in range(30)]
+    feed, folder = str(tmp_path / "feed"), str(tmp_path / "work")
+    orders = spark.createDataFrame([(1, 7, "T", day(15)), (2, 8, "T", day(15)), (3, 7, "T", day(5)), (4, 7, "U", day(15))],
+                                   "decision_id long, account_id long, ticker string, date date")
+
+    def run(*rows):
+        if rows:
+            spark.createDataFrame(rows, BARS).coalesce(1).write.mode("append").parquet(feed)
+        return {(r.decision_id, r.stop, r.alert_date, r.low) for r in stop_alerts(spark, feed, orders, folder).collect()}
+
+    if newest_first:
+        assert run(*calm[15:]) == set()
+        assert run(*calm[:15], calm[20]) == set()
+    else:
+        assert run(*calm, calm[20]) == set()
+    hit = lambda i, low: {(1, 96.0, day(i), low), (2, 96.0, day(i), low)}
+    assert run(bar(25, 90.0, late=1)) == hit(25, 90.0)
+    assert run(bar(20, 95.0, late=9)) == hit(20, 95.0)  # moved
+    assert run(bar(20, 94.0, late=3)) == hit(20, 95.0)  # an older version, late
+    assert run(bar(20, 99.0, late=10)) == hit(25, 90.0)
+    assert run(bar(25, 96.5, late=2)) == set()  # withdrawn
+    assert run() == set()
+    assert run(bar(15, 99.0, close=None, late=20), bar(26, 50.0, late=3)) == set()  # the entry bar is gone
