@@ -239,14 +239,15 @@ def evaluate(spark: SparkSession, trials: DataFrame, features: DataFrame, return
 
 
 def train_candidates(spark: SparkSession, features: DataFrame, registry: str, settings: Settings = DEFAULT,
-                     trial_id: int = 3, parallelism: int = 4) -> list[dict]:
+                     winners: dict[str, int] | None = None, parallelism: int = 4) -> list[dict]:
     """Fit one class-weighted model per sector on all labelled rows and
-    register each as a candidate; fits run concurrently."""
+    register each as a candidate; fits run concurrently. ``winners`` names a
+    sector's winning trial, whose parameters its model takes; else the last of ``GRID``."""
     label = label_column(settings)
-    depth, rate = GRID[trial_id]
     sectors = _sectors(features, label, 1)
 
     def fit(sector):
+        depth, rate = GRID[(winners or {}).get(sector, len(GRID) - 1)]
         return sector, om.train_model(features.where(F.col("sector") == sector), FEATURE_COLUMNS, label,
                                       depth, rate, settings.final_rounds)
 
@@ -411,6 +412,11 @@ def select_features_job(spark: SparkSession, root: str, settings: Settings = DEF
                                                    "kept_clusters array<int>, kept_all boolean")
 
 
+def winning_trials(trials: DataFrame) -> dict[str, int]:
+    """sector -> the trial that won its tournament."""
+    return {r["sector"]: r["trial_id"] for r in otr.best_trial(otr.daily_trial_returns(trials)).collect()}
+
+
 def _trial_features(spark, root, settings):
     from tessera.plans.trials import close_returns
     t = Tables(spark, root)
@@ -423,7 +429,7 @@ def bootstrap_sharpe(spark: SparkSession, root: str, settings: Settings = DEFAUL
     paired with resampled equal-weight benchmark returns."""
     t, feats, rets = _trial_features(spark, root, settings)
     registry = run_path(spark, "registry")
-    train_candidates(spark, feats, registry, settings)
+    train_candidates(spark, feats, registry, settings, winning_trials(t.trial_returns))
     bench = otr.sector_benchmark(t.trial_returns, rets)
     out = []
     for sector, (model, cols) in sorted(reg.load_models(spark, registry, reg.CANDIDATE).items()):
@@ -439,7 +445,7 @@ def promote_candidates(spark: SparkSession, root: str, settings: Settings = DEFA
     Sharpe, promote the passers, and return the registry afterwards."""
     t, feats, rets = _trial_features(spark, root, settings)
     registry = run_path(spark, "registry")
-    train_candidates(spark, feats, registry, settings)
+    train_candidates(spark, feats, registry, settings, winning_trials(t.trial_returns))
     evaluate(spark, t.trial_returns, feats, rets, registry, settings)
     return reg.read_registry(spark, registry).select("sector", "version", "stage", "features", "dsr",
                                                       "bootstrap_sharpe")
@@ -477,7 +483,7 @@ def evaluate_candidates(spark: SparkSession, root: str, settings: Settings = DEF
     from tessera.operators.reports import performance_summary
     t, feats, rets = _trial_features(spark, root, settings)
     registry = run_path(spark, "registry")
-    train_candidates(spark, feats, registry, settings)
+    train_candidates(spark, feats, registry, settings, winning_trials(t.trial_returns))
     decided = evaluate(spark, t.trial_returns, feats, rets, registry, settings)
     champ = otr.champion_daily(otr.daily_trial_returns(t.trial_returns)).select("sector", "date", "ret")
     return decided.join(performance_summary(champ, settings.periods_per_year), "sector", "left")
