@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tessera.plans import ledger, news, orders, research, trials, universe
+from tessera.plans import audits, ledger, news, orders, research, trials, universe
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -54,6 +54,11 @@ CASES = [
     (trials.drawdown_episodes, trials.DRAWDOWN_EPISODES_SQL, ["sector", "trial_id", "episode"]),
     (ledger.decision_hit_rate, ledger.DECISION_HIT_RATE_SQL, ["month"]),
     (universe.stale_bars, universe.STALE_BARS_SQL, ["ticker"]),
+    (audits.lookahead_audit, audits.LOOKAHEAD_AUDIT_SQL, ["year"]),
+    (audits.news_event_study, audits.NEWS_EVENT_STUDY_SQL, ["tone", "offset"]),
+    (audits.ledger_profit, audits.LEDGER_PROFIT_SQL, ["account_id", "date"]),
+    (audits.account_value_at_risk, audits.ACCOUNT_VALUE_AT_RISK_SQL, ["account_id"]),
+    (audits.reconcile_holdings, audits.RECONCILE_HOLDINGS_SQL, ["account_id", "ticker", "day"]),
     (news.sentiment_information_coefficient, news.SENTIMENT_INFORMATION_COEFFICIENT_SQL, ["sector", "month"]),
 ]
 
