@@ -83,9 +83,11 @@ def with_next(spark: SparkSession, df: DataFrame, order: str, columns: list[str]
     rows = df.withColumn("_place", place).withColumn("_bucket", bucket)
     before = F.pmod(F.col("_bucket") - 1, F.lit(max(1, len(bounds))))
     first = F.get(starts, F.col("_bucket")) == F.col("_place")
-    own = F.struct(F.col("_bucket").alias("bucket"), F.lit(False).alias("guard"))
-    rows = rows.withColumn("_in", F.explode(F.when(first, F.array(own, F.struct(before.alias("bucket"), F.lit(True).alias("guard")))).otherwise(F.array(own))))
-    in_order = Window.partitionBy("_in.bucket").orderBy("_in.guard", "_place", F.xxhash64(*columns))
-    for c in columns:
-        rows = rows.withColumn(f"next_{c}", F.lead(c).over(in_order))
-    return rows.filter("not _in.guard").drop("_in", "_place", "_bucket")
+    # Twice the bucket, plus 1 for a copy that only ends the bucket before.
+    seats = F.when(first, F.array(2 * F.col("_bucket"), 2 * before + 1)).otherwise(F.array(2 * F.col("_bucket")))
+    rows = rows.withColumn("_seat", F.explode(seats)).withColumn("_tie", F.xxhash64(*columns))
+    rows = rows.withColumns({"_bucket": F.floor(F.col("_seat") / 2), "_guard": F.col("_seat") % 2})
+    # One window over plain columns: Spark then moves every row once for all of them.
+    in_order = Window.partitionBy("_bucket").orderBy("_guard", "_place", "_tie")
+    rows = rows.select("*", *[F.lead(c).over(in_order).alias(f"next_{c}") for c in columns])
+    return rows.where("_guard = 0").drop("_seat", "_tie", "_guard", "_bucket", "_place")

@@ -36,3 +36,9 @@ def test_next_rows_go_around(spark, documents):
     assert om.with_next(spark, df.limit(0), "doc_id", ["text"]).count() == 0
     odd = om.with_next(spark, documents([(None, "n"), (5, "a"), (5, "a")]), "doc_id", ["text"])
     assert sorted(r.next_text for r in odd.collect()) == ["a", "a", "n"]
+
+
+def test_next_rows_take_one_exchange(spark, documents):
+    df = om.with_next(spark, documents([(i, f"text {i}") for i in range(50)]), "doc_id", ["text", "lang"])
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
