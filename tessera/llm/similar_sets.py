@@ -7,6 +7,8 @@ An index then finds every link between classes: each set lists its rarest
 shingles with their positions, a shingle's list is cut into blocks of equal set
 size ordered by position, and a probing set skips blocks of other sizes and the
 rest of a block from the position on at which too few shingles are left.
+Before whole sets are compared, their parity bits are: two to four bits a shingle
+that show how many shingles two sets differ in at least.
 """
 
 from __future__ import annotations
@@ -28,8 +30,8 @@ PERCENT = 75
 COUNTERS = 1 << 20
 #: Combined minima that propose a leader, and the minima in each.
 LEADER_KEYS, MINIMA = 6, 3
-#: Members of a group that a set asks after its leader's no.
-HEADS = 8
+#: Members of a group that a set is held against after its leader's no, and those it asks: the nearest by their bits.
+HEADS, ASKED = 64, 2
 #: Sets per part of the index, and candidate pairs held at once.
 SETS_PER_PART, PAIRS_AT_ONCE = 8_000, 2_000_000
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -77,6 +79,20 @@ def shingles(text: str | None, words: int = WORDS) -> np.ndarray:
     return np.unique(total)
 
 
+def parity_bits(s: np.ndarray) -> np.ndarray:
+    """For each value of the lowest bits of a shingle's hash, whether an odd number of shingles has it."""
+    width = 1 << max(6, (2 * len(s)).bit_length())
+    return np.packbits(np.bincount((s & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1 == 1)
+
+
+def least_difference(a: np.ndarray, b: np.ndarray) -> int:
+    """How many shingles two sets differ in at least, by their bits: one shingle
+    changes one bit. The longer bits are folded to the length of the shorter."""
+    n = min(len(a), len(b))
+    a, b = (np.bitwise_xor.reduce(x.reshape(-1, n), axis=0) for x in (a, b))
+    return int(np.bitwise_count(a ^ b).sum())
+
+
 def _over_texts(df: DataFrame, made: Callable[[int, np.ndarray], dict | None], schema: str, arrow: pa.Schema) -> DataFrame:
     """One row or none per (id, text), made from the text's shingles."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,9 +127,9 @@ def shingle_counts(documents: DataFrame) -> np.ndarray:
 
 def describe_sets(documents: DataFrame, counts: np.ndarray) -> DataFrame:
     """Per document: size and key of its set (equal sets, equal keys), keys that
-    alike sets are likely to share, and the rarest shingles, enough of them that
-    linked sets have one in common."""
-    arrow = pa.schema([("doc_id", pa.int64()), ("size", pa.int64()), ("set_key", pa.int64()), ("alike", pa.list_(pa.int64())), ("rare", pa.binary())])
+    alike sets are likely to share, parity bits, and the rarest shingles, enough of
+    them that linked sets have one in common."""
+    arrow = pa.schema([("doc_id", pa.int64()), ("size", pa.int64()), ("set_key", pa.int64()), ("alike", pa.list_(pa.int64())), ("bits", pa.binary()), ("rare", pa.binary())])
 
     # The shingles are hashes already, so the one nearest to a random number is as good as any other minimum.
     spread = _mix(np.arange(1, LEADER_KEYS * MINIMA + 1, dtype=np.uint64))
@@ -126,9 +142,25 @@ def describe_sets(documents: DataFrame, counts: np.ndarray) -> DataFrame:
         n = len(s) - math.ceil(len(s) * PERCENT / 100) + 1
         order = np.argsort(counts[(s & np.uint64(COUNTERS - 1)).astype(np.int64)], kind="stable")[:n]
         return {"doc_id": doc_id, "size": len(s), "set_key": int(_mix(s).sum(dtype=np.uint64).astype(np.int64)),
-                "alike": alike.view(np.int64).tolist(), "rare": s[order].tobytes()}
+                "alike": alike.view(np.int64).tolist(), "bits": parity_bits(s).tobytes(), "rare": s[order].tobytes()}
+
+    return _over_texts(documents, made, "doc_id long, size long, set_key long, alike array<long>, bits binary, rare binary", arrow)
+
+
+def likely(spark: SparkSession, pairs: DataFrame, bits: DataFrame, name: str) -> DataFrame:
+    """``pairs`` (a, b) of set keys without those whose bits rule out a link, and
+    ``apart``, the share of both sets that differs at least. ``bits`` has set_key,
+    size and bits of every set."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [[np.frombuffer(x.as_py(), np.uint8) for x in batch[c]] for c in ("a_bits", "b_bits")]
+            least = pa.array([least_difference(a, b) for a, b in zip(*columns, strict=True)], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], batch["sizes"], least], ["a", "b", "sizes", "least"])
 
-    return _over_texts(documents, made, "doc_id long, size long, set_key long, alike array<long>, rare binary", arrow)
+    both = pairs.join(bits.toDF("a", "a_size", "a_bits"), "a").join(bits.toDF("b", "b_size", "b_bits"), "b")
+    both = both.select("a", "b", (F.col("a_size") + F.col("b_size")).alias("sizes"), "a_bits", "b_bits")
+    near = both.mapInArrow(run, "a long, b long, sizes long, least long").filter(F.col("least") * (100 + PERCENT) <= F.col("sizes") * (100 - PERCENT))
+    return _written(spark, near.select("a", "b", (F.col("least") / F.col("sizes")).alias("apart")), name)
 
 
 def verified(spark: SparkSession, documents: DataFrame, holders: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -136,11 +168,10 @@ def verified(spark: SparkSession, documents: DataFrame, holders: DataFrame, pair
     ``holders`` names a document for each key; only asked ones are read again."""
     asked = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct().join(holders, "set_key")
     asked = _written(spark, asked.select("set_key", F.col("holder").alias("doc_id")), "asked")
-    arrow = pa.schema([("doc_id", pa.int64()), ("items", pa.list_(pa.int32()))])
-    # 32 bits tell the shingles of two documents apart; they also halve what the join moves.
-    made = lambda i, s: {"doc_id": i, "items": (s >> np.uint64(32)).astype(np.uint32).view(np.int32)}
+    arrow = pa.schema([("doc_id", pa.int64()), ("items", pa.list_(pa.int64()))])
+    made = lambda i, s: {"doc_id": i, "items": s.view(np.int64)}
     texts = documents.select("doc_id", "text").join(asked.select("doc_id"), "doc_id", "left_semi")
-    sets = _over_texts(texts, made, "doc_id long, items array<int>", arrow).join(asked, "doc_id")
+    sets = _over_texts(texts, made, "doc_id long, items array<long>", arrow).join(asked, "doc_id")
     sets = _written(spark, sets.select("set_key", "items"), "sets")
     both = (pairs.join(sets.toDF("b", "b_items"), "b").join(sets.toDF("a", "a_items"), "a")
             .withColumn("shared", F.size(F.array_intersect("a_items", "b_items"))))
@@ -231,7 +262,8 @@ def near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
     rows = _written(spark, describe_sets(documents, counts), "described")
     sets = rows.filter("size > 0 and doc_id is not null").groupBy("set_key").agg(F.min("doc_id").alias("holder"))
     sets = _written(spark, sets, "holders")
-    held = rows.join(sets, (rows.set_key == sets.set_key) & (rows.doc_id == sets.holder), "left_semi")
+    held = rows.join(sets, (rows.set_key == sets.set_key) & (rows.doc_id == sets.holder), "left_semi").dropDuplicates(["set_key"])
+    bits = _written(spark, held.select("set_key", "size", "bits"), "bits")
 
     # A leader is the set that shares the most keys with the most others: edited copies
     # resemble their original more than one another, so one near it links to most.
@@ -241,21 +273,23 @@ def near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
     met = _written(spark, met.select("set_key", "n", F.explode("alike").alias("alike")), "met")
     leaders = met.groupBy("alike").agg(F.max_by("set_key", F.struct("n", "set_key")).alias("leader"))
     asked = met.join(leaders, "alike").filter("leader != set_key").select(F.col("leader").alias("a"), F.col("set_key").alias("b")).distinct()
-    led = _written(spark, verified(spark, documents, sets, asked), "led")
+    led = _written(spark, verified(spark, documents, sets, likely(spark, asked, bits, "asked")), "led")
     # Two edited copies can be further apart than either is from their original, so a
-    # set left out asks more members of the foremost group that it meets: the most
-    # central of each of HEADS parts.
+    # set left out asks more members of the foremost group that it meets: the nearest
+    # of the most central ones of HEADS parts.
     placed = met.join(_groups(spark, led), "set_key", "left").withColumn("group", F.coalesce("group", "set_key"))
     placed = _written(spark, placed, "placed")
     heads = placed.groupBy(F.col("group").alias("first"), F.pmod("set_key", F.lit(HEADS))).agg(F.max_by("set_key", F.struct("n", "set_key")).alias("a"))
     tops = placed.groupBy("group").agg(F.max("n").alias("top"))
     foremost = placed.join(tops, "group").groupBy("alike").agg(F.max_by("group", F.struct("top", "group")).alias("first"))
     again = placed.join(foremost, "alike").filter("first != group").select("first", F.col("set_key").alias("b")).distinct().join(heads, "first").select("a", "b")
-    led = led.unionByName(_written(spark, verified(spark, documents, sets, again.join(asked, ["a", "b"], "left_anti")), "led_again"))
+    near = likely(spark, again.join(asked, ["a", "b"], "left_anti"), bits, "again").groupBy("b").agg(F.sort_array(F.collect_list(F.struct("apart", "a"))).alias("heads"))
+    near = near.select("b", F.explode(F.slice("heads", 1, ASKED)["a"]).alias("a"))
+    led = led.unionByName(_written(spark, verified(spark, documents, sets, near), "led_again"))
     groups = _groups(spark, led)
 
     grouped = held.select("set_key", "size", "rare").join(groups, "set_key", "left").withColumn("group", F.coalesce("group", "set_key"))
-    pairs = _written(spark, index_pairs(grouped, max(1, math.ceil(sets.count() / SETS_PER_PART))), "pairs")
+    pairs = likely(spark, index_pairs(grouped, max(1, math.ceil(sets.count() / SETS_PER_PART))), bits, "pairs")
     links = led.unionByName(verified(spark, documents, sets, pairs))
 
     # Ids that several texts carry tie those texts' sets together.

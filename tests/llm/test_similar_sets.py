@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from tessera.llm import similar_sets
@@ -52,7 +53,7 @@ def test_equals_brute_force(spark, documents, monkeypatch, leaders):
     monkeypatch.setattr(similar_sets, "SETS_PER_PART", 40)
     monkeypatch.setattr(similar_sets, "PAIRS_AT_ONCE", 50)
     if not leaders:  # the index alone has to find every link
-        monkeypatch.setattr(similar_sets, "verified", lambda s, d, h, p, f=similar_sets.verified: f(s, d, h, p) if "pairs" in str(p.inputFiles()[:1]) else p.limit(0))
+        monkeypatch.setattr(similar_sets, "verified", lambda s, d, h, p, f=similar_sets.verified: f(s, d, h, p) if "pairs" in str(p.inputFiles()[:1]) else p.select("a", "b").limit(0))
     assert sorted(map(tuple, similar_sets.near_duplicates(spark, documents(rows)).collect())) == brute(rows)
 
 
@@ -62,3 +63,13 @@ def test_repeated_and_missing_ids_and_no_rows(spark, documents):
     assert sorted((str(r.doc_id), str(r.component_id)) for r in out.collect()) == [
         ("3", "3"), ("7", "3"), ("7", "3"), ("7", "3"), ("9", "3"), ("None", "3"), ("None", "None")]
     assert similar_sets.near_duplicates(spark, documents([])).count() == 0
+
+
+def test_bits_never_show_more_differences_than_there_are():
+    rng = np.random.default_rng(4)
+    for n, m, shared in [(1, 1, 0), (1, 1, 1), (40, 90, 30), (400, 420, 390), (5_000, 300, 300), (900, 900, 100)]:
+        common, a, b = (rng.integers(0, 1 << 63, k, np.uint64) for k in (shared, n - shared, m - shared))
+        a, b = np.append(common, a), np.append(common, b)
+        least = similar_sets.least_difference(similar_sets.parity_bits(a), similar_sets.parity_bits(b))
+        assert least <= n + m - 2 * shared
+        assert (least > (n + m) / 7) == (100 * shared < 75 * (n + m - shared)), "far from the limit, the bits decide"
