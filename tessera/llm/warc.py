@@ -10,6 +10,7 @@ which passes, goes on from there and reports the bytes between as a gap.
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 import zlib
 from collections.abc import Iterator
@@ -23,8 +24,11 @@ from tessera.session import run_path
 
 #: Payloads below so many bytes are stored again rather than referred to.
 LEAST_REVISIT_BYTES = 100
-#: Records per archive file, so that a reading task can hold one file.
-RECORDS_PER_FILE = 5_000
+#: Records and payload bytes per archive file, so that a reading task can hold one
+#: file. A payload above that has a file of its own.
+RECORDS_PER_FILE, FILE_BYTES = 5_000, 256 << 20
+#: Bytes of a gzip archive that are unpacked at once.
+BLOCK = 1 << 16
 
 RECORD = pa.schema([
     ("path", pa.string()), ("offset", pa.int64()), ("length", pa.int64()), ("kind", pa.string()), ("reason", pa.string()),
@@ -59,10 +63,11 @@ def _header(name: str, value: Column) -> Column:
     return F.coalesce(F.concat(F.lit(f"{name}: "), safe, F.lit("\r\n")), F.lit(""))
 
 
-def write_archives(records: DataFrame, path: str, records_per_file: int = RECORDS_PER_FILE) -> None:
+def write_archives(records: DataFrame, path: str, records_per_file: int = RECORDS_PER_FILE, file_bytes: int = FILE_BYTES) -> None:
     """Writes rows of id, uri, date, payload, digest, record_type and refers_to
-    as uncompressed archives. A revisit keeps its HTTP headers (with the full
-    payload's length) but no payload."""
+    as uncompressed archives in the new folder ``path``. A revisit keeps its HTTP
+    headers (with the full payload's length) but no payload. Small, large and huge
+    payloads go to files of their own, with ever fewer records in each."""
     urn = lambda c: F.concat(F.lit("<urn:record:"), F.coalesce(F.col(c).cast("string"), F.lit("none")), F.lit(">"))
     revisit = F.col("record_type") == "revisit"
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
@@ -76,8 +81,12 @@ def write_archives(records: DataFrame, path: str, records_per_file: int = RECORD
         _header("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.col("digest"))),
         _header("Content-Type", F.lit("application/http; msgtype=response")),
         _header("Content-Length", F.octet_length(block).cast("string")), F.lit("\r\n"))
-    (records.select(F.concat(head, block).alias("value")).write
-     .option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", records_per_file).text(path))
+    size, above, mode = F.coalesce(F.octet_length("payload"), F.lit(0)), -1, "error"
+    for n in sorted({records_per_file, math.ceil(records_per_file / 50), 1}, reverse=True):
+        fits = (size > above) & (size <= file_bytes // n) if n > 1 else size > above
+        (records.filter(fits).select(F.concat(head, block).alias("value")).write.mode(mode)
+         .option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", n).text(path))
+        above, mode = file_bytes // n, "append"
 
 
 VERSION = re.compile(rb"WARC/1\.[01]\r\n")
@@ -91,17 +100,20 @@ class Damaged(Exception):
 def parse_record(data: bytes, at: int) -> tuple[dict, int]:
     """The record that starts at ``at`` and where it ends."""
     if data[at:at + 3] == b"\x1f\x8b\x08":
-        member = zlib.decompressobj(31)
-        try:
-            plain = member.decompress(data[at:])
-        except zlib.error as e:
-            raise Damaged("broken gzip member") from e
-        if not member.eof:
-            raise Damaged("gzip member has no end")
+        member, parts, after = zlib.decompressobj(31), [], at
+        while not member.eof:
+            if after >= len(data):
+                raise Damaged("gzip member has no end")
+            try:
+                parts.append(member.decompress(data[after:after + BLOCK]))
+            except zlib.error as e:
+                raise Damaged("broken gzip member") from e
+            after = min(after + BLOCK, len(data))
+        plain = b"".join(parts)
         record, end = parse_record(plain, 0)
         if end != len(plain):
             raise Damaged("gzip member holds more than a record")
-        return record, len(data) - len(member.unused_data)
+        return record, after - len(member.unused_data)
     if not VERSION.match(data, at):
         raise Damaged("no version line")
     body = data.find(b"\r\n\r\n", at) + 4

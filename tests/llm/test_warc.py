@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import gzip
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.llm import warc
 
@@ -56,3 +58,22 @@ def test_a_wrong_digest_is_damage():
 
 def test_no_pages(spark, tmp_path):
     assert warc.read_archives(spark, write(spark, tmp_path, [])).count() == 0
+
+
+def test_gzip_members_of_many_blocks():
+    rng = random.Random(5)
+    payloads = [rng.randbytes(n) for n in (10, 3 * warc.BLOCK, warc.BLOCK, 0, 200_000)]
+    data = b"".join(gzip.compress(plain(p)) for p in payloads)
+    rows = list(warc.salvage(data))
+    assert [r["payload"] for r in rows] == payloads and sum(r["length"] for r in rows) == len(data)
+    assert [r["kind"] for r in warc.salvage(data[:-9])] == ["record"] * 4 + ["gap"]
+
+
+def test_files_are_cut_by_records_and_bytes(spark, tmp_path):
+    rows = [(i, "u", "x" * n, "d") for i, n in enumerate([9] * 12 + [700] * 3 + [9_000] * 2)]
+    path = tmp_path / "archives"
+    records = warc.mark_revisits(spark.createDataFrame(rows, "id long, uri string, payload string, date string").coalesce(1))
+    warc.write_archives(records.withColumn("record_type", F.lit("response")), str(path), records_per_file=100, file_bytes=2_000)
+    held = sorted(f.read_bytes().count(b"WARC/1.1") for f in path.glob("part-*"))
+    assert held == [1, 1, 1, 2, 12]
+    assert warc.read_archives(spark, str(path)).filter("kind = 'record'").count() == len(rows)
