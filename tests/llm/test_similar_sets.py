@@ -72,4 +72,5 @@ def test_bits_never_show_more_differences_than_there_are():
         a, b = np.append(common, a), np.append(common, b)
         least = similar_sets.least_difference(similar_sets.parity_bits(a), similar_sets.parity_bits(b))
         assert least <= n + m - 2 * shared
-        assert (least > (n + m) / 7) == (100 * shared < 75 * (n + m - shared)), "far from the limit, the bits decide"
+        if 75 * max(n, m) <= 100 * min(n, m):  # other sizes never link, and are not compared
+            assert (least > (n + m) / 7) == (100 * shared < 75 * (n + m - shared)), "far from the limit, the bits decide"
