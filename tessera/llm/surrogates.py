@@ -8,12 +8,14 @@ without the title, they get the same invented words. The same entity gets the sa
 every document under one key. Different entities get different ones: surrogates
 that two entities share, or that some text holds as an entity of its own, are
 found over the whole table and drawn again, in a longer format once their own has
-none left. Quoted values without letters or digits (``"********"``) hide a secret
+none left. Names are drawn word by word and initials change by one keyed order of
+letters, so a surname keeps its surrogate in every name that holds it. Quoted values without letters or digits (``"********"``) hide a secret
 already and stay.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 from functools import reduce
 from itertools import count
@@ -57,10 +59,13 @@ FIRST = {"card": r"\d", "ip": r"\d", "phone": r"[\d+(]", "social": r"\d", "iban"
 ANY = START + "(?:" + "|".join(f"(?={FIRST[k]})(?:{p})" if k in FIRST else f"(?:{p})" for k, p in PATTERNS.items()).replace(
     r"\1", r"\k<gap>").replace("([ -]?)", "(?<gap>[ -]?)") + ")"
 TITLE = rf"^(?:{FEMALE_TITLES}|{MALE_TITLES})(?= )"
+INITIAL = r"^\p{L}\.?$"
 #: Syllables of the invented names, and their endings by gender.
 SYLLABLES = {"latin": "ba be bo da de di do fa fe ga go ka ke ki ko la le li lo ma me mi mo na ne ni no pa pe ra re ri ro sa se si so ta te ti to va ve vi".split(),
              "cyrillic": "ба бе бо ва ве ви го да де ди до за зе ка ки ко ла ле ли ло ма ме ми мо на не ни но па пе ра ре ри ро са се си со та те ти то".split()}
 ENDINGS = {("latin", "woman"): "na", ("latin", "man"): "n", ("cyrillic", "woman"): "на", ("cyrillic", "man"): "н"}
+#: Capitals of which an initial becomes another one of the same row; others stay.
+LETTERS = ["ABCDEFGHIJKLMNOPQRSTUVWXYZ", "ÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÑÒÓÔÕÖØÙÚÛÜÝ", "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЩЭЮЯ"]
 #: Times that a surrogate is drawn in the entity's own format; later ones are longer.
 DRAWS = 24
 
@@ -109,13 +114,63 @@ def _masked(value: Column, digest: Column) -> Column:
     return F.array_join(F.flatten(F.transform(once, lambda o: F.transform(characters, lambda c, i: one(c, i, o["digest"], o["hexadecimal"])))), "")
 
 
+def _digest(of: Column, key: str, draw: Column) -> Column:
+    return F.sha2(F.concat_ws("\x1f", F.lit(key), of, draw.cast("string")), 512)
+
+
+def _longer(draw: Column) -> Column:
+    return F.greatest(draw - (DRAWS - 1), F.lit(0))
+
+
+def _name_parts(name: Column) -> Column:
+    return F.regexp_extract_all(F.regexp_replace(name, TITLE, ""), F.lit(PART), F.lit(0))
+
+
+def drawn_parts(entity: Column) -> Column:
+    """What surrogates are drawn for: the words of a titled name in lower case,
+    each after a space, or the whole of another entity."""
+    words = F.filter(_name_parts(entity), lambda w: ~w.rlike(INITIAL))
+    return F.when(entity.rlike(TITLE), F.transform(words, _as_drawn)).otherwise(F.array(entity))
+
+
+def _as_drawn(word: Column) -> Column:
+    return F.concat(F.lit(" "), F.lower(word))
+
+
+def _stem(word: Column, key: str, draw: Column) -> Column:
+    """The invented word for a word of a name, in lower case and without the ending of a gender."""
+    own = _digest(F.lower(word), key, draw)
+
+    def stem(script: str) -> Column:
+        syllables = F.array(*map(F.lit, SYLLABLES[script]))
+        part = lambda n: F.element_at(syllables, _byte(own, n) % len(SYLLABLES[script]) + 1)
+        return F.array_join(F.transform(F.sequence(F.lit(0), 3 + _longer(draw)), part), "")
+
+    return F.when(word.rlike(r"\p{IsCyrillic}"), stem("cyrillic")).otherwise(stem("latin"))
+
+
+def other_name(name: Column, key: str, draw: Callable[[Column], Column]) -> Column:
+    """A titled name with other words; ``draw`` tells the drawing of each. Initials
+    follow one order of letters, so different ones stay different."""
+    title = F.regexp_extract(name, TITLE, 0)
+    rows = [sorted(row, key=lambda c: hashlib.sha256(f"{key}\x1f{c}".encode()).digest()) for row in LETTERS]
+    old, new = ("".join(c for row in rows for c in row[i:] + row[:i]) for i in (0, 1))
+
+    def word(w: Column) -> Column:
+        endings = {s: F.when(title.rlike(f"^(?:{FEMALE_TITLES})$"), ENDINGS[s, "woman"]).otherwise(ENDINGS[s, "man"]) for s in SYLLABLES}
+        ending = F.when(w.rlike(r"\p{IsCyrillic}"), endings["cyrillic"]).otherwise(endings["latin"])
+        return F.when(w.rlike(INITIAL), F.translate(w, old, new)).otherwise(F.concat(F.initcap(_stem(w, key, draw(w))), ending))
+
+    return F.concat(title, _rewritten(F.substring(name, F.length(title) + 1, F.length(name)), PART, word))
+
+
 def surrogate(entity: Column, key: str, draw: Column) -> Column:
-    """The replacement of an entity at its ``draw``-th drawing under ``key``. From
-    the drawing ``DRAWS`` on it is longer than the entity's own format allows."""
+    """The replacement of an entity, or of one of its :func:`drawn_parts`, at its
+    ``draw``-th drawing under ``key``. From the drawing ``DRAWS`` on it is longer
+    than the entity's own format allows."""
     kind = kind_of(entity)
-    digest_of = lambda *of: F.sha2(F.concat_ws("\x1f", F.lit(key), *of, draw.cast("string")), 512)
-    digest = digest_of(entity)
-    longer = F.greatest(draw - (DRAWS - 1), F.lit(0))
+    digest = _digest(entity, key, draw)
+    longer = _longer(draw)
     more = F.translate(F.substring(digest, F.lit(1), 8 * longer), "abcdef", "012345")
     octet = lambda n: (_byte(digest, F.lit(n))).cast("string")
     # The block from 240 on is reserved, so no surrogate is anyone's address.
@@ -126,30 +181,21 @@ def surrogate(entity: Column, key: str, draw: Column) -> Column:
     prefix = F.regexp_extract(entity, r"^(\+\d{1,3}(?=[ .(-])|AKIA|gh._|sk-|[A-Z]{2}(?=\d))?", 1)
     same_prefix = F.concat(prefix, _masked(F.substring(entity, F.length(prefix) + 1, F.length(entity)), digest), more)
 
-    def name(gender: str) -> Column:
-        title = F.regexp_extract(entity, TITLE, 0)
-
-        def word(w: Column, script: str) -> Column:
-            own, syllables = digest_of(F.lower(w)), F.array(*map(F.lit, SYLLABLES[script]))
-            part = lambda n: F.element_at(syllables, _byte(own, n) % len(SYLLABLES[script]) + 1)
-            whole = F.concat(F.initcap(F.array_join(F.transform(F.sequence(F.lit(0), 3 + longer), part), "")), F.lit(ENDINGS[script, gender]))
-            return F.when(w.endswith(".") & (longer == 0), F.concat(F.substring(whole, 1, 1), F.lit("."))).otherwise(whole)
-
-        return F.concat(title, _rewritten(F.substring(entity, F.length(title) + 1, F.length(entity)), PART, lambda w: F.when(
-            w.rlike(r"\p{IsCyrillic}"), word(w, "cyrillic")).otherwise(word(w, "latin"))))
-
-    return (F.when(kind == "email", email).when(kind == "ip", F.when(longer == 0, address).otherwise(long_address)).when(kind == "woman", name("woman"))
-            .when(kind == "man", name("man")).when(kind.isin("phone", "credential", "iban"), same_prefix).otherwise(F.concat(_masked(entity, digest), more)))
+    word = F.substring(entity, F.lit(2), F.length(entity))
+    return (F.when(entity.startswith(" "), F.concat(F.lit(" "), _stem(word, key, draw))).when(kind == "email", email).when(kind == "ip", F.when(longer == 0, address).otherwise(long_address))
+            .when(kind.isin("woman", "man"), other_name(entity, key, lambda _: draw)).when(kind.isin("phone", "credential", "iban"), same_prefix).otherwise(F.concat(_masked(entity, digest), more)))
 
 
 def redrawn_entities(spark: SparkSession, found: DataFrame, key: str) -> DataFrame | None:
     """(entity, draw) of the entities whose first surrogate was taken, None if
-    there are none. ``found`` has a column entity. Of entities that draw one
+    there are none. ``found`` has a column entity, with names in their words. Of entities that draw one
     surrogate together the first by name keeps it, unless it was drawn before or is
     itself an entity. Every round works on what the round before left over."""
     paths = [run_path(spark, "surrogates")]
     found.select("entity").distinct().withColumn("surrogate", surrogate(F.col("entity"), key, F.lit(0))).withColumn("draw", F.lit(0)).write.parquet(paths[0])
-    originals = spark.read.parquet(paths[0]).select(F.col("entity").alias("surrogate"))
+    # Invented words of names are compared without their endings, so the texts' own ones are too.
+    own = F.when(F.col("entity").startswith(" "), F.regexp_replace("entity", "(?:na?|на?)$", "")).otherwise(F.col("entity"))
+    originals = spark.read.parquet(paths[0]).select(own.alias("surrogate"))
     taken = originals
     for draw in count(1):
         last = spark.read.parquet(paths[-1])
@@ -167,9 +213,8 @@ def redrawn_entities(spark: SparkSession, found: DataFrame, key: str) -> DataFra
 def name_words(found: Column, new: Column) -> Column:
     """(old, new) of the words in the titled names among some entities and their
     surrogates, the old ones in lower case."""
-    parts = lambda name: F.regexp_extract_all(F.regexp_replace(name, TITLE, ""), F.lit(PART), F.lit(0))
     pairs = F.filter(F.arrays_zip(found.alias("old"), new.alias("new")), lambda e: e["old"].rlike(TITLE))
-    words = F.transform(pairs, lambda e: F.zip_with(parts(e["old"]), parts(e["new"]), lambda a, b: F.struct(F.lower(a).alias("old"), b.alias("new"))))
+    words = F.transform(pairs, lambda e: F.zip_with(_name_parts(e["old"]), _name_parts(e["new"]), lambda a, b: F.struct(F.lower(a).alias("old"), b.alias("new"))))
     return F.flatten(words)
 
 
@@ -197,7 +242,8 @@ def replace_entities(spark: SparkSession, documents: DataFrame, key: str, text_c
     ``count_col`` names a new column for the number of entities replaced, names
     without a title not counted."""
     path = run_path(spark, "entities")
-    documents.select(F.xxhash64(text_col).alias("_text"), F.explode(entities(F.col(text_col))).alias("entity")).write.parquet(path)
+    drawn = F.flatten(F.transform(entities(F.col(text_col)), drawn_parts))
+    documents.select(F.xxhash64(text_col).alias("_text"), F.explode(drawn).alias("entity")).write.parquet(path)
     found = spark.read.parquet(path)
     draws = redrawn_entities(spark, found, key)
     rows = documents.withColumn("_found", F.coalesce(entities(F.col(text_col)), F.array().cast("array<string>")))
@@ -210,7 +256,8 @@ def replace_entities(spark: SparkSession, documents: DataFrame, key: str, text_c
         by_text.write.parquet(path)
         rows = rows.join(spark.read.parquet(path), F.xxhash64(text_col) == F.col("_text"), "left").drop("_text")
     draw = lambda e: F.coalesce(F.element_at("_draws", e), F.lit(0))
-    rows = rows.withColumn("_surrogates", F.transform("_found", lambda e: surrogate(e, key, draw(e))))
+    new = lambda e: F.when(e.rlike(TITLE), other_name(e, key, lambda w: draw(_as_drawn(w)))).otherwise(surrogate(e, key, draw(e)))
+    rows = rows.withColumn("_surrogates", F.transform("_found", new))
     rows = rows.withColumn("_words", name_words(F.col("_found"), F.col("_surrogates"))).withColumn("_mention", mention_pattern(F.col("_words")))
     between = F.split(F.col(text_col), ANY, -1)
     renamed = F.transform(between, lambda part: _rewritten(part, F.col("_mention"), lambda m: _renamed(m, F.col("_words"))))

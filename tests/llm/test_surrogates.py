@@ -66,6 +66,29 @@ def test_whole_names_and_their_mentions_without_a_title(spark, documents):
                    f"{kennedy}'s {lee}-made smithy; Johnson and john stay")
 
 
+def test_a_surname_keeps_its_surrogate_beside_every_initial(spark, documents):
+    # All people are made up for the test.
+    initials = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    out = replaced(spark, documents, ["Mr. Smith", *[f"Mr. {c}. Smith" for c in initials], "Mr. SMITH", "Mrs. E. Smith"])
+    surname = out[0].text.removeprefix("Mr. ")
+    new = [re.fullmatch(r"Mr\. ([A-Z])\. (\w+)", out[i].text).groups() for i in range(1, 27)]
+    assert {n for _, n in new} == {surname} and out[27].text == f"Mr. {surname}"
+    assert {i for i, _ in new} == {*initials} and all(i != c for (i, _), c in zip(new, initials, strict=True))
+    assert re.fullmatch(rf"Mrs\. {new[4][0]}\. {surname}a", out[28].text)
+
+
+def test_surnames_that_draw_one_surrogate_stay_distinct(spark, documents, monkeypatch):
+    # With two syllables to choose from, 16 words are left for 40 made-up surnames.
+    monkeypatch.setattr(surrogates, "SYLLABLES", {"latin": ["ba", "do"], "cyrillic": ["ба", "до"]})
+    monkeypatch.setattr(surrogates, "DRAWS", 3)
+    names = ["Badobadon", *[f"Gr{a}{b}m" for a in "aeiou" for b in "bcdfghkl"]]
+    out = replaced(spark, documents, [f"Mr. {n}" for n in names] + [f"Mr. K. {n} and {n}" for n in names])
+    new = [out[i].text.removeprefix("Mr. ") for i in range(len(names))]
+    assert len(set(new)) == len(names) and not {*new} & {*names}
+    for i, n in enumerate(new, len(names)):
+        assert re.fullmatch(rf"Mr\. [A-Z]\. {n} and {n}", out[i].text)
+
+
 def test_quoted_secrets_of_any_length_and_spelling(spark, documents):
     # All secrets are made up for the test.
     secrets = ["eyJhbGci." + "aB3-_" * 100 + ".c2ln", "Tr0ub4dor&3", "jo@mail.example.org/x9", "x7" * 50_000]
