@@ -6,6 +6,9 @@ small. Quantities meet prices only for tickers that an account holds.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -116,3 +119,37 @@ def next_returns(clean: DataFrame) -> DataFrame:
     """(ticker, date, close, up, next_ret) of clean bars: did the close rise, and what came next?"""
     rose = F.coalesce(F.col("close") > F.lag("close").over(by_ticker()), F.lit(False))
     return clean.select("ticker", "date", "close", rose.alias("up"), (F.lead("close").over(by_ticker()) / F.col("close") - 1).alias("next_ret"))
+
+
+def fund_orders(orders: DataFrame, accounts: DataFrame) -> DataFrame:
+    """(decision_id, account_id, date, cost, available, funded): which buy orders an
+    account can pay for. Every date starts with the account's whole buying power. Orders
+    follow each other by ``decided_at`` and ``decision_id``; one that costs more than is
+    left is refused whole, and a cheaper one after it can still be paid. Amounts are
+    reckoned in whole cents. Orders without a limit price and accounts without a known
+    buying power are left out.
+
+    What is left depends on every decision before, so the orders of an account's date pass
+    one task in their order, but only the last balance is kept, however many they are."""
+    cents = lambda c: F.round(F.round(c, 2) * 100).cast("long")
+    power = accounts.where(valid_number("buying_power")).select("account_id", cents(F.col("buying_power")).alias("available"))
+    orders = orders.where((F.col("qty") > 0) & valid_number("limit_price"))
+    orders = orders.select("decision_id", "account_id", "date", "decided_at", cents(F.col("qty") * F.col("limit_price")).alias("cost"))
+    in_order = orders.join(power, "account_id").repartition("account_id", "date").sortWithinPartitions("account_id", "date", "decided_at", "decision_id")
+
+    def pay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        day, left = None, 0
+        for batch in batches:
+            before, funded = [], []
+            for account, date, cost, whole in zip(*(batch[c].to_pylist() for c in ("account_id", "date", "cost", "available")), strict=True):
+                if (account, date) != day:
+                    day, left = (account, date), whole
+                before.append(left)
+                funded.append(cost <= left)
+                left -= cost if funded[-1] else 0
+            yield pa.RecordBatch.from_arrays([batch["decision_id"], batch["account_id"], batch["date"], batch["cost"], pa.array(before, pa.int64()), pa.array(funded, pa.bool_())],
+                                             ["decision_id", "account_id", "date", "cost", "available", "funded"])
+
+    paid = in_order.select("decision_id", "account_id", "date", "cost", "available").mapInArrow(
+        pay, "decision_id long, account_id long, date date, cost long, available long, funded boolean")
+    return paid.withColumns({c: F.col(c) / 100 for c in ("cost", "available")})

@@ -83,3 +83,22 @@ def news_event_study(bars: DataFrame, sentiment: DataFrame) -> DataFrame:
     return out.select("tone", "offset", "events", "mean_abnormal",
                       F.when((F.col("events") > 1) & (F.col("spread") > 0), F.col("mean_abnormal") / (F.col("spread") / F.sqrt("events"))).alias("t_stat"),
                       F.sum("mean_abnormal").over(so_far).alias("cumulative"))
+
+
+def survivorship_bias(returns: DataFrame, universe: DataFrame, membership: DataFrame) -> DataFrame:
+    """(month, listed, members, listed_return, member_return, bias): what an equal-weight
+    portfolio of today's index list earned in each month, beside one of the members at the
+    time. ``returns`` has ticker, date and ret; ``universe`` has the tickers listed today."""
+    returns = returns.select("ticker", "date", "ret")
+    spells = membership.select(F.col("ticker").alias("member"), "valid_from", "valid_to")
+    within = (F.col("ticker") == F.col("member")) & (F.col("valid_from") <= F.col("date")) & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("date")))
+    held = (returns.join(universe.select("ticker").distinct(), "ticker", "left_semi").withColumn("held_by", F.lit("listed"))
+            .unionByName(returns.join(spells, within, "left_semi").withColumn("held_by", F.lit("member"))))
+    month = F.trunc("date", "month").alias("month")
+    daily = held.groupBy("held_by", "date").agg(F.avg("ret").alias("ret"))
+    monthly = daily.groupBy(month).agg(*(
+        (F.product(F.when(F.col("held_by") == u, 1 + F.col("ret"))) - 1).alias(f"{u}_return") for u in ("listed", "member")))
+    tickers = held.select("held_by", month, "ticker").distinct().groupBy("month").agg(
+        F.count_if(F.col("held_by") == "listed").alias("listed"), F.count_if(F.col("held_by") == "member").alias("members"))
+    return tickers.join(monthly, "month").select(
+        "month", "listed", "members", "listed_return", "member_return", (F.col("listed_return") - F.col("member_return")).alias("bias"))

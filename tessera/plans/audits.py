@@ -13,7 +13,9 @@ from tessera.operators.features import with_returns
 from tessera.operators.ledger import executed_orders
 from tessera.operators.orders import latest_positions
 from tessera.plans.bar_features import CLEAN_BARS_CTE
+from tessera.operators.universe import load_universe
 from tessera.plans.news import DAILY_SENTIMENT_SQL, STORIES_CTE
+from tessera.plans.universe import UNIVERSE_CTE
 from tessera.sources.tables import Tables
 
 
@@ -49,8 +51,46 @@ def reconcile_holdings(spark: SparkSession, root: str) -> DataFrame:
     return oa.reconcile_holdings(t.positions, executed_orders(t.ledger))
 
 
+def order_funding(spark: SparkSession, root: str) -> DataFrame:
+    """Which logged buys their accounts could pay for, one after the other."""
+    t = Tables(spark, root)
+    return oa.fund_orders(executed_orders(t.ledger), t.accounts)
+
+
+def survivorship_bias(spark: SparkSession, root: str) -> DataFrame:
+    """How far today's index list flatters a backtest, month by month."""
+    t = Tables(spark, root)
+    returns = with_returns(clean_bars(t.bars)).where("ret_raw is not null")
+    return oh.survivorship_bias(returns, load_universe(t.constituents), t.membership)
+
+
 # Expected-result SQL (DuckDB dialect) used by the test-suite.
 
+ORDER_FUNDING_SQL = """
+WITH RECURSIVE orders AS (
+  SELECT *, row_number() OVER (PARTITION BY account_id, date ORDER BY decided_at, decision_id) AS k FROM (
+    SELECT DISTINCT decision_id, account_id, date, decided_at, round(qty * limit_price * 100)::BIGINT AS cost, round(buying_power * 100)::BIGINT AS power
+    FROM ledger JOIN accounts USING (account_id)
+    WHERE signal = 'BUY' AND qty > 0 AND NOT isnan(limit_price) AND NOT isnan(buying_power))),
+paid AS (
+  SELECT decision_id, account_id, date, k, cost, power AS available FROM orders WHERE k = 1
+  UNION ALL
+  SELECT o.decision_id, o.account_id, o.date, o.k, o.cost, p.available - CASE WHEN p.cost <= p.available THEN p.cost ELSE 0 END
+  FROM paid p JOIN orders o ON o.account_id = p.account_id AND o.date = p.date AND o.k = p.k + 1)
+SELECT decision_id, account_id, date, cost / 100, available / 100, cost <= available AS funded FROM paid
+"""
+
+SURVIVORSHIP_BIAS_SQL = "WITH " + CLEAN_BARS_CTE + "," + UNIVERSE_CTE + """,
+r AS (
+  SELECT date, ticker, close / pc - 1 AS ret, ticker IN (SELECT ticker FROM universe) AS listed,
+    EXISTS (SELECT 1 FROM membership m WHERE m.ticker = n.ticker AND m.valid_from <= n.date AND (m.valid_to IS NULL OR m.valid_to > n.date)) AS member
+  FROM numbered n WHERE pc IS NOT NULL),
+d AS (SELECT date, avg(ret) FILTER (WHERE listed) AS l, avg(ret) FILTER (WHERE member) AS m FROM r WHERE listed OR member GROUP BY 1),
+months AS (SELECT date_trunc('month', date)::DATE AS month, product(1 + l) - 1 AS l, product(1 + m) - 1 AS m FROM d GROUP BY 1),
+held AS (SELECT date_trunc('month', date)::DATE AS month, count(DISTINCT ticker) FILTER (WHERE listed) AS listed, count(DISTINCT ticker) FILTER (WHERE member) AS members FROM r GROUP BY 1)
+SELECT month, listed, members, l AS listed_return, m AS member_return, l - m AS bias FROM months JOIN held USING (month)
+"""
+
 LOOKAHEAD_AUDIT_SQL = "WITH " + CLEAN_BARS_CTE + "," + STORIES_CTE + """,
 versions AS (
   SELECT *, lead(received_at) OVER (PARTITION BY ticker, date ORDER BY received_at) AS until,

@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import strip
+from tessera.operators.accounts import fund_orders
 from tessera.operators.news import score_texts, usable_headlines
 from tessera.operators.reports import benchmark_relative
 from tessera.operators.validation import block_pairs, oos_paths, path_numbers
@@ -73,3 +74,15 @@ def test_path_numbers_agree_with_the_table_of_paths(spark):
     table = oos_paths(spark.createDataFrame([("A",)], "sector string")).collect()
     assert {(r.split_id, r.group_id): r.path_id for r in table} == {
         (k, g): p for k in range(len(block_pairs())) for g, p in path_numbers(k).items()}
+
+
+def test_orders_are_paid_one_after_the_other(spark):
+    # Account 1 has 100 dollars a day: a refused order leaves them for later ones.
+    at = lambda n: dt.datetime(2024, 1, 2, 10, n)
+    day = dt.date(2024, 1, 2)
+    orders = [(1, 1, day, at(1), 6.0, 10.0), (2, 1, day, at(2), 5.0, 10.0), (4, 1, day, at(3), 1.0, 39.99), (3, 1, day, at(3), 1.0, 0.01),
+              (5, 1, dt.date(2024, 1, 3), at(0), 10.0, 10.0), (6, 1, day, at(9), 1.0, None), (7, 2, day, at(1), 1.0, 1.0), (8, 3, day, at(1), 1.0, 1.0)]
+    orders = spark.createDataFrame(orders, "decision_id long, account_id long, date date, decided_at timestamp, qty double, limit_price double")
+    accounts = spark.createDataFrame([(1, 100.0), (2, None), (3, -5.0)], "account_id long, buying_power double")
+    found = {r.decision_id: (r.cost, r.available, r.funded) for r in fund_orders(orders, accounts).collect()}
+    assert found == {1: (60.0, 100.0, True), 2: (50.0, 40.0, False), 3: (0.01, 40.0, True), 4: (39.99, 39.99, True), 5: (100.0, 100.0, True), 8: (1.0, -5.0, False)}

@@ -59,6 +59,8 @@ CASES = [
     (audits.ledger_profit, audits.LEDGER_PROFIT_SQL, ["account_id", "date"]),
     (audits.account_value_at_risk, audits.ACCOUNT_VALUE_AT_RISK_SQL, ["account_id"]),
     (audits.reconcile_holdings, audits.RECONCILE_HOLDINGS_SQL, ["account_id", "ticker", "day"]),
+    (audits.order_funding, audits.ORDER_FUNDING_SQL, ["decision_id"]),
+    (audits.survivorship_bias, audits.SURVIVORSHIP_BIAS_SQL, ["month"]),
     (news.sentiment_information_coefficient, news.SENTIMENT_INFORMATION_COEFFICIENT_SQL, ["sector", "month"]),
 ]
 
