@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 from tessera.functions.columns import valid_number, valid_price
 from tessera.operators import features as ft
 from tessera.operators.backtest import sharpe, up_day_signal, with_stop_loss_returns
-from tessera.operators.bars import latest_bars
+from tessera.operators.bars import clean_bars, latest_bars
 from tessera.operators.universe import attach_sector, load_universe
+from tessera.plans.bar_features import AMIHUD_ILLIQUIDITY_SQL, AVERAGE_TRUE_RANGE_SQL, CLEAN_BARS_CTE, ROLL_SPREAD_SQL, STOP_LOSS_RETURNS_SQL
+from tessera.plans.universe import UNIVERSE_CTE
 from tessera.sources.tables import Tables
 
+#: Dollars traded per signal in :func:`strategy_capacity`.
+CAPITALS = [10_000, 100_000, 1_000_000, 10_000_000, 100_000_000]
+
 
 def sector_stop_sharpe(spark: SparkSession, root: str, mult: float = 2.0, risk: float = 0.02,
                        warmup: int = 20) -> DataFrame:
@@ -79,3 +84,33 @@ SELECT sector, count(*) AS rows, count(*) FILTER (WHERE signal = 1) AS signals,
   CASE WHEN coalesce(stddev_pop(r), 0) = 0 THEN 0.0 ELSE avg(r) / stddev_pop(r) END AS sharpe
 FROM z GROUP BY sector
 """
+
+
+def strategy_capacity(spark: SparkSession, root: str, mult: float = 2.0, risk: float = 0.02) -> DataFrame:
+    """What spread and price impact leave of each sector's stop-loss return as the traded
+    capital grows. Buying and selling each cost half the spread and move the price by the
+    ticker's illiquidity; the impact grows with the capital, so each trade is read once."""
+    t = Tables(spark, root)
+    bars = attach_sector(clean_bars(t.bars), load_universe(t.constituents))
+    df = ft.with_amihud(ft.with_roll_spread(ft.with_atr(bars))).withColumn("signal", up_day_signal())
+    df = with_stop_loss_returns(df, mult, risk).withColumn("has_next", F.lead("close").over(ft.by_ticker()).isNotNull())
+    trades = df.where("signal = 1 and atr > 0 and has_next and roll_spread is not null and amihud_illiq is not null")
+    size = F.least(risk * F.col("close") / (mult * F.col("atr")), F.lit(1.0))
+    sectors = trades.groupBy("sector").agg(F.count("*").alias("trades"), F.avg("strategy_ret").alias("gross_return"), F.avg(size * F.col("roll_spread") / F.col("close")).alias("spread"),
+                                           F.avg(2 * F.col("amihud_illiq") * size * size).alias("impact"))
+    each = sectors.withColumn("capital", F.explode(F.lit(CAPITALS).cast("array<long>"))).withColumn("cost", F.col("spread") + F.col("impact") * F.col("capital"))
+    return each.select("sector", "capital", "trades", "gross_return", "cost", (F.col("gross_return") - F.col("cost")).alias("net_return"))
+
+
+STRATEGY_CAPACITY_SQL = "WITH " + CLEAN_BARS_CTE + "," + UNIVERSE_CTE + f""",
+returns AS ({STOP_LOSS_RETURNS_SQL}), ranges AS ({AVERAGE_TRUE_RANGE_SQL}), spreads AS ({ROLL_SPREAD_SQL}), impacts AS ({AMIHUD_ILLIQUIDITY_SQL}),
+lasts AS (SELECT ticker, max(date) AS last FROM clean GROUP BY 1),
+trades AS (
+  SELECT sector, strategy_ret, roll_spread / close AS spread, amihud_illiq, least(0.02 * close / (2 * atr), 1) AS size
+  FROM clean JOIN universe USING (ticker) JOIN returns USING (ticker, date) JOIN ranges USING (ticker, date)
+  JOIN spreads USING (ticker, date) JOIN impacts USING (ticker, date) JOIN lasts USING (ticker)
+  WHERE signal = 1 AND atr > 0 AND date < last AND roll_spread IS NOT NULL AND amihud_illiq IS NOT NULL)
+SELECT sector, capital, count(*) AS trades, avg(strategy_ret) AS gross_return, avg(size * (spread + 2 * amihud_illiq * size * capital)) AS cost,
+  avg(strategy_ret) - avg(size * (spread + 2 * amihud_illiq * size * capital)) AS net_return
+FROM trades CROSS JOIN (SELECT unnest({CAPITALS}) AS capital) GROUP BY 1, 2
+"""

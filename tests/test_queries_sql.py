@@ -9,6 +9,7 @@ from tests.compare import assert_same_rows
 
 CASES = [
     (research.sector_stop_sharpe, research.SECTOR_STOP_SHARPE_SQL, ["sector"]),
+    (research.strategy_capacity, research.STRATEGY_CAPACITY_SQL, ["sector", "capital"]),
     (universe.load_universe, universe.LOAD_UNIVERSE_SQL, ["ticker"]),
     (universe.point_in_time_universe, universe.POINT_IN_TIME_UNIVERSE_SQL, ["ticker", "date"]),
     (universe.require_min_history, universe.REQUIRE_MIN_HISTORY_SQL, ["ticker"]),
