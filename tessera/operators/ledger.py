@@ -100,3 +100,37 @@ def decision_hit_rate(ledger: DataFrame, bars: DataFrame) -> DataFrame:
     return out.select("month", "buys", "scored", "hits",
                       F.when(F.col("scored") > 0, F.col("hits") / F.col("scored")).alias("hit_rate"),
                       F.when(F.col("scored") > 0, F.col("_ret_sum") / F.col("scored")).alias("mean_next_ret"))
+
+
+def calibration(ledger: DataFrame, labels: DataFrame) -> DataFrame:
+    """(bucket, decisions, mean_probability, hit_rate, cost): how often each tenth of the
+    model's probabilities was followed by label 1, and the mean penalty of a decision
+    with the class weights of the training: 5 for a false alarm, 1 for a miss.
+
+    ``labels`` is (ticker, date, target_label). Decisions are summed per bar before they
+    meet the labels, however many accounts made them."""
+    p = F.col("probability")
+    bucket = sum(((p >= b / 10).cast("int") for b in range(1, 10)), F.lit(0))
+    decisions = unique_decisions(ledger.select("decision_id", "ticker", "date", "probability")).where(p.between(0, 1))
+    bars = (decisions.groupBy("ticker", "date", bucket.alias("bucket"), (p > 0.5).alias("alarm"))
+            .agg(F.count("*").alias("n"), F.sum(p).alias("total")))
+    known = bars.join(labels.where("target_label is not null"), ["ticker", "date"])
+    hit = F.col("target_label") == 1
+    penalty = F.when(~hit & F.col("alarm"), 5).when(hit & ~F.col("alarm"), 1).otherwise(0)
+    out = known.groupBy("bucket").agg(F.sum("n").alias("decisions"), F.sum("total").alias("total"),
+                                      F.sum(F.col("n") * hit.cast("int")).alias("hits"), F.sum(F.col("n") * penalty).alias("penalty"))
+    return out.select("bucket", "decisions", *((F.col(c) / F.col("decisions")).alias(name) for c, name in
+                                               (("total", "mean_probability"), ("hits", "hit_rate"), ("penalty", "cost"))))
+
+
+def backtest_parity(ledger: DataFrame, trials: DataFrame) -> DataFrame:
+    """(sector, month, bought, passed, bought_held, passed_held, bought_ret, passed_ret):
+    how often the backtest held what live trading bought and what it passed, and what
+    the backtest earned on either. ``trials`` holds the returns of one trial per sector;
+    a return of 0 means no position. Each ticker and date counts once."""
+    live = ledger.groupBy("ticker", "date").agg(F.max(F.coalesce(F.col("signal") == "BUY", F.lit(False))).alias("bought"))
+    tested = trials.groupBy("sector", "ticker", "date").agg(F.avg((F.col("ret") != 0).cast("double")).alias("held"), F.avg("ret").alias("ret"))
+    sides = {"bought": F.col("bought"), "passed": ~F.col("bought")}
+    return (tested.join(live, ["ticker", "date"]).groupBy("sector", F.trunc("date", "month").alias("month"))
+            .agg(*(F.count_if(on).alias(side) for side, on in sides.items()),
+                 *(F.avg(F.when(on, F.col(c))).alias(f"{side}_{c}") for c in ("held", "ret") for side, on in sides.items())))

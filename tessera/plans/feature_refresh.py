@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from tessera.functions.columns import utc_month
 from tessera.operators import feature_refresh as fr
-from tessera.operators.bars import latest_bars
+from tessera.operators.bars import BAR_COLUMNS, clean_bars, latest_bars
+from tessera.operators.features import with_all_features
+from tessera.operators.known_features import KNOWN_FEATURES, late_arrivals, point_in_time_features as features_as_known
 from tessera.session import run_path
 from tessera.settings import DEFAULT, Settings
 from tessera.sources.schemas import BARS
@@ -78,3 +80,10 @@ def refresh_feature_store(spark: SparkSession, root: str, path: str | None = Non
     refresh_features(spark, bars.where(early), path)
     refresh_features(spark, bars.where(~early), path)
     return read_features(spark, path)
+
+
+def point_in_time_features(spark: SparkSession, root: str) -> DataFrame:
+    """Every bar's features as live scoring would have had them when it first arrived."""
+    bars = Tables(spark, root).bars
+    today = with_all_features(clean_bars(bars)).select(*BAR_COLUMNS, "bar_no", *KNOWN_FEATURES)
+    return features_as_known(bars, _staged(today, "features-today"), _staged(late_arrivals(bars), "late-arrivals"))

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import ledger as ol
+from tessera.operators.trials import best_trial, daily_trial_returns
+from tessera.plans.bar_features import BARRIER_LABELS_SQL, barrier_labels
+from tessera.plans.trials import BEST_TRIAL_SQL
 from tessera.sources.tables import Tables
 
 
@@ -52,6 +55,18 @@ def decision_hit_rate(spark: SparkSession, root: str) -> DataFrame:
     return ol.decision_hit_rate(t.ledger, t.bars)
 
 
+def model_calibration(spark: SparkSession, root: str) -> DataFrame:
+    """How often each level of the live model's probability reached its label."""
+    return ol.calibration(Tables(spark, root).ledger, barrier_labels(spark, root))
+
+
+def live_backtest_parity(spark: SparkSession, root: str) -> DataFrame:
+    """Whether live trading buys what each sector's winning trial held."""
+    t = Tables(spark, root)
+    best = best_trial(daily_trial_returns(t.trial_returns)).select("sector", "trial_id")
+    return ol.backtest_parity(t.ledger, t.trial_returns.join(best, ["sector", "trial_id"], "left_semi"))
+
+
 # Expected-result SQL (DuckDB dialect) used by the test-suite.
 
 UNIQUE_LEDGER_CTE = """
@@ -107,3 +122,23 @@ SELECT date_trunc('month', date)::DATE AS month, count(*) AS buys, count(next_re
   avg(next_ret) AS mean_next_ret
 FROM b GROUP BY 1
 """
+
+MODEL_CALIBRATION_SQL = "WITH " + UNIQUE_LEDGER_CTE + ", labels AS (" + BARRIER_LABELS_SQL + """),
+d AS (
+  SELECT len(list_filter([0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]::DOUBLE[], lambda x: x <= probability))::INTEGER AS bucket, probability AS p, target_label AS y
+  FROM u JOIN labels USING (ticker, date) WHERE probability BETWEEN 0 AND 1 AND target_label IS NOT NULL)
+SELECT bucket, count(*) AS decisions, avg(p) AS mean_probability, avg(y) AS hit_rate,
+  avg(CASE WHEN y = 0 AND p > 0.5 THEN 5 WHEN y = 1 AND p <= 0.5 THEN 1 ELSE 0 END) AS cost
+FROM d GROUP BY 1
+"""
+
+LIVE_BACKTEST_PARITY_SQL = "WITH best AS (" + BEST_TRIAL_SQL + """),
+held AS (
+  SELECT sector, ticker, date, avg(CASE WHEN ret <> 0 THEN 1 ELSE 0 END) AS held, avg(ret) AS ret
+  FROM trial_returns t SEMI JOIN best b ON b.sector = t.sector AND b.trial_id = t.trial_id GROUP BY ALL),
+live AS (SELECT DISTINCT ticker, date, EXISTS (SELECT 1 FROM ledger o WHERE o.ticker = l.ticker AND o.date = l.date AND o.signal = 'BUY') AS bought FROM ledger l)
+SELECT sector, date_trunc('month', date)::DATE AS month, count(*) FILTER (WHERE bought) AS bought, count(*) FILTER (WHERE NOT bought) AS passed,
+  avg(held) FILTER (WHERE bought) AS bought_held, avg(held) FILTER (WHERE NOT bought) AS passed_held,
+  avg(ret) FILTER (WHERE bought) AS bought_ret, avg(ret) FILTER (WHERE NOT bought) AS passed_ret
+FROM held JOIN live USING (ticker, date) GROUP BY 1, 2
+"""

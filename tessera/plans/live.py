@@ -8,8 +8,13 @@ from pyspark.sql import functions as F
 from tessera.operators import features as ft
 from tessera.operators import models as om
 from tessera.operators.bars import clean_bars
+from tessera.functions.columns import utc_date
 from tessera.operators.decisions import decide, to_ledger
-from tessera.operators.orders import latest_positions
+from tessera.operators.feature_store import compile_features
+from tessera.operators.news import unique_stories, usable_headlines
+from tessera.operators.orders import classify_decisions as classify
+from tessera.operators.orders import decision_signal, latest_positions, risk_sized_orders
+from tessera.operators.universe import load_universe
 from tessera.session import run_path
 from tessera.settings import DEFAULT, Settings
 from tessera.sources import registry as reg
@@ -82,3 +87,61 @@ def live_decision_cycle(spark: SparkSession, root: str, registry: str | None = N
     decisions = decide(snap, t.accounts, latest_positions(t.positions), settings.confidence_threshold,
                        settings.atr_stop_multiplier, settings.max_risk_per_trade)
     return record_cycle(spark, decisions, ledger_path or run_path(spark, "ledger"), batch_id)
+
+
+def with_and_without_news(features: DataFrame, models: dict) -> DataFrame:
+    """Complete feature rows with ``probability`` and ``neutral_probability``: their sector's
+    model scores each row twice, the second time with a sentiment of 0."""
+    sentiment = "sentiment_score"
+    parts = []
+    for sector, (model, names) in sorted(models.items()):
+        real = om.score(features.where(F.col("sector") == sector), model, names)
+        real = real.withColumnsRenamed({"probability": "real_probability", sentiment: "sentiment"}).withColumn(sentiment, F.lit(0.0))
+        parts.append(om.score(real, model, names).drop(sentiment).withColumnsRenamed(
+            {"probability": "neutral_probability", "real_probability": "probability"}))
+    if not parts:
+        none = F.lit(None).cast("double")
+        return (features.limit(0).withColumnRenamed(sentiment, "sentiment")
+                .withColumn("probability", none).withColumn("neutral_probability", none))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def news_decision_effect(spark: SparkSession, root: str, registry: str | None = None, ledger_path: str | None = None,
+                         days: int = 2, settings: Settings = DEFAULT) -> DataFrame:
+    """Which of the latest decisions the day's news changes: every account and ticker with
+    its probability and signal, and both again with the sentiment switched off.
+
+    The decisions go to the ledger with their sentiment, one batch a trading day. Of the
+    last ``days`` days, those that the ledger lacks are made up for, from the holdings
+    known by then; a recorded day adds nothing. An empty registry is filled first."""
+    from tessera.plans.models import materialize, train_candidates
+    from tessera.plans.news import complete_sentiment
+    t = Tables(spark, root)
+    stories = usable_headlines(unique_stories(t.news)).select("headline_id", "ticker", "date")
+    by_day = materialize(stories.join(complete_sentiment(spark, root).select("headline_id", "score"), "headline_id").groupBy("ticker", "date").agg(
+        F.count("*").alias("headlines"), F.avg("score").alias("sentiment_score")), "news-scores")
+    features = materialize(compile_features(t.bars, load_universe(t.constituents), by_day.drop("headlines"), settings), "features")
+    registry = registry or run_path(spark, "registry")
+    models = reg.load_models(spark, registry, reg.CANDIDATE) | reg.load_models(spark, registry, reg.CHAMPION)
+    if not models:
+        train_candidates(spark, features, registry, settings)
+        models = reg.load_models(spark, registry, reg.CANDIDATE)
+    latest = [r[0] for r in t.bars.select("date").distinct().orderBy(F.desc("date")).limit(days).collect()]
+    scored = materialize(with_and_without_news(features.where(F.col("date").isin(latest)), models), "scored-twice")
+    ledger_path = ledger_path or run_path(spark, "ledger")
+    decided = None
+    for day in reversed(latest):
+        rows = scored.where(F.col("date") == day)
+        held = latest_positions(t.positions.where(utc_date("as_of") <= F.lit(day)) if day != latest[0] else t.positions)
+        sized = risk_sized_orders(rows.select("ticker", "date", "close", "atr"), t.accounts, held, settings.atr_stop_multiplier, settings.max_risk_per_trade)
+        decided = sized.join(rows.select("ticker", "sentiment", "probability", "neutral_probability"), "ticker")
+        record_cycle(spark, classify(decided, settings.confidence_threshold), ledger_path, int(f"{day:%Y%m%d}"))
+    if decided is None:
+        raise ValueError("no bars to decide on")
+    signals = {s: decision_signal(p, settings.confidence_threshold) for s, p in (("signal", "probability"), ("neutral_signal", "neutral_probability"))}
+    return (decided.withColumns(signals).join(by_day.select("ticker", "date", "headlines"), ["ticker", "date"], "left")
+            .select("account_id", "ticker", "date", F.coalesce("headlines", F.lit(0)).cast("long").alias("headlines"), "sentiment",
+                    "probability", "neutral_probability", "signal", "neutral_signal"))

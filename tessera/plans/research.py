@@ -9,6 +9,7 @@ from tessera.functions.columns import valid_number, valid_price
 from tessera.operators import features as ft
 from tessera.operators.backtest import sharpe, up_day_signal, with_stop_loss_returns
 from tessera.operators.bars import clean_bars, latest_bars
+from tessera.operators.regimes import regime_performance as performance_by_regime
 from tessera.operators.universe import attach_sector, load_universe
 from tessera.plans.bar_features import AMIHUD_ILLIQUIDITY_SQL, AVERAGE_TRUE_RANGE_SQL, CLEAN_BARS_CTE, ROLL_SPREAD_SQL, STOP_LOSS_RETURNS_SQL
 from tessera.plans.universe import UNIVERSE_CTE
@@ -52,6 +53,14 @@ def approx_return_quantiles(spark: SparkSession, root: str, accuracy: int = 10_0
     return quantiles(rets, accuracy=accuracy)
 
 
+def regime_performance(spark: SparkSession, root: str, mult: float = 2.0, risk: float = 0.02) -> DataFrame:
+    """What the stop-loss strategy earns in each of a sector's three hidden regimes."""
+    t = Tables(spark, root)
+    df = ft.with_atr(clean_bars(t.bars)).withColumn("signal", up_day_signal())
+    bars = attach_sector(with_stop_loss_returns(df, mult, risk), load_universe(t.constituents)).where("ret_raw is not null")
+    return performance_by_regime(bars.groupBy("sector", "date").agg(F.avg("ret").alias("ret"), F.avg("strategy_ret").alias("strategy_ret")))
+
+
 # Expected-result SQL (DuckDB dialect) used by the test-suite.
 
 UNIVERSE_CTE = """

@@ -54,6 +54,8 @@ CASES = [
     (trials.yearly_returns, trials.YEARLY_RETURNS_SQL, ["sector", "year"]),
     (trials.drawdown_episodes, trials.DRAWDOWN_EPISODES_SQL, ["sector", "trial_id", "episode"]),
     (ledger.decision_hit_rate, ledger.DECISION_HIT_RATE_SQL, ["month"]),
+    (ledger.model_calibration, ledger.MODEL_CALIBRATION_SQL, ["bucket"]),
+    (ledger.live_backtest_parity, ledger.LIVE_BACKTEST_PARITY_SQL, ["sector", "month"]),
     (universe.stale_bars, universe.STALE_BARS_SQL, ["ticker"]),
     (audits.lookahead_audit, audits.LOOKAHEAD_AUDIT_SQL, ["year"]),
     (audits.news_event_study, audits.NEWS_EVENT_STUDY_SQL, ["tone", "offset"]),
