@@ -26,8 +26,9 @@ from tessera.llm.components import _written
 LENGTH = 400
 #: Bytes whose hash makes an anchor, and surroundings that are sorted together.
 GRAM, PLACES_PER_PART = 32, 1_000
-#: Strings whose common bytes are compared first where an anchor has many surroundings.
-NEIGHBOURS = 24
+#: Neighbouring strings that are compared at once where an anchor has many surroundings:
+#: first so many, then fewer where they differ, then each alone.
+NEIGHBOURS = (25, 5, 1)
 PLACE = np.uint64((1 << 28) - 1)
 
 
@@ -122,47 +123,54 @@ def _runs(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts[np.append(0, cut + 1)], starts[np.append(cut, len(starts) - 1)]
 
 
-def _digests(surroundings: DataFrame, width: int) -> DataFrame:
-    """128-bit hashes of what ``width`` neighbouring strings have in common, for all
-    strings of some surroundings, or those in their ``groups`` of ``NEIGHBOURS``.
-    Strings count by their distance from the anchor, which equal ones share."""
+def _digests(surroundings: DataFrame, width: int, wider: int | None) -> DataFrame:
+    """128-bit hashes of ``width`` neighbouring strings of some surroundings: of the bytes
+    that all of them share (``common``) and of all their bytes (``whole``). Strings count by
+    their distance from the anchor, which equal ones share. ``asked`` maps the groups of
+    ``wider`` strings to look into to their weights; without ``wider``, all are."""
     columns = ["anchor", "same", "doc_id", "row_key", "first"]
-    chosen = "groups" in surroundings.columns
+    numbers = ["part", "weight", "low", "high"]
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, group, low, digests = [], [], [], []
+            rows, found, common, whole = [], [], [], []
             for i, (anchor, raw) in enumerate(zip(batch["anchor"].to_numpy().view(np.uint64), batch["bytes"].to_pylist(), strict=True)):
                 at = int(np.argmax(_gram_hashes(np.frombuffer(raw, np.uint8)) == anchor))
-                groups = batch["groups"][i].as_py() if chosen else ()
+                asked = dict(batch["asked"][i].as_py()) if wider else {}
                 for n in range(max(0, at - len(raw) + LENGTH) // width, at // width + 1):
-                    if not chosen or n * width // NEIGHBOURS in groups:
-                        common = raw[at - n * width:at - (n + 1) * width + 1 + LENGTH]
+                    weight = asked.get(n * width // wider) if wider else 1
+                    if weight:
+                        last, before = at - n * width, at - (n + 1) * width + 1
+                        low, high = max(0, before), min(last, len(raw) - LENGTH)
                         rows.append(i)
-                        group.append(n)
-                        low.append(at - n * width)
-                        digests.append(hashlib.blake2b(common, digest_size=16, person=n.to_bytes(2, "little")).digest())
-            yield pa.RecordBatch.from_arrays([*(batch[c].take(pa.array(rows, pa.int64())) for c in columns), pa.array(group, pa.int64()),
-                                              pa.array(low, pa.int64()), pa.array(digests, pa.binary())], [*columns, "group", "low", "digest"])
+                        found.append((n, weight, low, high))
+                        common.append(hashlib.blake2b(raw[last:before + LENGTH], digest_size=16, person=n.to_bytes(2, "little")).digest())
+                        whole.append(hashlib.blake2b(raw[low:high + LENGTH], digest_size=16, person=(at - low).to_bytes(2, "little")).digest())
+            values = np.array(found, np.int64).reshape(-1, len(numbers))
+            yield pa.RecordBatch.from_arrays([*(batch[c].take(pa.array(rows, pa.int64())) for c in columns), *(pa.array(v) for v in values.T),
+                                              pa.array(common, pa.binary()), pa.array(whole, pa.binary())], [*columns, *numbers, "common", "whole"])
 
-    return surroundings.mapInArrow(digest, ", ".join(f"{c} long" for c in [*columns, "group", "low"]) + ", digest binary")
+    return surroundings.mapInArrow(digest, ", ".join(f"{c} long" for c in [*columns, *numbers]) + ", common binary, whole binary")
 
 
 def _factors_by_digest(spark: SparkSession, surroundings: DataFrame) -> DataFrame:
     """What ``previous_factors`` finds, as (anchor, same, low, high, later), with no
-    task that holds all surroundings of an anchor. Only strings whose neighbours
-    have common bytes in two surroundings are hashed one by one."""
+    task that holds all surroundings of an anchor. Neighbours that are equal as a whole to
+    earlier ones are settled by one hash. Of each kind of neighbours, only the earliest
+    are looked into further, and only if others have their common bytes."""
     surroundings = _written(spark, surroundings, "surroundings")
-    common = _written(spark, _digests(surroundings, NEIGHBOURS).select("anchor", "same", "group", "digest"), "common")
-    shared = common.groupBy("digest").count().filter("count > 1").select("digest")
-    groups = common.join(shared, "digest", "left_semi").groupBy("anchor", "same").agg(F.collect_set("group").alias("groups"))
-    strings = _written(spark, _digests(surroundings.join(groups, ["anchor", "same"]), 1), "strings")
-    place = F.struct("doc_id", "row_key", "first")
-    copies = strings.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("earliest")).filter("n > 1")
-    found = strings.join(copies, "digest").select("anchor", "same", "low", (~place.eqNullSafe(F.col("earliest"))).alias("later"))
-    run = F.col("low") - F.row_number().over(Window.partitionBy("anchor", "same", "later").orderBy("low"))
-    return (found.withColumn("run", run).groupBy("anchor", "same", "later", "run").agg(F.min("low").alias("low"), F.max("low").alias("high"))
-            .select("anchor", "same", "low", "high", "later"))
+    place, span = F.struct("doc_id", "row_key", "first"), ["anchor", "same", "low", "high", "later"]
+    asked, wider, found = surroundings, None, []
+    for width in NEIGHBOURS:
+        groups = _written(spark, _digests(asked, width, wider), "neighbours")
+        shared = groups.groupBy("common").agg(F.sum("weight").alias("holders")).filter("holders > 1")
+        groups = groups.join(shared, "common", "left_semi")
+        kinds = groups.groupBy("whole").agg(F.sum("weight").alias("holders"), F.min(place).alias("earliest"))
+        groups = _written(spark, groups.join(kinds, "whole").withColumn("later", ~place.eqNullSafe(F.col("earliest"))), "kinds-of-neighbours")
+        found.append(groups.filter("later" if width > 1 else "holders > 1").select(*span))
+        further = groups.filter("not later").groupBy("anchor", "same").agg(F.map_from_entries(F.collect_set(F.struct("part", "holders"))).alias("asked"))
+        asked, wider = surroundings.join(further, ["anchor", "same"]), width
+    return found[0].unionByName(found[1]).unionByName(found[2])
 
 
 def repeated_spans(spark: SparkSession, documents: DataFrame, keep_first: bool) -> DataFrame:
