@@ -103,3 +103,21 @@ def boost_with_patience(x: np.ndarray, label: np.ndarray, weight: np.ndarray, da
     if early.any() and late.any():
         _, best = boost(x[early], label[early], weight[early], depth, rate, rounds, (x[late], label[late], weight[late]), patience)
     return boost(x, label, weight, depth, rate, best)
+
+
+def best_parameters(x: np.ndarray, label: np.ndarray, weight: np.ndarray, date: np.ndarray, label_end: np.ndarray, grid: list[tuple[int, float]],
+                    rounds: int, later: float = 0.2) -> tuple[int, float]:
+    """The (depth, rate) of ``grid`` with the least loss on the last ``later`` of the dates,
+    with trees fitted to rows whose labels end before them; the first if there are none."""
+    dates = np.unique(date)
+    first = dates[int(len(dates) * (1 - later))]
+    early, late = label_end < first, date >= first
+    if not early.any():
+        return grid[0]
+
+    def loss(depth: int, rate: float) -> float:
+        trees, _ = boost(x[early], label[early], weight[early], depth, rate, rounds)
+        right = np.where(label[late] == 1, p := probability(trees, x[late]), 1 - p)
+        return np.average(-np.log(np.maximum(right, 1e-15)), weights=weight[late])
+
+    return min(grid, key=lambda parameters: loss(*parameters))
