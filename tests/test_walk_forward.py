@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tessera.operators import boosting
 from tessera.operators.boosting import BINS
 from tessera.operators.feature_store import FEATURE_COLUMNS
 from tessera.plans import walk_forward as wf
@@ -45,3 +46,21 @@ def test_models_know_only_the_past(spark):
         assert r.benchmark_return == pytest.approx((1 + daily).prod() - 1) and r.total_return > 0.5 and r.sharpe > 0.5
     assert turned[2016] == found[2016] and turned[2017].signals == found[2017].signals
     assert turned[2017].total_return < 0
+
+
+def test_weights_are_summed_once_for_all_trees(monkeypatch):
+    """Of 1,000 rows with 8 columns, a tree of one cut reads each column once, then its leaves."""
+    rng, read, count = np.random.default_rng(4), [], np.bincount
+    x, label = rng.normal(size=(1000, 8)), rng.integers(0, 2, 1000).astype(float)
+    monkeypatch.setattr(np, "bincount", lambda at, *rest: read.append(len(at)) or count(at, *rest))
+    boosting.boost(x, label, np.ones(1000), 1, 0.1, 20)
+    assert sum(read) <= 20 * (8 + 2) * 1000 + 8 * 1000
+
+
+def test_trees_cut_the_telling_column():
+    rng = np.random.default_rng(5)
+    for width in (1, 3, 5):
+        x = rng.normal(size=(2000, width))
+        trees, _ = boosting.boost(x, (x[:, -1] > 0).astype(float), np.ones(2000), 2, 0.1, 5)
+        assert trees.feature[0, 0] == width - 1
+        assert ((boosting.probability(trees, x) > 0.5) == (x[:, -1] > 0)).mean() > 0.97
