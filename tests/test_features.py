@@ -121,3 +121,32 @@ def test_feature_drift_odd_rows(spark):
     mar = got[(3, "x")]
     assert mar["rows"] == 1 and mar["stddev"] is None and math.isclose(mar["shift_sd"], 4.0 / math.sqrt(13.0))
     assert got[(1, "flat")]["sector_stddev"] == 0.0 and got[(1, "flat")]["shift_sd"] is None
+
+
+def test_crash_risk_gathers_each_window_once(spark):
+    """Made-up closes of a moving and a flat ticker, against the formulas written out. The
+    window's moments come from its gathered returns, not from aggregates over every frame."""
+    import datetime as dt
+    import random
+
+    from tessera.operators.features import with_crash_risk
+    rng, n = random.Random(8), 10
+    closes = [100.0]
+    for _ in range(40):
+        closes.append(closes[-1] * (1 + rng.gauss(0, 0.02)))
+    start = dt.date(2024, 1, 1)
+    bars = [(t, start + dt.timedelta(days=i), c) for t, of in (("M", closes), ("F", [5.0] * 41)) for i, c in enumerate(of)]
+    found = with_crash_risk(spark.createDataFrame(bars, "ticker string, date date, close double"), n)
+    assert "skewness" not in found._jdf.queryExecution().optimizedPlan().toString()
+    rows = {(r.ticker, (r.date - start).days): r for r in found.collect()}
+    assert len(rows) == 82 and all(r.ncskew is None and r.duvol is None for (t, i), r in rows.items() if t == "F" or i < n)
+    for i in range(n, 41):
+        x = [closes[j] / closes[j - 1] - 1 for j in range(i - n + 1, i + 1)]
+        m = sum(x) / n
+        two, three = (sum((v - m) ** k for v in x) / n for k in (2, 3))
+        assert rows["M", i].ncskew == pytest.approx(-three / two**1.5 * math.sqrt(n * (n - 1)) / (n - 2))
+        up, down = [v for v in x if v > m], [v for v in x if v <= m]
+        expected = None
+        if min(len(up), len(down)) >= 2:
+            expected = math.log((len(up) - 1) * sum((v - m) ** 2 for v in down) / ((len(down) - 1) * sum((v - m) ** 2 for v in up)))
+        assert rows["M", i].duvol == (expected if expected is None else pytest.approx(expected))
