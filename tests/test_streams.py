@@ -169,3 +169,17 @@ def test_stop_alerts_follow_restated_and_late_bars(spark, tmp_path, newest_first
     assert run(bar(25, 96.5, late=2)) == set()  # withdrawn
     assert run() == set()
     assert run(bar(15, 99.0, close=None, late=20), bar(26, 50.0, late=3)) == set()  # the entry bar is gone
+
+
+def test_a_batch_of_decisions_makes_one_file_a_date(spark, tmp_path):
+    from tessera.streaming.decisions import SNAPSHOT_SCHEMA, run_decision_stream
+    feed, ledger = str(tmp_path / "feed"), tmp_path / "ledger"
+    rows = spark.range(400).select(
+        F.concat(F.lit("T"), F.col("id") % 40).alias("ticker"), F.date_add(F.lit("2024-01-01"), (F.col("id") / 40).cast("int")).alias("date"),
+        F.lit(10.0).alias("close"), F.lit(1.0).alias("atr"), F.lit(0.9).alias("probability"), F.lit(0.0).alias("sentiment"))
+    spark.createDataFrame(rows.collect(), SNAPSHOT_SCHEMA).coalesce(1).write.parquet(feed)
+    accounts = spark.createDataFrame([(i, 1e5) for i in range(5)], "account_id long, buying_power double")
+    holdings = spark.createDataFrame([], "account_id long, ticker string, qty double")
+    found = run_decision_stream(spark, feed, accounts, holdings, str(ledger), str(tmp_path / "progress"))
+    assert found.count() == 2000
+    assert [len(list(day.glob("*.parquet"))) for day in ledger.glob("date=*")] == [1] * 10
