@@ -11,14 +11,15 @@ from tessera.streaming.common import file_stream, run_to_completion
 
 
 def start_bars_ingest(spark: SparkSession, source: str, store: str, checkpoint: str, glob: str | None = None,
-                      max_files_per_trigger: int | None = 1, available_now: bool = True) -> StreamingQuery:
+                      max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Upsert each micro-batch of delivered bars into ``store`` by (ticker,
     date), keeping the newest ``received_at``.
 
     The merge is idempotent, so a micro-batch replayed after a failure (the
     at-least-once part of ``foreachBatch``) leaves the store unchanged; the
     checkpoint records which files were consumed, so a restart neither
-    skips nor re-counts input.
+    skips nor re-counts input. A merge rewrites every month that its batch touches,
+    so all waiting files are merged at once unless ``max_files_per_trigger`` is given.
     """
     stream = file_stream(spark, source, BARS, glob, max_files_per_trigger)
 
@@ -31,6 +32,6 @@ def start_bars_ingest(spark: SparkSession, source: str, store: str, checkpoint:
 
 
 def ingest_bars(spark: SparkSession, source: str, store: str, checkpoint: str, glob: str | None = None,
-                max_files_per_trigger: int | None = 1) -> None:
+                max_files_per_trigger: int | None = None) -> None:
     """Consume everything currently in ``source`` and stop."""
     run_to_completion(start_bars_ingest(spark, source, store, checkpoint, glob, max_files_per_trigger))

@@ -183,3 +183,15 @@ def test_a_batch_of_decisions_makes_one_file_a_date(spark, tmp_path):
     found = run_decision_stream(spark, feed, accounts, holdings, str(ledger), str(tmp_path / "progress"))
     assert found.count() == 2000
     assert [len(list(day.glob("*.parquet"))) for day in ledger.glob("date=*")] == [1] * 10
+
+
+def one_batch(progress) -> bool:
+    """Whether the checkpoint folder ``progress`` records the first batch and no other."""
+    return [p.name for p in (progress / "offsets").iterdir() if p.name.isdigit()] == ["0"]
+
+
+def test_waiting_bars_are_merged_in_one_batch(spark, small_root, tmp_path):
+    feed = str(tmp_path / "feed")
+    spark.read.schema(BARS).parquet(f"{small_root}/bars.parquet").limit(200).repartition(4).write.parquet(feed)
+    ingest_bars(spark, feed, str(tmp_path / "store"), str(tmp_path / "progress"))
+    assert one_batch(tmp_path / "progress")
