@@ -88,10 +88,11 @@ def add_entries(spark: SparkSession, orders: DataFrame, path: str) -> None:
 
 
 def start_stop_alerts(spark: SparkSession, source: str, entries: str, out: str, checkpoint: str, settings: Settings = DEFAULT,
-                      max_files_per_trigger: int | None = 1) -> StreamingQuery:
+                      max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Watch the bars in ``source`` for the entry dates in ``entries``; each micro-batch
     writes its changed alerts to a folder of its own below ``out``, so a batch that is
-    replayed after a failure replaces what it wrote before."""
+    replayed after a failure replaces what it wrote before. A batch works out the alerts
+    of all its tickers anew, so it takes all waiting files unless told otherwise."""
     bars = file_stream(spark, source, BARS, max_files_per_trigger=max_files_per_trigger)
     bars = bars.select("ticker", F.unix_date("date").alias("day"), F.unix_micros("received_at").alias("received"), "high", "low", "close")
     none = F.lit(None)
@@ -108,7 +109,7 @@ def start_stop_alerts(spark: SparkSession, source: str, entries: str, out: str,
 
 
 def stop_alerts(spark: SparkSession, source: str, orders: DataFrame, folder: str, settings: Settings = DEFAULT,
-                max_files_per_trigger: int | None = 1) -> DataFrame:
+                max_files_per_trigger: int | None = None) -> DataFrame:
     """(decision_id, account_id, ticker, stop, alert_date, low): the alerts of ``orders``
     after all bars in ``source`` so far. ``folder`` keeps the progress for the next run."""
     add_entries(spark, orders, f"{folder}/entries")

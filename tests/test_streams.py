@@ -195,3 +195,12 @@ def test_waiting_bars_are_merged_in_one_batch(spark, small_root, tmp_path):
     spark.read.schema(BARS).parquet(f"{small_root}/bars.parquet").limit(200).repartition(4).write.parquet(feed)
     ingest_bars(spark, feed, str(tmp_path / "store"), str(tmp_path / "progress"))
     assert one_batch(tmp_path / "progress")
+
+
+def test_waiting_bars_are_watched_in_one_batch(spark, small_root, tmp_path):
+    from tessera.streaming.stops import stop_alerts
+    feed = str(tmp_path / "feed")
+    spark.read.schema(BARS).parquet(f"{small_root}/bars.parquet").limit(200).repartition(4).write.parquet(feed)
+    orders = spark.createDataFrame([], "decision_id long, account_id long, ticker string, date date")
+    stop_alerts(spark, feed, orders, str(tmp_path / "stops"))
+    assert one_batch(tmp_path / "stops" / "checkpoint")
