@@ -150,3 +150,12 @@ def test_crash_risk_gathers_each_window_once(spark):
         if min(len(up), len(down)) >= 2:
             expected = math.log((len(up) - 1) * sum((v - m) ** 2 for v in down) / ((len(down) - 1) * sum((v - m) ** 2 for v in up)))
         assert rows["M", i].duvol == (expected if expected is None else pytest.approx(expected))
+
+
+def test_all_features_share_one_shuffle(spark, capsys):
+    from tessera.operators.features import with_all_features
+    bars = spark.createDataFrame([], "ticker string, date date, open double, high double, low double, close double, volume long")
+    with_all_features(bars).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.count("collect_list(ret_raw") == 1
