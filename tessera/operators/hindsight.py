@@ -3,7 +3,9 @@ after a bar first arrived, and what prices did around the news."""
 
 from __future__ import annotations
 
-from bisect import bisect_left, insort
+from bisect import bisect_left
+from itertools import groupby
+from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -24,31 +26,35 @@ def known_rises(bars: DataFrame) -> DataFrame:
 
     Bars are ordered by date and known by arrival. A task replays a ticker's deliveries in
     order of arrival; the trading calendar bounds them, and repeats are dropped before."""
-    versions = bars.select("ticker", "date", "close", F.coalesce(is_clean(), F.lit(False)).alias("clean"), F.unix_micros("received_at").alias("received")).distinct()
+    versions = bars.select("ticker", F.unix_date("date").alias("day"), "close", F.coalesce(is_clean(), F.lit(False)).alias("clean"),
+                           F.unix_micros("received_at").alias("received")).distinct()
 
     def replay(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["received", "date"])
-        first = rows.groupby("date")["received"].min()
-        closes, days, found = {}, [], []
-        for received, delivered in rows.groupby("received", sort=True):
-            for date, close, clean in zip(delivered["date"], delivered["close"], delivered["clean"]):
-                at = bisect_left(days, date)
-                stands = at < len(days) and days[at] == date
+        rows = rows.sort_values(["received", "day"])
+        arrived = [rows[c].tolist() for c in ("received", "day", "close", "clean")]
+        closes, days, seen, found = {}, [], set(), []
+        for received, delivered in groupby(zip(*arrived, strict=True), key=itemgetter(0)):
+            new = []
+            for _, day, close, clean in delivered:
+                at = bisect_left(days, day)
+                stands = at < len(days) and days[at] == day
                 if clean:
-                    closes[date] = close
+                    closes[day] = close
                     if not stands:
-                        insort(days, date)
+                        days.insert(at, day)
                 elif stands:
                     days.pop(at)
-            for date in delivered["date"]:
-                if first[date] == received:
-                    at = bisect_left(days, date)
-                    usable = at < len(days) and days[at] == date
-                    found.append((rows["ticker"].iloc[0], date, received, bool(usable and at > 0 and closes[date] > closes[days[at - 1]])))
-        return pd.DataFrame(found, columns=["ticker", "date", "received", "known_up"])
+                if day not in seen:
+                    seen.add(day)
+                    new.append(day)
+            for day in new:
+                at = bisect_left(days, day)
+                usable = at < len(days) and days[at] == day
+                found.append((day, received, usable and at > 0 and closes[day] > closes[days[at - 1]]))
+        return pd.DataFrame(found, columns=["day", "received", "known_up"]).assign(ticker=rows["ticker"].iloc[0])
 
-    found = versions.groupBy("ticker").applyInPandas(replay, "ticker string, date date, received long, known_up boolean")
-    return found.select("ticker", "date", F.timestamp_micros("received").alias("known_at"), "known_up")
+    found = versions.groupBy("ticker").applyInPandas(replay, "ticker string, day int, received long, known_up boolean")
+    return found.select("ticker", F.date_from_unix_date("day").alias("date"), F.timestamp_micros("received").alias("known_at"), "known_up")
 
 
 def lookahead_audit(bars: DataFrame, news: DataFrame) -> DataFrame:
@@ -57,7 +63,9 @@ def lookahead_audit(bars: DataFrame, news: DataFrame) -> DataFrame:
     signal earned, and how many headlines came after the bar they belong to."""
     judged = next_returns(clean_bars(bars)).join(known_rises(bars), ["ticker", "date"])
     stories = usable_headlines(unique_stories(news)).select("ticker", "date", "received_at")
-    late = (stories.join(judged.select("ticker", "date", "known_at"), ["ticker", "date"]).where("received_at > known_at")
+    # First arrivals as a plain minimum, so that deliveries are replayed only once.
+    arrivals = bars.groupBy("ticker", "date").agg(F.min("received_at").alias("known_at")).join(clean_bars(bars), ["ticker", "date"], "left_semi")
+    late = (stories.join(arrivals, ["ticker", "date"]).where("received_at > known_at")
             .groupBy(F.year("date").alias("year")).agg(F.count("*").alias("late_headlines")))
     years = judged.groupBy(F.year("date").alias("year")).agg(
         F.count("*").alias("bars"), F.count_if(F.col("up") != F.col("known_up")).alias("flipped"),
