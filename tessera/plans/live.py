@@ -36,12 +36,6 @@ def on_latest_date(df: DataFrame) -> DataFrame:
     return df.join(F.broadcast(last), "date", "left_semi")
 
 
-def model_snapshot(features: DataFrame, models: dict) -> DataFrame:
-    """Latest-date feature rows scored with their sector's model; sectors
-    without a model keep a null probability."""
-    return om.score_by_sector(on_latest_date(features), models)
-
-
 def record_cycle(spark: SparkSession, decisions: DataFrame, ledger_path: str, batch_id: int) -> DataFrame:
     """Append a cycle's decisions to the ledger unless the commit table beside
     it already records that batch (a retried cycle writes nothing twice, and
@@ -73,7 +67,7 @@ def live_decision_cycle(spark: SparkSession, root: str, registry: str | None = N
     20240131: every day is recorded, and a day's rerun adds nothing. Without a registry, one is built from the feature table: each
     sector's model is fitted and registered as a candidate, and a sector
     with no champion is scored by its candidate."""
-    from tessera.plans.models import feature_table, train_candidates
+    from tessera.plans.models import feature_table, materialize, train_candidates
     t = Tables(spark, root)
     feats = feature_table(spark, root, settings=settings)
     if registry is None:
@@ -83,7 +77,8 @@ def live_decision_cycle(spark: SparkSession, root: str, registry: str | None = N
     models.update(reg.load_models(spark, registry, reg.CHAMPION))
     if batch_id is None:
         batch_id = int(feats.agg(F.coalesce(F.date_format(F.max("date"), "yyyyMMdd"), F.lit("0"))).first()[0])
-    snap = model_snapshot(feats, models)
+    # Every sector's model reads the snapshot, so it is picked out of the history once.
+    snap = om.score_by_sector(materialize(on_latest_date(feats), "snapshot"), models)
     decisions = decide(snap, t.accounts, latest_positions(t.positions), settings.confidence_threshold,
                        settings.atr_stop_multiplier, settings.max_risk_per_trade)
     return record_cycle(spark, decisions, ledger_path or run_path(spark, "ledger"), batch_id)
