@@ -125,7 +125,8 @@ def news_decision_effect(spark: SparkSession, root: str, registry: str | None =
         train_candidates(spark, features, registry, settings)
         models = reg.load_models(spark, registry, reg.CANDIDATE)
     latest = [r[0] for r in t.bars.select("date").distinct().orderBy(F.desc("date")).limit(days).collect()]
-    scored = materialize(with_and_without_news(features.where(F.col("date").isin(latest)), models), "scored-twice")
+    recent = materialize(features.where(F.col("date").isin(latest)), "recent-features")
+    scored = materialize(with_and_without_news(recent, models), "scored-twice")
     ledger_path = ledger_path or run_path(spark, "ledger")
     decided = None
     for day in reversed(latest):
