@@ -113,6 +113,14 @@ def test_shuffle_moves_columns_together_within_sector(spark):
     assert sorted(again.collect()) == sorted(out.collect())
 
 
+def test_shuffles_can_share_their_positions(spark):
+    df = _planted(spark, 300).where(F.col("signal").isNotNull())
+    numbered = om.with_positions(df).cache()
+    for seed, columns in ((11, ["signal"]), (12, {"A": ["noise"], "B": ["signal"]})):
+        shared = om.shuffle_columns(numbered, columns, seed=seed)
+        assert sorted(shared.drop("_pos").collect()) == sorted(om.shuffle_columns(df, columns, seed=seed).collect())
+
+
 def test_bootstrap_is_seeded_and_zero_without_model(spark):
     df = _planted(spark, 600)
     # One fixed benchmark value per (sector, date): the lowest ticker's return,
