@@ -75,6 +75,6 @@ def stretch_features(rows: DataFrame, stored: DataFrame, settings: Settings = DE
         F.avg("tr").over(ft.by_ticker().rowsBetween(-(s.atr_period - 1), Window.currentRow)))
     rows = ft.with_recursive_average(rows, "tr", F.col("bar_no") - anchor, seed, s.atr_period, "atr")
     rows = ft.with_roll_spread(ft.with_average_volume(rows, s.volume_window), s.spread_window)
-    rows = ft.with_crash_risk(ft.with_amihud(rows, s.volume_window), s.crash_window)
-    rows = ft.with_barrier_label(rows, s.barrier_multiplier, s.barrier_horizon)
+    rows = ft.with_barrier_label(ft.with_amihud(rows, s.volume_window), s.barrier_multiplier, s.barrier_horizon)
+    rows = ft.with_crash_risk(rows, s.crash_window)
     return rows.where(F.col("bar_no").between(F.col("lo"), F.col("hi"))).select("ticker.ticker", "date", *FEATURES)

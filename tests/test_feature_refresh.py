@@ -75,3 +75,11 @@ def test_withdrawn_bars_leave_the_store(spark, tmp_path):
     gone = [(*r[:5], None, r[6], r[7] + 90 * DAY) for r in rows]
     refresh_features(spark, spark.createDataFrame(gone, BARS), path)
     assert read_features(spark, path).count() == 0
+
+
+def test_windows_share_one_shuffle_by_stretch(spark, capsys):
+    """Crash risk leaves the windows' order, so it comes after all of them."""
+    bars = clean_bars(spark.createDataFrame(made_up_feed(3, 300), BARS)).withColumn("bar_no", F.lit(1)).withColumn("lo", F.lit(1)).withColumn("hi", F.lit(9))
+    fr.stretch_features(bars, spark.createDataFrame([], "ticker string, date date, atr double")).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == 1 and "Window" not in plan[:plan.index("ArrowEvalPython")]
